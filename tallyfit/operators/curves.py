@@ -19,19 +19,24 @@ F1_DENOMINATOR = "tp + fp + positives"
 
 
 def score_curve(
-    scored: DataFrame, by: Sequence[str] = (), extra: Mapping[str, str] | None = None
+    scored: DataFrame,
+    by: Sequence[str] = (),
+    extra: Mapping[str, str] | None = None,
+    cuts: Sequence[float] | None = None,
 ) -> DataFrame:
     """The counts behind every curve, one row per group and ``threshold``.
 
     ``pos`` and ``neg`` count the rows of each class with exactly that score, ``tp`` and ``fp``
     those with at least that score, ``positives`` and ``negatives`` all of the group's. ``extra``
-    maps further column names to SQL aggregates over the rows of one score.
+    maps further column names to SQL aggregates over the rows of one score. Passing ``cuts`` saves
+    the pass that finds where to slice the curve.
     """
     aggregates = {"pos": "count_if(label = 1)", "neg": "count_if(label = 0)", **(extra or {})}
     tallies = scored.groupBy(*by, "score").agg(
         *(F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items())
     )
-    cuts = even_cuts(scored, "score")
+    if cuts is None:
+        cuts = even_cuts(scored, "score")
     curve = running_totals(tallies, by, "score", list(aggregates), cuts, descending=True)
     return curve.withColumnsRenamed(
         {

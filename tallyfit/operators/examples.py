@@ -5,12 +5,13 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfit.functions.sql_text import text_literal
 from tallyfit.operators.encoding import Encoding, Features, fit_encoding
 from tallyfit.operators.labels import Target
 from tallyfit.operators.splits import SPLIT_SEED, TRAIN_PERCENT, is_training_row
@@ -84,6 +85,16 @@ class TrainingSet:
     key: str
     encoding: Encoding
     size: Side
+    fits_at_once: int = 1
+
+    def shared_by(self, fits: int) -> "TrainingSet":
+        """The same rows for one of several fits that run side by side and divide the cores."""
+        return replace(self, fits_at_once=self.fits_at_once * fits)
+
+    def for_fit(self, min_partition_rows: int) -> DataFrame:
+        """The rows in no more partitions than one fit can put to use."""
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism // self.fits_at_once
+        return self.rows.coalesce(_partitions(self.size.n, cores, min_partition_rows))
 
 
 @dataclass(frozen=True)
@@ -101,9 +112,7 @@ class Examples:
 
     def usable(self) -> DataFrame:
         """The usable rows with ``label`` and ``features`` added."""
-        rows = self.source.where(self.problem.is_usable())
-        label = self.problem.target.label(self.balance.positive)
-        return self.encoding.transform(rows.withColumn("label", label))
+        return self._encode(self.source.where(self.problem.is_usable()))
 
     def set_aside(self) -> DataFrame:
         """The other rows, as they came."""
@@ -111,7 +120,8 @@ class Examples:
 
     def test(self) -> DataFrame:
         """The usable rows that are held out."""
-        return self.usable().where(~self.problem.is_training())
+        held_out = self.problem.is_usable() & ~self.problem.is_training()
+        return self._encode(self.source.where(held_out))
 
     @contextmanager
     def training(self) -> Iterator[TrainingSet]:
@@ -122,20 +132,22 @@ class Examples:
         """
         shared_folder(self.spark)
         key, size = self.problem.key, self.balance.train
-        rows = (
-            self.usable()
-            .where(self.problem.is_training())
-            .select(key, "label", "features")
-            .repartition(_partitions_for(self.spark, size.n), key)
+        placed = (
+            self.source.where(self.problem.is_usable() & self.problem.is_training())
+            .repartition(_partitions(size.n, self.spark.sparkContext.defaultParallelism), key)
             .sortWithinPartitions(key)
-            .persist()
         )
+        rows = self._encode(placed).select(key, "label", "features").persist()
         try:
             rows.count()
             yield TrainingSet(rows, key, self.encoding, size)
         finally:
             rows.unpersist()
 
+    def _encode(self, rows: DataFrame) -> DataFrame:
+        label = self.problem.target.label(self.balance.positive)
+        return self.encoding.transform(rows.withColumn("label", label))
+
 
 def class_balance(df: DataFrame, problem: Problem) -> Balance:
     """Count unusable rows and each side's classes in one scan, and choose the positive class."""
@@ -170,6 +182,32 @@ def class_balance(df: DataFrame, problem: Problem) -> Balance:
     return balance
 
 
+def set_aside_reasons(df: DataFrame, problem: Problem) -> DataFrame:
+    """For each feature and the target, how many rows it makes unusable.
+
+    ``n_rows`` counts the rows in which the column is at fault. ``n_sole_fault`` counts those in
+    which no other is, so that repairing or dropping the column would win them back.
+    """
+    features, target = problem.features, problem.target
+    sound = {
+        **{c: Features(categorical=(c,)).is_complete() for c in features.categorical},
+        **{c: Features(numeric=(c,)).is_complete() for c in features.numeric},
+        target.column: target.is_known(),
+    }
+    entries = ", ".join(
+        f"struct({text_literal(column)} AS column_name, count_if(NOT sound[{i}]) AS n_rows, "
+        f"count_if(NOT sound[{i}] AND n_faults = 1) AS n_sole_fault)"
+        for i, column in enumerate(sound)
+    )
+    return (
+        df.where(~problem.is_usable())
+        .select(F.array(*sound.values()).alias("sound"))
+        .withColumn("n_faults", F.expr("size(array_remove(sound, true))"))
+        .selectExpr(f"array({entries}) AS entries")
+        .selectExpr("inline(entries)")
+    )
+
+
 def prepare(df: DataFrame, problem: Problem, fit_on: Literal["train", "all"] = "train") -> Examples:
     """Count the classes and fit the encoding.
 
@@ -192,7 +230,6 @@ def prepare(df: DataFrame, problem: Problem, fit_on: Literal["train", "all"] = "
     return Examples(df, problem, encoding, balance)
 
 
-def _partitions_for(spark: SparkSession, rows: int) -> int:
-    """One partition per core, as far as that keeps partitions between the two size limits."""
-    per_core = min(spark.sparkContext.defaultParallelism, rows // MIN_PARTITION_ROWS)
-    return max(1, per_core, math.ceil(rows / MAX_PARTITION_ROWS))
+def _partitions(rows: int, cores: int, min_rows: int = MIN_PARTITION_ROWS) -> int:
+    """A partition for each core, as far as the two size limits allow."""
+    return max(1, min(cores, rows // min_rows), math.ceil(rows / MAX_PARTITION_ROWS))

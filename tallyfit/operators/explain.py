@@ -66,6 +66,8 @@ def tree_nodes(spark: SparkSession, trees: Classifier) -> DataFrame:
     PySpark has no accessor for nodes, so they are read from the model's saved form. Their number
     is set by the tree count and depth, not by the data.
     """
+    if not trees.n_train:
+        return small_table(spark, [], NODE_SCHEMA)
     folder = new_work_folder(spark, "trees")
     trees.model.save(folder)
     saved = {

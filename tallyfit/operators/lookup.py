@@ -9,6 +9,8 @@ from tallyfit.session import shuffle_width
 from tallyfit.sources.workspace import pin
 
 MAX_BROADCAST_BYTES = 64 * 2**20
+# Parts of a hot key land on tasks by hash. Several per task even out the luck of that draw.
+PARTS_PER_TASK = 4
 
 
 def attach(
@@ -49,12 +51,12 @@ def _fits(df: DataFrame, max_bytes: int) -> bool:
 
 
 def _hot_keys(rows: DataFrame) -> DataFrame:
-    """Hashes of the keys that would overfill one shuffle task, and how many tasks each needs.
+    """Hashes of the keys that would crowd one shuffle task, and how many ways to split each.
 
-    Each holds over ``1 / width`` of the rows, so there are fewer than ``width`` of them.
+    Each holds over ``1 / parts`` of the rows, so there are fewer than ``parts`` of them.
     """
-    width = shuffle_width(rows.sparkSession)
+    parts = PARTS_PER_TASK * shuffle_width(rows.sparkSession)
     counts = rows.groupBy(F.xxhash64("_key").alias("_hash")).count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    ways = counts.select("_hash", F.ceil(share * width).cast("int").alias("_ways"))
+    ways = counts.select("_hash", F.ceil(share * parts).cast("int").alias("_ways"))
     return pin(ways.where("_ways > 1"))

@@ -14,8 +14,7 @@ from tallyfit.functions.fractions import fraction_order, ratio
 from tallyfit.functions.sql_text import double_array, finite
 from tallyfit.operators.curves import score_curve
 from tallyfit.operators.lookup import attach
-from tallyfit.operators.ordering import with_slice
-from tallyfit.operators.quantiles import with_few_sketches
+from tallyfit.operators.ordering import even_cuts, with_few_sketches
 
 IS_VALID = f"label IN (0, 1) AND prediction IN (0, 1) AND {finite('score')}"
 CELLS = {
@@ -41,10 +40,9 @@ def valid_predictions(
     df: DataFrame, label: str = "label", score: str = "score", prediction: str = "prediction"
 ) -> DataFrame:
     """The rows with a finite score and a label and prediction of 0 or 1, under the usual names."""
-    named = df.withColumns(
-        {"label": F.col(label), "score": F.col(score), "prediction": F.col(prediction)}
-    )
-    return named.where(IS_VALID)
+    sources = {"label": label, "score": score, "prediction": prediction}
+    copied = {name: F.col(source) for name, source in sources.items() if source != name}
+    return df.withColumns(copied).where(IS_VALID)
 
 
 def confusion_counts(df: DataFrame, by: Sequence[Column | str] = ()) -> DataFrame:
@@ -119,9 +117,17 @@ def performance_report(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def segment_report(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Actual and predicted positive rates, accuracy and ROC area, to compare parts of the data."""
-    return _counts_and_areas(scored, by).select(
+def segment_report(
+    scored: DataFrame, segments: DataFrame, key: str, by: Sequence[str] = ()
+) -> DataFrame:
+    """Actual and predicted positive rates, accuracy and ROC area for each segment of the records.
+
+    ``segments`` has one row per ``key``, and its other columns name the segment. Predictions whose
+    key it lacks fall in the null segment.
+    """
+    by = [*by, *(column for column in segments.columns if column != key)]
+    placed = attach(scored, segments, [key])
+    return _counts_and_areas(placed, by, even_cuts(scored, "score")).select(
         *by,
         "n",
         ratio("tp + fn", "n").alias("positive_rate"),
@@ -163,11 +169,10 @@ def approximate_areas(scored: DataFrame, by: Sequence[str] = (), bins: int = 100
         .groupBy(*by)
         .agg(F.expr(f"array_distinct(percentile_approx(score, {shares}, {5 * bins})) AS _cuts"))
     )
-    sliced = with_slice(attach(scored, cuts, by), "score", "_cuts", bins + 1, "_slice")
-    bin_number = F.expr("2 * _slice - IF(get(_cuts, _slice - 1) = score, 1, 0) AS _bin")
     downwards = Window.partitionBy(*by).orderBy(F.desc("_bin"))
     return (
-        sliced.groupBy(*by, bin_number)
+        _with_bin(attach(scored, cuts, by), max_cuts=bins + 1)
+        .groupBy(*by, "_bin")
         .agg(F.expr("count_if(label = 1) AS pos"), F.expr("count_if(label = 0) AS neg"))
         .withColumns({"tp": F.sum("pos").over(downwards), "fp": F.sum("neg").over(downwards)})
         .groupBy(*by)
@@ -180,7 +185,22 @@ def approximate_areas(scored: DataFrame, by: Sequence[str] = (), bins: int = 100
     )
 
 
-def _counts_and_areas(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+def _with_bin(scored: DataFrame, max_cuts: int) -> DataFrame:
+    """Add ``_bin``: odd for a score that is one of its row's sorted ``_cuts``, else even.
+
+    The binary search takes one projection per step, which keeps it in generated code.
+    """
+    scored = scored.withColumn("_passed", F.lit(0))
+    for bit in reversed(range(max_cuts.bit_length())):
+        step = f"IF(get(_cuts, _passed + {2**bit - 1}) <= score, {2**bit}, 0)"
+        scored = scored.withColumn("_passed", F.expr(f"_passed + {step}"))
+    on_cut = "IF(get(_cuts, _passed - 1) = score, 1, 0)"
+    return scored.withColumn("_bin", F.expr(f"2 * _passed - {on_cut}"))
+
+
+def _counts_and_areas(
+    scored: DataFrame, by: Sequence[str], cuts: Sequence[float] | None = None
+) -> DataFrame:
     """Confusion counts and exact areas, both from one aggregation of the score curve."""
     figures = {
         "n": "coalesce(sum(pos + neg), 0)",
@@ -193,5 +213,5 @@ def _counts_and_areas(scored: DataFrame, by: Sequence[str]) -> DataFrame:
         "auc_roc": _ROC_AREA,
         "auc_pr": _PR_AREA,
     }
-    groups = score_curve(scored, by, _PREDICTED).groupBy(*by)
+    groups = score_curve(scored, by, _PREDICTED, cuts).groupBy(*by)
     return groups.agg(*(F.expr(f"{figure} AS {name}") for name, figure in figures.items()))

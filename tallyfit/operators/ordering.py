@@ -6,39 +6,35 @@ that spans a group sees one row per slice.
 """
 
 from collections.abc import Sequence
+from math import inf
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyfit.functions.sql_text import double_array, identifier
+from tallyfit.functions.sql_text import identifier
 from tallyfit.session import shuffle_width
 from tallyfit.sources.workspace import pin
 
-SLICES_PER_TASK = 4
 
+def with_few_sketches(df: DataFrame) -> DataFrame:
+    """Merge input partitions, without a shuffle, ahead of a quantile sketch.
 
-def even_cuts(df: DataFrame, column: str) -> list[float]:
-    """Values that divide a finite numeric column into slices of similar size, found in one pass.
-
-    Cuts only balance the work: any list of them gives the same running totals.
+    One task merges the sketches of all partitions. After this their number follows the size of the
+    cluster and no longer that of the table.
     """
-    slices = SLICES_PER_TASK * shuffle_width(df.sparkSession)
-    shares = [i / slices for i in range(1, slices)]
-    return sorted(set(df.approxQuantile(column, shares, 0.25 / slices)))
+    return df.coalesce(2 * shuffle_width(df.sparkSession))
 
 
-def with_slice(df: DataFrame, value: str, cuts: str, max_cuts: int, name: str) -> DataFrame:
-    """Add column ``name``: how many entries of the sorted array ``cuts`` are at most ``value``.
+def even_cuts(df: DataFrame, column: str) -> list[float]:
+    """Values that divide a finite numeric column into one equal slice per task, from one pass.
 
-    This is a binary search with one projection per step, which keeps it in generated code.
+    Cuts only balance the work: any list of them gives the same running totals.
     """
-    found = "0"
-    for bit in reversed(range(max(max_cuts, 1).bit_length())):
-        step = 2**bit
-        probe = f"get({identifier(cuts)}, {found} + {step - 1}) <= {identifier(value)}"
-        df = df.withColumn(name, F.expr(f"{found} + IF({probe}, {step}, 0)"))
-        found = identifier(name)
-    return df
+    slices = shuffle_width(df.sparkSession)
+    shares = [i / slices for i in range(1, slices)]
+    values = with_few_sketches(df.select(column))
+    return sorted(set(values.approxQuantile(column, shares, 0.1 / slices)))
 
 
 def running_totals(
@@ -63,21 +59,24 @@ def running_totals(
         f"ORDER BY {value} {direction} NULLS FIRST ROWS UNBOUNDED PRECEDING"
     )
 
-    with_cuts = tallies.withColumn("_cuts", F.expr(double_array(cuts)))
-    sliced = with_slice(with_cuts, value, "_cuts", len(cuts), "_slice").drop("_cuts")
+    edges = [-inf, *(cuts or [0.0]), inf]
+    sliced = Bucketizer(splits=edges, inputCol=value, outputCol="_slice").transform(tallies)
+    sliced = sliced.withColumn("_slice", F.expr("int(_slice)"))
     # Each slice opens with a row that has no value and carries in the sums of the earlier slices.
     carried = (
         sliced.groupBy(*keys, "_slice")
         .agg(*(F.expr(f"sum({c}) AS {c}") for c in counts))
         .selectExpr(
-            *keys,
+            # With fresh names both sides of the union optimise alike and share one shuffle.
+            *(f"{key} AS {key}" for key in keys),
             "_slice",
             *(f"sum({c}) OVER ({slices} 1 PRECEDING) AS {c}" for c in counts),
             *(f"sum({c}) OVER ({slices} UNBOUNDED FOLLOWING) AS total_{c}" for c in counts),
         )
     )
     return (
-        sliced.unionByName(carried, allowMissingColumns=True)
+        carried.unionByName(sliced, allowMissingColumns=True)
+        .repartitionById(shuffle_width(tallies.sparkSession), "_slice")
         .selectExpr(
             *keys,
             value,

@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.functions.sql_text import double_array, double_literal, finite, identifier
-from tallyfit.operators.ordering import even_cuts, running_totals
+from tallyfit.operators.ordering import even_cuts, running_totals, with_few_sketches
 from tallyfit.operators.profile import summarize_each
-from tallyfit.session import shuffle_width
 from tallyfit.sources.tables import small_table
 from tallyfit.sources.workspace import pin
 
@@ -67,15 +66,6 @@ def approximate_quantiles(
     return sketched.selectExpr("column_name", "n", *found)
 
 
-def with_few_sketches(df: DataFrame) -> DataFrame:
-    """Merge input partitions, without a shuffle, ahead of a sketch aggregate.
-
-    One task merges the sketches of all partitions. After this their number follows the size of the
-    cluster and no longer that of the table.
-    """
-    return df.coalesce(2 * shuffle_width(df.sparkSession))
-
-
 def _interpolated(share: float) -> str:
     """The aggregate that reads one quantile off a column's ranked distinct values."""
     position = f"({double_literal(share)} * (total_copies - 1))"

@@ -5,7 +5,7 @@ denominator. Every table is one aggregation that combines rows before the shuffl
 group costs no more than a small one.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,11 +30,6 @@ def group_counts(
     return df.groupBy(*by).agg(F.sum(weight).alias("n"), *hits)
 
 
-def counts_to_rates(counts: DataFrame, names: Iterable[str], digits: int | None = None) -> DataFrame:
-    """Replace the named counts by their share of ``n``, rounded half up if ``digits`` is given."""
-    return counts.withColumns({name: ratio(identifier(name), "n", digits) for name in names})
-
-
 def group_rates(
     df: DataFrame,
     by: Sequence[Column | str],
@@ -42,8 +37,12 @@ def group_rates(
     digits: int | None = None,
     copies: str | None = None,
 ) -> DataFrame:
-    """Each group's row count ``n`` and, under each condition's name, the share that meets it."""
-    return counts_to_rates(group_counts(df, by, conditions, copies), conditions, digits)
+    """Each group's row count ``n`` and, under each condition's name, the share that meets it.
+
+    With ``digits`` the shares are rounded half up.
+    """
+    shares = {name: ratio(identifier(name), "n", digits) for name in conditions}
+    return group_counts(df, by, conditions, copies).withColumns(shares)
 
 
 def counts_by_each(

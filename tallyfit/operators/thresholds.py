@@ -16,10 +16,14 @@ from tallyfit.operators.curves import F1_DENOMINATOR, F1_NUMERATOR, score_curve
 from tallyfit.operators.lookup import attach
 from tallyfit.operators.metrics import valid_predictions
 
+# After a curve's first point, F1 can rise only where a positive is gained.
+_MAY_BE_BEST = "pos > 0 OR tp + fp = neg"
+
 
 def best_f1_threshold(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The ``threshold`` with the highest ``f_measure``; the highest such threshold on ties."""
-    best = score_curve(scored, by).groupBy(*by).agg(_best_point().alias("best"))
+    points = score_curve(scored, by).where(_MAY_BE_BEST)
+    best = points.groupBy(*by).agg(_best_point().alias("best"))
     return best.select(*by, "best.*").select(
         *by, "threshold", ratio(F1_NUMERATOR, F1_DENOMINATOR).alias("f_measure")
     )
@@ -66,7 +70,8 @@ def reclassify_at_base_rate(predictions: DataFrame, by: Sequence[str] = ()) -> D
 def _best_point() -> Column:
     """The aggregate that picks a curve's point of highest F1, compared as an exact fraction."""
     point = F.expr("struct(threshold, tp, fp, positives, negatives)")
-    return F.max_by(point, F.struct(fraction_order(F1_NUMERATOR, F1_DENOMINATOR), "threshold"))
+    standing = F.struct(fraction_order(F1_NUMERATOR, F1_DENOMINATOR), "threshold")
+    return F.max_by(point, F.when(F.expr(_MAY_BE_BEST), standing))
 
 
 def _point_above(cut: str) -> Column:

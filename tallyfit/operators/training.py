@@ -3,46 +3,61 @@
 The fitting is Spark ML's. Settings go by Spark ML's parameter names.
 """
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
-from functools import reduce
 from math import inf, nextafter
 from typing import Any, Literal
 
+from pyspark.ml import Estimator
 from pyspark.ml.classification import (
     GBTClassifier,
     LogisticRegression,
     ProbabilisticClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.operators.encoding import Encoding
-from tallyfit.operators.examples import TrainingSet
+from tallyfit.operators.examples import MIN_PARTITION_ROWS, TrainingSet
 from tallyfit.operators.metrics import CELLS, performance_report
 from tallyfit.operators.thresholds import best_f1_threshold
 from tallyfit.sources.tables import small_table
 from tallyfit.sources.workspace import pin
 
+log = logging.getLogger(__name__)
+
 Kind = Literal["logistic", "boosted", "forest"]
 Threshold = float | Literal["base_rate", "best_f1"]
 
-ESTIMATORS = {
-    "logistic": LogisticRegression,
-    "boosted": GBTClassifier,
-    "forest": RandomForestClassifier,
-}
-DEFAULT_SETTINGS = {
-    "logistic": {"maxIter": 10, "family": "binomial"},
+
+@dataclass(frozen=True)
+class Learner:
+    """How a kind of classifier is fitted and cut unless the caller says otherwise."""
+
+    estimator: type[Estimator]
+    settings: Mapping[str, Any]
+    threshold: Threshold = 0.5
+    min_partition_rows: int = MIN_PARTITION_ROWS
+
+
+LEARNERS = {
+    # A gradient costs far less per row than split statistics, so a task needs more rows to pay off.
+    "logistic": Learner(
+        LogisticRegression,
+        {"maxIter": 10, "family": "binomial"},
+        threshold="base_rate",
+        min_partition_rows=100_000,
+    ),
     # The least gain keeps rounding noise from splitting a node whose targets are all equal.
-    "boosted": {"maxIter": 10, "maxDepth": 5, "stepSize": 0.1, "minInfoGain": 1e-12, "seed": 42},
-    "forest": {"numTrees": 100, "maxDepth": 2, "seed": 42},
+    "boosted": Learner(
+        GBTClassifier,
+        {"maxIter": 10, "maxDepth": 5, "stepSize": 0.1, "minInfoGain": 1e-12, "seed": 42},
+    ),
+    "forest": Learner(RandomForestClassifier, {"numTrees": 100, "maxDepth": 2, "seed": 42}),
 }
-DEFAULT_THRESHOLDS = {"logistic": "base_rate", "boosted": 0.5, "forest": 0.5}
-
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
 @dataclass(frozen=True)
@@ -52,7 +67,8 @@ class Classifier:
     kind: Kind
     model: ProbabilisticClassificationModel
     encoding: Encoding
-    threshold: float
+    n_train: int
+    threshold: float = 0.5
 
     def score(self, encoded: DataFrame) -> DataFrame:
         """Add ``margin``, ``probability`` (of label 1), ``threshold`` and ``prediction``.
@@ -69,15 +85,31 @@ class Classifier:
         }
         return self.model.transform(encoded).withColumns(outputs).drop("rawPrediction")
 
+    def labelled_scores(self, encoded: DataFrame, *keep: str) -> DataFrame:
+        """``label`` and ``score`` (the probability), computed once for curves to read repeatedly."""
+        return pin(self.score(encoded).select(*keep, "label", F.col("probability").alias("score")))
+
+
+def fit_model(
+    training: TrainingSet, kind: Kind, **settings: Any
+) -> ProbabilisticClassificationModel:
+    """Fit a bare Spark ML model. ``settings`` override the learner's own.
 
-def fit_model(rows: DataFrame, kind: Kind, **settings: Any) -> ProbabilisticClassificationModel:
-    """Fit a bare Spark ML model to rows of ``label`` and ``features``."""
-    if kind not in ESTIMATORS:
-        raise ValueError(f"kind must be one of {list(ESTIMATORS)}, not {kind!r}")
+    Without training rows the model uses no feature and gives even odds, so that a job over an
+    empty table reports zero counts where Spark ML would fail.
+    """
+    if kind not in LEARNERS:
+        raise ValueError(f"kind must be one of {list(LEARNERS)}, not {kind!r}")
+    learner = LEARNERS[kind]
+    if training.size.n:
+        rows = training.for_fit(learner.min_partition_rows)
+    else:
+        log.warning("No training rows: the %s model will give every record even odds", kind)
+        rows = _even_odds(training)
     if kind == "forest":
         # This saves a pass to count the classes, and keeps both even if only one occurs.
-        rows = rows.withMetadata("label", _TWO_CLASSES)
-    return ESTIMATORS[kind](**{**DEFAULT_SETTINGS[kind], **settings}).fit(rows)
+        rows = rows.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": 2}})
+    return learner.estimator(**{**learner.settings, **settings}).fit(rows)
 
 
 def train(
@@ -89,25 +121,29 @@ def train(
     for the cut with the best F1 on them. By default it is the base rate for logistic regression
     and one half for trees.
     """
-    if not training.size.n:
-        raise ValueError("There are no usable training rows")
+    model = fit_model(training, kind, **settings)
     if threshold is None:
-        threshold = DEFAULT_THRESHOLDS.get(kind)
-    model = fit_model(training.rows, kind, **settings)
-    classifier = Classifier(kind, model, training.encoding, training.size.positive_rate)
-    if threshold == "base_rate":
+        threshold = LEARNERS[kind].threshold
+    classifier = Classifier(kind, model, training.encoding, training.size.n)
+    if threshold not in ("base_rate", "best_f1"):
+        return replace(classifier, threshold=float(threshold))
+    if not training.size.n:
         return classifier
-    if threshold == "best_f1":
-        scored = classifier.score(training.rows).withColumnRenamed("probability", "score")
-        # Rows at the best cut belong to class 1, and a classifier predicts 1 strictly above.
-        threshold = nextafter(best_f1_threshold(scored).first().threshold, -inf)
-    return replace(classifier, threshold=float(threshold))
+    if threshold == "base_rate":
+        return replace(classifier, threshold=training.size.positive_rate)
+    # Rows at the best cut belong to class 1, and a classifier predicts 1 strictly above its own.
+    best = best_f1_threshold(classifier.labelled_scores(training.rows)).first()
+    return replace(classifier, threshold=nextafter(best.threshold, -inf))
 
 
 def score_with_each(classifiers: Mapping[str, Classifier], encoded: DataFrame) -> DataFrame:
-    """The rows as scored by each classifier, whose name is in ``model``."""
-    scored = [c.score(encoded).withColumn("model", F.lit(name)) for name, c in classifiers.items()]
-    return reduce(DataFrame.unionByName, scored)
+    """The rows as scored by each classifier, whose name is in ``model``. They are read once."""
+    outputs = ("margin", "probability", "threshold", "prediction")
+    results = [f"_result_{i}" for i in range(len(classifiers))]
+    for result, (name, classifier) in zip(results, classifiers.items()):
+        packed = F.struct(F.lit(name).alias("model"), *outputs)
+        encoded = classifier.score(encoded).withColumn(result, packed).drop(*outputs)
+    return encoded.select("*", F.inline(F.array(*results))).drop(*results)
 
 
 def evaluate(classifiers: Mapping[str, Classifier], test: DataFrame) -> DataFrame:
@@ -118,3 +154,10 @@ def evaluate(classifiers: Mapping[str, Classifier], test: DataFrame) -> DataFram
     models = small_table(test.sparkSession, thresholds, "model string, threshold double")
     report = performance_report(scored, ["model"])
     return models.join(report, "model", "left").fillna(0, ["n", *CELLS])
+
+
+def _even_odds(training: TrainingSet) -> DataFrame:
+    """One featureless row of each class, from which nothing can be learned."""
+    zeros = array_to_vector(F.array_repeat(F.lit(0.0), len(training.encoding.slots)))
+    labels = training.rows.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label")
+    return labels.withColumn("features", zeros)

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyfit.functions.dates import utc_week_start
 from tallyfit.operators import curves, metrics, thresholds
-from tallyfit.operators.lookup import attach
 from tallyfit.plans import census
 
 PER_MODEL = ["model_name"]
@@ -72,8 +71,7 @@ def metrics_by_occupation(spark: SparkSession, data_dir: str) -> DataFrame:
     Predictions whose record is unknown fall in the null occupation.
     """
     occupations = census.arrivals(spark, data_dir).select("record_id", "occupation").distinct()
-    scored = attach(_valid(spark, data_dir), occupations, ["record_id"])
-    return metrics.segment_report(scored, [*PER_MODEL, "occupation"])
+    return metrics.segment_report(_valid(spark, data_dir), occupations, "record_id", PER_MODEL)
 
 
 def weekly_model_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

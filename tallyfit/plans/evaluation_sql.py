@@ -53,8 +53,7 @@ def _pr_area(score: str) -> str:
     )"""
 
 
-METRICS_REPORT = f"""
-WITH {_VALID}
+REPORT_OF_VALID_ROWS = f"""
 SELECT model_name, soft.n, tn, fp, fn, tp, soft.auc_roc, soft_pr.auc_pr,
        hard.auc_roc AS hard_auc_roc, hard_pr.auc_pr AS hard_auc_pr, soft.accuracy,
        soft.accuracy AS micro_f1, soft.accuracy AS micro_precision, soft.accuracy AS micro_recall,
@@ -66,6 +65,8 @@ JOIN {_pr_area("score")} AS soft_pr USING (model_name)
 JOIN {_pr_area("prediction")} AS hard_pr USING (model_name)
 """
 
+METRICS_REPORT = f"WITH {_VALID} {REPORT_OF_VALID_ROWS}"
+
 CONFUSION_MATRIX = f"""
 WITH {_VALID}
 SELECT model_name, CAST(actual AS DOUBLE) AS label, CAST(predicted AS DOUBLE) AS prediction,

@@ -20,32 +20,32 @@ LARGEST_OCCUPATIONS = f"SELECT * FROM {RESULT_VIEW} ORDER BY n DESC, occupation
 
 def marital_rates_by_occupation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Head count and five marital status rates of each occupation, largest first."""
-    return rate_reports.MARITAL_RATES.build(census.records(spark, data_dir))
+    return rate_reports.MARITAL_RATES.ordered(census.records(spark, data_dir))
 
 
 def bachelor_rate_by_education(spark: SparkSession, data_dir: str) -> DataFrame:
     """Head count and never-married rate of each education level, largest first."""
-    return rate_reports.BACHELOR_RATES.build(census.records(spark, data_dir))
+    return rate_reports.BACHELOR_RATES.ordered(census.records(spark, data_dir))
 
 
 def top_divorced_occupations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five occupations with the highest rounded share of the exact status ' Divorced'."""
-    return rate_reports.MOST_DIVORCED.build(census.records(spark, data_dir))
+    return rate_reports.MOST_DIVORCED.ordered(census.records(spark, data_dir))
 
 
 def top_bachelor_educations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five education levels with the highest rounded share of ' Never-married'."""
-    return rate_reports.MOST_BACHELORS.build(census.records(spark, data_dir))
+    return rate_reports.MOST_BACHELORS.ordered(census.records(spark, data_dir))
 
 
 def high_income_by_occupation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unrounded share of high earners in each occupation, highest first."""
-    return rate_reports.HIGH_INCOME_RATES.build(census.records(spark, data_dir))
+    return rate_reports.HIGH_INCOME_RATES.ordered(census.records(spark, data_dir))
 
 
 def high_income_rate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the share of high earners varies across occupations: mean, spread and quartiles."""
-    return rate_reports.summarize_high_income(high_income_by_occupation(spark, data_dir))
+    return rate_reports.summarize_high_income(census.records(spark, data_dir))
 
 
 def high_income_by_every_category(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ A census row is *usable* if no field is null or non-finite and its income is one
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfit.operators.encoding import check_inputs, fit_encoding
-from tallyfit.operators.examples import class_balance
+from tallyfit.operators.examples import class_balance, set_aside_reasons
 from tallyfit.operators.indexing import category_index, with_category_index
 from tallyfit.operators.labels import with_label
 from tallyfit.operators.scoring import count_unscorable
@@ -50,6 +50,11 @@ def build_feature_table(spark: SparkSession, data_dir: str, folder: str | None =
     return examples.usable().select("row_id", "label", *vector, *census.FIELDS)
 
 
+def unusable_row_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many census rows each field keeps out of training, to show which is worth repairing."""
+    return set_aside_reasons(census.records(spark, data_dir), INCOME_PROBLEM)
+
+
 def validate_feature_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each feature, the arrived records with a missing value or a category not seen before."""
     arrivals = census.arrivals(spark, data_dir).select("record_id", *FEATURES.columns).distinct()

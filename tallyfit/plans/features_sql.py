@@ -108,6 +108,18 @@ SELECT *, n_missing = 0 AND (n_known IS NULL OR n_known >= 2 AND n_unseen = 0) A
 FROM ({" UNION ALL ".join(_TEXT_CHECKS + _NUMBER_CHECKS)})
 """
 
+_FAULTS = {
+    **{name: f"{name} IS NULL" for name in TEXTS},
+    **{name: f"isfinite({name}) IS NOT TRUE" for name in NUMBERS},
+    "income": "(income IN (' >50K', ' <=50K')) IS NOT TRUE",
+}
+_ONE_FAULT = " + ".join(f"CAST({fault} AS INTEGER)" for fault in _FAULTS.values()) + " = 1"
+UNUSABLE_ROW_REASONS = " UNION ALL ".join(
+    f"SELECT '{name}' AS column_name, {hits(fault)} AS n_rows, "
+    f"{hits(f'{fault} AND {_ONE_FAULT}')} AS n_sole_fault FROM census_records"
+    for name, fault in _FAULTS.items()
+)
+
 KEYED_SPLIT = f"""
 SELECT row_id, {BUCKET} AS bucket, IF(bucket < 70, 'train', 'test') AS split FROM census_records
 """

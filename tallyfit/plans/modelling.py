@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.operators import diagnostics, explain
+from tallyfit.operators.curves import f1_curve
 from tallyfit.operators.encoding import Features
 from tallyfit.operators.examples import Examples, Problem, prepare
 from tallyfit.operators.labels import Target
@@ -21,7 +22,6 @@ from tallyfit.operators.tuning import DEFAULT_GRIDS
 from tallyfit.plans import census
 from tallyfit.session import run_together
 from tallyfit.sources.tables import read_table, small_table
-from tallyfit.sources.workspace import pin
 
 KINDS = {"lr": "logistic", "gbt": "boosted", "rf": "forest"}
 MAIN_FIGURES = (
@@ -97,19 +97,23 @@ def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lr_training_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training rows classified at the threshold that gives the logistic model its best F1."""
-    with census.income_examples(spark, data_dir).training() as training:
-        fitted = train(training, "logistic").score(training.rows)
-        scored = pin(fitted.select("row_id", "label", "probability"))
-    best = best_f1_threshold(scored.withColumnRenamed("probability", "score")).first()
-    return scored.withColumns(
-        {
-            "best_threshold": F.lit(best.threshold),
-            "best_f1": F.lit(best.f_measure),
-            "prediction": (F.col("probability") >= best.threshold).cast("double"),
-        }
+    scored = _training_scores(spark, data_dir)
+    threshold, f1 = (F.lit(value).cast("double") for value in best_f1_threshold(scored).first())
+    return scored.select(
+        "row_id",
+        "label",
+        F.col("score").alias("probability"),
+        threshold.alias("best_threshold"),
+        f1.alias("best_f1"),
+        (F.col("score") >= threshold).cast("double").alias("prediction"),
     )
 
 
+def lr_training_f1_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logistic model's F1 on its own training rows at every threshold."""
+    return f1_curve(_training_scores(spark, data_dir))
+
+
 def lr_converged_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test probabilities at the unique optimum of a lightly penalised logistic regression.
 
@@ -190,6 +194,11 @@ def _fit(spark: SparkSession, data_dir: str, kind: Kind) -> tuple[Examples, Clas
         return examples, train(training, kind)
 
 
+def _training_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    with census.income_examples(spark, data_dir).training() as training:
+        return train(training, "logistic").labelled_scores(training.rows, "row_id")
+
+
 def _predict(spark: SparkSession, data_dir: str, kind: Kind, *outputs: str) -> DataFrame:
     examples, classifier = _fit(spark, data_dir, kind)
     return classifier.score(examples.test()).select("row_id", "label", *outputs, "prediction")

@@ -15,6 +15,8 @@ from tallyfit.operators.rates import group_rates, highest_first
 from tallyfit.plans import census
 from tallyfit.sources.workspace import pin
 
+COPIES = "_copies"
+
 
 @dataclass(frozen=True)
 class RateReport:
@@ -29,11 +31,17 @@ class RateReport:
     digits: int | None = 2
     top: int | None = None
 
-    def build(self, people: DataFrame, copies: str | None = None) -> DataFrame:
-        """Compute the table. ``copies`` is the count column of input that ``condense`` made."""
+    def rows(self, people: DataFrame) -> DataFrame:
+        """The table in no particular order, from census rows or the result of ``condense``."""
+        copies = COPIES if COPIES in people.columns else None
         rates = group_rates(people, [self.by], self.conditions(), self.digits, copies)
         shown = rates if self.order_by == "n" else rates.drop("n")
-        return highest_first(shown, self.order_by, [self.by], self.top)
+        return highest_first(shown, self.order_by, [self.by], self.top) if self.top else shown
+
+    def ordered(self, people: DataFrame) -> DataFrame:
+        """The table in its own order."""
+        rows = self.rows(people)
+        return rows if self.top else highest_first(rows, self.order_by, [self.by])
 
 
 MARITAL_RATES = RateReport("occupation", census.marital_conditions, order_by="n")
@@ -67,22 +75,16 @@ REPORTS = {
 
 
 def condense(people: DataFrame) -> DataFrame:
-    """Count the ``copies`` of each combination of the four fields that the reports read."""
+    """Count each combination of the four fields that the reports read, so one scan serves all."""
     combinations = people.groupBy("occupation", "education", "marital_status", "income")
-    return pin(combinations.agg(F.expr("count(*) AS copies")))
-
-
-def all_reports(people: DataFrame) -> dict[str, DataFrame]:
-    """The five tables by name, from a single scan of the input."""
-    condensed = condense(people)
-    return {name: report.build(condensed, "copies") for name, report in REPORTS.items()}
+    return pin(combinations.agg(F.count("*").alias(COPIES)))
 
 
-def stack_reports(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The result of ``all_reports`` as one table, with a row per report, group and measure."""
+def stacked_reports(people: DataFrame) -> DataFrame:
+    """The five tables as one, with a row per report, group and measure."""
 
-    def as_entries(name: str, table: DataFrame) -> DataFrame:
-        report = REPORTS[name]
+    def as_entries(name: str, report: RateReport) -> DataFrame:
+        table = report.rows(people)
         measures = ", ".join(f"'{c}', double({c})" for c in table.columns if c != report.by)
         return table.selectExpr(
             f"'{name}' AS report",
@@ -91,16 +93,16 @@ def stack_reports(tables: Mapping[str, DataFrame]) -> DataFrame:
             f"map({measures}) AS measures",
         )
 
-    entries = reduce(DataFrame.union, (as_entries(*item) for item in tables.items()))
+    entries = reduce(DataFrame.union, (as_entries(*item) for item in REPORTS.items()))
     order = [F.desc("standing"), "group_value"]
     return number_rows(entries, ["report"], order, "position", start=1).selectExpr(
         "report", "group_value", "position", "explode(measures) AS (measure, measure_value)"
     )
 
 
-def summarize_high_income(rates: DataFrame) -> DataFrame:
-    """Mean, spread and exact quartiles of a table's ``plus_50k``, each group weighing the same."""
-    shares = pin(rates.select("plus_50k"))
+def summarize_high_income(people: DataFrame) -> DataFrame:
+    """Mean, spread and exact quartiles of the occupations' high-income rates, unweighted."""
+    shares = pin(HIGH_INCOME_RATES.rows(people).select("plus_50k"))
     moments = describe(shares, ["plus_50k"]).select("column_name", "mean_value", "stddev_value")
     return (
         exact_quantiles(shares, ["plus_50k"])

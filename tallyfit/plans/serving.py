@@ -4,16 +4,22 @@ A record that is delivered several times is scored once. Records with a missing
 aside and counted.
 """
 
+from collections.abc import Sequence
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyfit.operators.examples import prepare
 from tallyfit.operators.explain import stored_importances
 from tallyfit.operators.export import to_store
+from tallyfit.operators.metrics import performance_report, valid_predictions
 from tallyfit.operators.scoring import StoredScorer, count_unscorable
-from tallyfit.operators.training import Kind, train
+from tallyfit.operators.training import LEARNERS, Kind, train
 from tallyfit.plans import census
+from tallyfit.session import run_together
 from tallyfit.sources.model_store import ModelStore
-from tallyfit.sources.workspace import new_work_folder
+from tallyfit.sources.workspace import new_work_folder, pin
 
 
 def score_saved_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +42,19 @@ def saved_tree_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_importances(ModelStore.read(spark, data_dir).nodes)
 
 
+def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each saved model's performance report on the arrived records whose income is known."""
+    label = census.INCOME.label(census.HIGH_INCOME).alias("label")
+    answered = census.arrivals(spark, data_dir).where(census.INCOME.is_known())
+    # The label rides along in the key, which saves joining the scores back to the records.
+    records = answered.withColumn("answer", F.struct("record_id", label))
+    scored = _score_with_all(records, ModelStore.read(spark, data_dir), "answer")
+    # Different leaves can add up to the same score, and floating-point noise must not rank those.
+    score = F.round("probability", 12).alias("score")
+    predictions = pin(scored.select("model_id", "kind", "answer.label", score, "prediction"))
+    return performance_report(valid_predictions(predictions), ["model_id", "kind"])
+
+
 def train_save_score_new(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
@@ -44,16 +63,29 @@ def train_save_score_new(
     The two halves share nothing but the folder, so they can run days apart.
     """
     folder = folder or new_work_folder(spark, "model")
-    train_and_save(census.records(spark, data_dir), "logistic", folder)
+    train_and_save(census.records(spark, data_dir), ["logistic"], folder)
     store = ModelStore.load(spark, folder)
     return score_arrivals(census.arrivals(spark, data_dir), store, "logistic").drop("model_id")
 
 
-def train_and_save(records: DataFrame, kind: Kind, folder: str) -> None:
-    """Fit an income classifier to the training rows and save it with its encoding and threshold."""
+def retrain_saved_models(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Train all three kinds of model, save them in ``folder``, and score the arrivals with each."""
+    folder = folder or new_work_folder(spark, "models")
+    train_and_save(census.records(spark, data_dir), list(LEARNERS), folder)
+    arrivals = census.arrivals(spark, data_dir)
+    return _score_with_all(arrivals, ModelStore.load(spark, folder), "record_id")
+
+
+def train_and_save(records: DataFrame, kinds: Sequence[Kind], folder: str) -> None:
+    """Fit income classifiers, with model ids from 1, and save them with encoding and thresholds."""
+    spark = records.sparkSession
     with prepare(records, census.INCOME_PROBLEM, fit_on="train").training() as training:
-        classifier = train(training, kind)
-    to_store(records.sparkSession, {1: classifier}).save(folder)
+        classifiers = run_together(spark, [partial(train, training, kind) for kind in kinds])
+    if not training.size.n and ModelStore.exists(spark, folder):
+        raise ValueError(f"There are no training rows, so the models in {folder} stay in place")
+    to_store(spark, dict(enumerate(classifiers, start=1))).save(folder)
 
 
 def score_arrivals(arrivals: DataFrame, store: ModelStore, kind: Kind) -> DataFrame:
@@ -65,3 +97,10 @@ def score_arrivals(arrivals: DataFrame, store: ModelStore, kind: Kind) -> DataFr
 def _score_saved(spark: SparkSession, data_dir: str, kind: Kind) -> DataFrame:
     store = ModelStore.read(spark, data_dir)
     return score_arrivals(census.arrivals(spark, data_dir), store, kind).drop("threshold")
+
+
+def _score_with_all(records: DataFrame, store: ModelStore, key: str) -> DataFrame:
+    count_unscorable(records, key, census.FEATURES)
+    scorers = [StoredScorer(store, kind, census.FEATURES) for kind in LEARNERS]
+    scored = [s.score(records, key).withColumn("kind", F.lit(s.kind)) for s in scorers]
+    return reduce(DataFrame.unionByName, scored)

@@ -1,6 +1,7 @@
 """What the jobs over saved models return, in DuckDB SQL."""
 
 from tallyfit.plans.census_sql import ARRIVED, HAS_NUMBERS, NUMBERS, TEXTS
+from tallyfit.plans.evaluation_sql import REPORT_OF_VALID_ROWS
 
 _TERM = "CASE feature {} {} ELSE 0 END".format(
     " ".join(f"WHEN '{name}' THEN {name}" for name in NUMBERS),
@@ -38,17 +39,31 @@ def _tree_scores(kind: str, probability: str) -> str:
 SCORE_SAVED_LOGISTIC = f"""
 WITH {_wanted("logistic")}
 SELECT model_id, record_id,
-       1 / (1 + exp(-intercept - coalesce(sum(coef * {_TERM}), 0))) AS probability,
+       1 / (1 + exp(-intercept - coalesce(sum(coef * {_TERM} ORDER BY feature, category), 0)))
+           AS probability,
        CAST(probability > threshold AS DOUBLE) AS prediction
 FROM wanted LEFT JOIN model_weights USING (model_id)
 GROUP BY model_id, record_id, intercept, threshold
 """
 
 SCORE_SAVED_BOOSTED = _tree_scores(
-    "boosted", "1 / (1 + exp(-2 * coalesce(sum(tree_weight * node_value), 0)))"
+    "boosted", "1 / (1 + exp(-2 * coalesce(sum(tree_weight * node_value ORDER BY tree_no), 0)))"
 )
 
-SCORE_SAVED_FOREST = _tree_scores("forest", "avg(node_value)")
+SCORE_SAVED_FOREST = _tree_scores("forest", "avg(node_value ORDER BY tree_no)")
+
+EVALUATE_SAVED_MODELS = f"""
+WITH valid AS MATERIALIZED (
+    SELECT model_id AS model_name, CAST(income = ' >50K' AS DOUBLE) AS label,
+           round(probability, 12) AS score, prediction
+    FROM (({SCORE_SAVED_LOGISTIC}) UNION ALL ({SCORE_SAVED_BOOSTED})
+          UNION ALL ({SCORE_SAVED_FOREST}))
+    JOIN (SELECT DISTINCT record_id, income FROM census_arrivals) USING (record_id)
+    WHERE income IN (' >50K', ' <=50K') AND probability IS NOT NULL
+)
+SELECT model_id, kind, report.* EXCLUDE (model_name)
+FROM ({REPORT_OF_VALID_ROWS}) AS report JOIN saved_models ON model_name = model_id
+"""
 
 SAVED_TREE_IMPORTANCES = """
 SELECT model_id, feature, category, count(*) AS n_splits, sum(share) / n_trees AS importance

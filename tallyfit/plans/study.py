@@ -68,13 +68,12 @@ def _parse_once(table: DataFrame) -> DataFrame:
 
 
 def _explore(people: DataFrame) -> dict[str, DataFrame]:
-    reports = rate_reports.all_reports(people)
-    high_income = reports["high_income_by_occupation"]
+    condensed = rate_reports.condense(people)
     return {
-        **reports,
+        **{name: report.ordered(condensed) for name, report in rate_reports.REPORTS.items()},
         "column_profile": profile_columns(people.drop("row_id")),
         "age_education_summary": describe(people, ["age", "education_num"]),
-        "high_income_rate_summary": rate_reports.summarize_high_income(high_income),
+        "high_income_rate_summary": rate_reports.summarize_high_income(condensed),
     }
 
 
@@ -127,5 +126,4 @@ def _model(people: DataFrame) -> dict[str, DataFrame]:
 
 def _logistic_and_best_cut(training: TrainingSet) -> tuple[Classifier, tuple[float, float]]:
     classifier = train(training, "logistic")
-    scored = classifier.score(training.rows).withColumnRenamed("probability", "score")
-    return classifier, best_f1_threshold(scored).first()
+    return classifier, best_f1_threshold(classifier.labelled_scores(training.rows)).first()

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 MAX_BATCH_BYTES = 64 * 2**30
@@ -18,6 +19,12 @@ def read_table(
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
+def file_stream(spark: SparkSession, max_batch_bytes: int) -> DataStreamReader:
+    """A reader of arriving files that cuts a backlog into bounded batches and skips no file."""
+    # By default a file stamped a week before the newest one would be ignored without a word.
+    return spark.readStream.options(maxBytesPerTrigger=max_batch_bytes, maxFileAge="36500d")
+
+
 def stream_table(
     spark: SparkSession,
     data_dir: str,
@@ -25,8 +32,8 @@ def stream_table(
     schema: str,
     max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
-    """Read the same table as a stream of its files, a backlog being cut into bounded batches."""
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_batch_bytes)
+    """Read the table as a stream of its files."""
+    reader = file_stream(spark, max_batch_bytes).schema(schema)
     # A stream takes a plain path for a folder; the one-item pattern matches a single file too.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 

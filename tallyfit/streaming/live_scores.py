@@ -25,8 +25,7 @@ class LiveScores:
 
     def append(self, batch: DataFrame, batch_id: int) -> None:
         """Score and store a batch of records that have not been seen before."""
-        if self._table.has(batch_id + 1):
-            runner.discard(batch)
+        if runner.skip_if_stored(batch, batch_id, self._table):
             return
         batch.persist()
         try:

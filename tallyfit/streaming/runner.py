@@ -6,13 +6,16 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyfit.sources.versions import VersionedFolder
+
 # State that grows with the stream lives on the executors' disks and not in their heaps, and a batch
-# uploads only its changes to the progress folder.
+# uploads only its changes to the progress folder. Counting its rows would cost a read per write.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -37,9 +40,19 @@ def finish(query: StreamingQuery) -> None:
         query.stop()
 
 
-def discard(batch: DataFrame) -> None:
-    """Run a replayed batch without output. Its stateful steps must still see every row."""
+def skip_if_stored(batch: DataFrame, batch_id: int, table: VersionedFolder) -> bool:
+    """Whether the batch is a replay of one that the table already holds as version ``id + 1``.
+
+    A replay is run without output, because its stateful steps must still see every row. Spark
+    replays only its last batch, so any other mismatch means that the progress folder or the table
+    was changed by hand, and going on would lose rows.
+    """
+    if not table.has(batch_id) or table.has(batch_id + 2):
+        raise RuntimeError(f"Batch {batch_id} is out of step with the versions in {table.path}")
+    if not table.has(batch_id + 1):
+        return False
     batch.write.format("noop").mode("append").save()
+    return True
 
 
 def empty_batch(stream: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """A stored table of counts that a stream keeps current."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,7 +17,7 @@ class RunningCounts:
     """Counts per group, to which every batch adds its own.
 
     ``count`` turns rows into one row per value of ``keys``, all of whose other columns add up.
-    ``present`` derives what readers see from those counts, such as rates. Only counts are merged,
+    ``derived`` columns, such as rates, are stored beside them for readers. Only counts are merged,
     so earlier rows are never read again, and a late row corrects its group whenever it comes.
 
     Version 0 is the starting table and batch ``b`` publishes version ``b + 1``. A batch that is
@@ -30,29 +30,28 @@ class RunningCounts:
         folder: str,
         keys: Sequence[str],
         count: Callable[[DataFrame], DataFrame],
-        present: Callable[[DataFrame], DataFrame] = lambda counts: counts,
+        derived: Mapping[str, Column] | None = None,
     ):
         self.spark = spark
         self.folder = folder
         self.keys = keys
         self.count = count
-        self.present = present
+        self.derived = dict(derived or {})
         self._table = VersionedFolder(spark, f"{folder}/table")
 
     def start_from(self, rows: DataFrame) -> None:
         """Write the starting table from existing rows, unless an earlier run has done so."""
         if not self._table.versions():
-            self._table.publish({"counts": self.count(rows)}, 0)
+            self._publish(self.count(rows), 0)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         """Add a batch: known groups are updated and new ones inserted."""
-        if self._table.has(batch_id + 1):
-            runner.discard(batch)
+        if runner.skip_if_stored(batch, batch_id, self._table):
             return
         added = self.count(batch)
         sums = [F.sum(name).alias(name) for name in added.columns if name not in self.keys]
-        merged = added.unionByName(self._table.read("counts")).groupBy(*self.keys).agg(*sums)
-        self._table.publish({"counts": merged}, batch_id + 1)
+        merged = added.union(self.current().select(added.columns)).groupBy(*self.keys).agg(*sums)
+        self._publish(merged, batch_id + 1)
         self._table.drop_superseded(VERSIONS_KEPT)
 
     def follow(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -63,4 +62,7 @@ class RunningCounts:
 
     def current(self) -> DataFrame:
         """The figures as of the latest batch. Any process may read them while the stream runs."""
-        return self.present(self._table.read("counts"))
+        return self._table.read("figures")
+
+    def _publish(self, counts: DataFrame, version: int) -> None:
+        self._table.publish({"figures": counts.withColumns(self.derived)}, version)

@@ -1,5 +1,6 @@
 """Comparing results, and slow but plain versions of what the library computes."""
 
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -7,7 +8,8 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -39,6 +41,30 @@ def assert_same_rows(actual, expected, ordered: bool = False) -> None:
             assert found == tuple(map(_tolerant, wanted))
 
 
+def column(df: DataFrame) -> list:
+    """The values of the first column."""
+    return [row[0] for row in df.collect()]
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]):
+    """Change settings for the length of the block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def largest_task_share(df: DataFrame) -> float:
+    """The share of the rows that the busiest task of the query's last stage produces."""
+    tasks = df.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pandas()
+    return tasks.value_counts(normalize=True).max()
+
+
 def final_plan(df: DataFrame) -> str:
     """Run the query and return the physical plan that it ended up with."""
     df.collect()
@@ -53,6 +79,34 @@ def roc_area(labels, scores) -> float:
     return (ranks[positive].sum() - p * (p + 1) / 2) / (p * n)
 
 
+def plain_curve(labels, scores) -> pd.DataFrame:
+    """Recall, precision and F1 of "score >= threshold" for each distinct score, descending."""
+    by_score = pd.Series(np.asarray(labels)).groupby(np.asarray(scores))
+    running = by_score.agg(["sum", "size"]).iloc[::-1].cumsum()
+    tp, predicted, positives = running["sum"], running["size"], np.sum(labels)
+    f1 = 2 * tp / (predicted + positives)
+    curve = pd.DataFrame({"recall": tp / positives, "precision": tp / predicted, "f1": f1})
+    return curve.reset_index(names="threshold")
+
+
+def pr_area(labels, scores) -> float:
+    curve = plain_curve(labels, scores)
+    return np.trapezoid([curve.precision[0], *curve.precision], [0, *curve.recall])
+
+
+def plain_report(scored: pd.DataFrame) -> dict[str, float]:
+    """The main figures of rows with a label, a probability and a prediction."""
+    label, score, prediction = scored.label, scored.probability, scored.prediction
+    cells = np.bincount((2 * label + prediction).astype(int), minlength=4)
+    return dict(zip(["tn", "fp", "fn", "tp"], cells)) | {
+        "auc_roc": roc_area(label, score),
+        "auc_pr": pr_area(label, score),
+        "hard_auc_roc": roc_area(label, prediction),
+        "hard_auc_pr": pr_area(label, prediction),
+        "accuracy": (label == prediction).mean(),
+    }
+
+
 def sigmoid(margin):
     return 1 / (1 + np.exp(-margin))
 
