@@ -11,42 +11,51 @@ from tallyfit.session import build_session
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    parser = _parser()
-    options = parser.parse_args(arguments)
+    options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tallyfit").setLevel(logging.INFO)
+    options.command(options)
 
-    if options.command == "list":
-        for name, job in jobs().items():
-            print(f"{name:31}{inspect.getdoc(job).splitlines()[0]}")
-    elif options.command == "study":
-        results = run_study(build_session(), options.csv, options.folder, header=options.header)
-        results.read("comparison").show(truncate=False)
-        print(f"All tables are in {results.latest()}")
+
+def _list(options: argparse.Namespace) -> None:
+    for name, job in jobs().items():
+        print(f"{name:31}{inspect.getdoc(job).splitlines()[0]}")
+
+
+def _run(options: argparse.Namespace) -> None:
+    job = jobs()[options.job]
+    if options.folder and "folder" not in inspect.signature(job).parameters:
+        raise SystemExit(f"{options.job} keeps nothing between runs, so it takes no --folder")
+    kept_in = {"folder": options.folder} if options.folder else {}
+    result = job(build_session(), options.data, **kept_in)
+    if options.output:
+        result.write.parquet(options.output)
     else:
-        job = jobs()[options.job]
-        if options.folder and "folder" not in inspect.signature(job).parameters:
-            parser.error(f"{options.job} keeps nothing between runs, so it takes no --folder")
-        kept_in = {"folder": options.folder} if options.folder else {}
-        result = job(build_session(), options.data, **kept_in)
-        if options.output:
-            result.write.parquet(options.output)
-        else:
-            result.show(truncate=40)
+        result.show(truncate=40)
+
+
+def _study(options: argparse.Namespace) -> None:
+    results = run_study(build_session(), options.csv, options.folder, header=options.header)
+    if not results.read("training_summary").first().n_usable:
+        raise SystemExit(f"No row was usable; see {results.latest()}/set_aside")
+    results.read("comparison").orderBy("model").show(truncate=False)
+    print(f"All tables are in {results.latest()}")
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyfit", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="name and describe every job")
+    commands = parser.add_subparsers(required=True)
+    commands.add_parser("list", help="name and describe every job").set_defaults(command=_list)
 
     run = commands.add_parser("run", help="run one job on a folder of Parquet tables")
+    run.set_defaults(command=_run)
     run.add_argument("job", choices=jobs(), metavar="job")
     run.add_argument("--data", required=True, help="folder that holds the input tables")
     run.add_argument("--output", help="new folder for the result; without it, print the first rows")
     run.add_argument("--folder", help="where the job keeps its tables, models or stream progress")
 
     study = commands.add_parser("study", help="run the whole income study on census CSV files")
+    study.set_defaults(command=_study)
     study.add_argument("--csv", required=True, help="a CSV file or a folder of them")
     study.add_argument("--folder", required=True, help="where to publish the result tables")
     study.add_argument(

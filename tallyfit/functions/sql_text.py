@@ -4,7 +4,10 @@ Expressions that span many columns or model terms are written as text, which rea
 one call where the Column API needs several per operation.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
 def identifier(name: str) -> str:
@@ -35,6 +38,11 @@ def balanced_sum(terms: Sequence[str]) -> str:
     return f"({balanced_sum(terms[:middle])} + {balanced_sum(terms[middle:])})"
 
 
+def named(expressions: Mapping[str, str]) -> list[Column]:
+    """Columns from a mapping of names to SQL expressions."""
+    return [F.expr(f"{sql} AS {identifier(name)}") for name, sql in expressions.items()]
+
+
 def finite(name: str) -> str:
     """A test that a column is neither NaN nor infinite, in a form that file scans push down."""
     column = identifier(name)

@@ -9,35 +9,36 @@ than a slice of any curve.
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyfit.functions.fractions import ratio
+from tallyfit.functions.sql_text import named
 from tallyfit.operators.ordering import even_cuts, running_totals
 
 F1_NUMERATOR = "2 * tp"
 F1_DENOMINATOR = "tp + fp + positives"
 
 
+def score_tallies(scored: DataFrame, by: Sequence[str], extra: Mapping[str, str]) -> DataFrame:
+    """One row per group and distinct score, where ``pos`` and ``neg`` count each class.
+
+    ``extra`` maps further column names to SQL aggregates over the same rows.
+    """
+    aggregates = {"pos": "count_if(label = 1)", "neg": "count_if(label = 0)", **extra}
+    return scored.groupBy(*by, "score").agg(*named(aggregates))
+
+
 def score_curve(
-    scored: DataFrame,
-    by: Sequence[str] = (),
-    extra: Mapping[str, str] | None = None,
-    cuts: Sequence[float] | None = None,
+    scored: DataFrame, by: Sequence[str] = (), extra: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """The counts behind every curve, one row per group and ``threshold``.
+    """The counts behind every curve: ``score_tallies``, with the score named ``threshold``.
 
-    ``pos`` and ``neg`` count the rows of each class with exactly that score, ``tp`` and ``fp``
-    those with at least that score, ``positives`` and ``negatives`` all of the group's. ``extra``
-    maps further column names to SQL aggregates over the rows of one score. Passing ``cuts`` saves
-    the pass that finds where to slice the curve.
+    ``tp`` and ``fp`` count the rows of each class with at least that score, ``positives`` and
+    ``negatives`` all of the group's.
     """
-    aggregates = {"pos": "count_if(label = 1)", "neg": "count_if(label = 0)", **(extra or {})}
-    tallies = scored.groupBy(*by, "score").agg(
-        *(F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items())
-    )
-    if cuts is None:
-        cuts = even_cuts(scored, "score")
-    curve = running_totals(tallies, by, "score", list(aggregates), cuts, descending=True)
+    tallies = score_tallies(scored, by, extra or {})
+    counts = ["pos", "neg", *(extra or {})]
+    cuts = even_cuts(scored, "score")
+    curve = running_totals(tallies, by, "score", counts, cuts, descending=True)
     return curve.withColumnsRenamed(
         {
             "score": "threshold",

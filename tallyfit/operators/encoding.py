@@ -1,6 +1,9 @@
-"""Turning text and numeric columns into one sparse feature vector per row."""
+"""Turning text and numeric columns into one sparse feature vector per row.
+
+The vector has a 0/1 slot for each category, followed by the unscaled numbers. A null or unknown
+category sets no slot. The numbers must be finite; see ``Features.has_numbers``.
+"""
 
-from collections import Counter
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -8,14 +11,20 @@ from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfit.functions.sql_text import finite, identifier, text_literal
+from tallyfit.functions.sql_text import finite, identifier
 from tallyfit.functions.vectors import nonzero_slots, nonzero_values
-from tallyfit.operators.indexing import category_counts
+from tallyfit.operators.indexing import category_counts, category_index
+from tallyfit.operators.lookup import attach
 from tallyfit.sources.tables import small_table
 from tallyfit.sources.versions import VersionedFolder
+from tallyfit.sources.workspace import pin
 
-MAX_SLOTS = 1_000_000
+# Up to this many slots, every task holds the whole layout.
+MAX_SLOTS = 200_000
 SLOT_SCHEMA = "idx int, feature_name string, column_name string, category string"
+SPARSE_COLUMNS = ("n_slots", "slots", "slot_values")
+# What stands between the column and the category in a slot's name.
+NAME_INFIX = "classVec_"
 
 
 @dataclass(frozen=True)
@@ -48,12 +57,12 @@ class Slot(NamedTuple):
 
     @property
     def name(self) -> str:
-        return self.column if self.category is None else f"{self.column}classVec_{self.category}"
+        return self.column if self.category is None else self.column + NAME_INFIX + self.category
 
 
 @dataclass(frozen=True)
 class Encoding:
-    """A fitted layout of the vector: the categories' 0/1 slots, then the unscaled numbers."""
+    """A fitted layout that is small enough to be held in memory."""
 
     slots: tuple[Slot, ...]
 
@@ -65,10 +74,7 @@ class Encoding:
         return Features(tuple(categorical), tuple(numeric))
 
     def transform(self, df: DataFrame) -> DataFrame:
-        """Add the vector ``features``. A null or unknown category sets no slot.
-
-        The numbers must be finite; see ``Features.has_numbers``.
-        """
+        """Add the Spark ML vector ``features``, with the slot names in its metadata."""
         features = self.features
         inputs = list(features.numeric)
         if features.categorical:
@@ -84,49 +90,80 @@ class Encoding:
         metadata = {"ml_attr": {"num_attrs": len(names), "attrs": {"numeric": names}}}
         return assembled.drop("_tagged", "_one_hot").withMetadata("features", metadata)
 
-    def sparse_columns(self) -> list[Column]:
-        """``features`` as ``n_slots``, ``slots`` and ``slot_values``, for tools without vectors."""
-        return [
-            F.lit(len(self.slots)).alias("n_slots"),
-            nonzero_slots("features").alias("slots"),
-            nonzero_values("features").alias("slot_values"),
-        ]
+    def with_sparse_columns(self, df: DataFrame) -> DataFrame:
+        """Add the vector as plain columns: its length, non-zero positions and their values."""
+        parts = F.lit(len(self.slots)), nonzero_slots("features"), nonzero_values("features")
+        return self.transform(df).withColumns(dict(zip(SPARSE_COLUMNS, parts))).drop("features")
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per slot: ``idx``, ``feature_name``, ``column_name`` and ``category``."""
         rows = [(i, slot.name, *slot) for i, slot in enumerate(self.slots)]
         return small_table(spark, rows, SLOT_SCHEMA)
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Store the slot table in the folder, replacing an earlier one."""
-        VersionedFolder(spark, folder).publish({"slots": self.to_table(spark).coalesce(1)})
 
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "Encoding":
-        """Restore the encoding that was last saved in the folder."""
-        slots = VersionedFolder(spark, folder).read("slots")
-        rows = sorted(slots.select("idx", "column_name", "category").collect())
-        return cls(tuple(Slot(column, category) for _, column, category in rows))
+class WideEncoding:
+    """A fitted layout of any size, which stays in its table and is applied by joins."""
+
+    def __init__(self, slots: DataFrame):
+        self._slots = slots
+        columns = slots.groupBy("column_name", F.expr("category IS NULL AS is_number"))
+        self._columns = (
+            columns.agg(F.expr("min(idx) AS start"), F.expr("count(*) AS width"))
+            .orderBy("start")
+            .collect()
+        )
+        self._size = sum(column.width for column in self._columns)
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        """Refuse to make Spark ML vectors: each task of a fit would hold a weight per slot."""
+        widest = max(self._columns, key=lambda column: column.width).column_name
+        raise ValueError(
+            f"{self._size} slots are too many for a model; most of them belong to {widest}"
+        )
+
+    def with_sparse_columns(self, df: DataFrame) -> DataFrame:
+        """Add the vector as plain columns. Only columns with many categories cost a shuffle."""
+        kept = [identifier(name) for name in df.columns]
+        slots, values = [], []
+        for name, is_number, start, _ in self._columns:
+            if is_number:
+                slot, value = start, f"double({identifier(name)})"
+            else:
+                slot, value = f"_slot_{start}", f"double(_slot_{start} IS NOT NULL)"
+                own = self._slots.where(F.col("column_name") == name)
+                df = attach(
+                    df.withColumn("_text", F.expr(f"string({identifier(name)})")),
+                    own.selectExpr("category AS _text", f"idx AS {slot}"),
+                    ["_text"],
+                )
+            slots.append(f"IF({value} != 0, {slot}, -1)")
+            values.append(value)
+        return df.selectExpr(
+            *kept,
+            f"{self._size} AS n_slots",
+            f"array_remove(array({', '.join(slots)}), -1) AS slots",
+            f"array_remove(array({', '.join(values)}), 0D) AS slot_values",
+        )
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """One row per slot, as for ``Encoding``."""
+        return self._slots
 
 
 def fit_encoding(
     df: DataFrame, features: Features, drop_last: bool, max_slots: int = MAX_SLOTS
-) -> Encoding:
-    """Learn the slots of all columns in one scan.
+) -> Encoding | WideEncoding:
+    """Learn the slots of all columns together.
 
     A column's categories go by descending frequency, ties in code point order. ``drop_last`` gives
     the last one no slot, so that it is the baseline of a linear model; it then looks the same as
     an unknown category.
-
-    Every task of a fit holds a weight for each slot, hence ``max_slots``. A column with more values
-    than that is an identifier rather than a feature; ``indexing`` numbers those.
     """
     counts = []
     if features.categorical:
         counts = category_counts(df, features.categorical).take(max_slots + 1)
     if len(counts) > max_slots:
-        [(widest, _)] = Counter(row.column_name for row in counts).most_common(1)
-        raise ValueError(f"More than {max_slots} categories to encode, most of them in {widest}")
+        return WideEncoding(pin(_slot_table(df, features, drop_last)))
     counts.sort(key=lambda row: (-row.n, row.category))
     slots = []
     for column in features.categorical:
@@ -135,44 +172,43 @@ def fit_encoding(
     return Encoding((*slots, *map(Slot, features.numeric)))
 
 
-def check_inputs(records: DataFrame, known: DataFrame, features: Features) -> DataFrame:
-    """For each feature, count what a strict encoder fitted on ``known`` would reject in ``records``.
+def save_encoding(spark: SparkSession, encoding: Encoding | WideEncoding, folder: str) -> None:
+    """Store the slot table in the folder, replacing an earlier one."""
+    VersionedFolder(spark, folder).publish({"slots": encoding.to_table(spark).hint("rebalance")})
 
-    ``n_missing`` counts null and non-finite values. For text features ``n_known`` counts the known
-    categories and ``n_unseen`` the records with another one. A feature ``passes`` if nothing is
-    missing or unseen and it has at least two known categories. No vocabulary leaves the cluster.
-    """
 
-    def cell(column: str, category: str, present: str) -> str:
-        return (
-            f"struct({text_literal(column)} AS column_name, string({category}) AS category, "
-            f"IF({present}, 0, 1) AS missing, 1 AS records)"
-        )
+def load_encoding(
+    spark: SparkSession, folder: str, max_slots: int = MAX_SLOTS
+) -> Encoding | WideEncoding:
+    """Restore the encoding that was last saved in the folder."""
+    slots = VersionedFolder(spark, folder).read("slots")
+    if slots.count() > max_slots:
+        return WideEncoding(slots)
+    rows = sorted(slots.select("idx", "column_name", "category").collect())
+    return Encoding(tuple(Slot(column, category) for _, column, category in rows))
 
-    cells = [cell(c, identifier(c), f"{identifier(c)} IS NOT NULL") for c in features.categorical]
-    cells += [cell(c, "NULL", finite(c)) for c in features.numeric]
-    kinds = [(column, column in features.categorical) for column in features.columns]
-    sources = records.selectExpr(f"inline(array({', '.join(cells)}))", "bigint(NULL) AS n")
-    if features.categorical:
-        vocabulary = category_counts(known, features.categorical)
-        sources = sources.unionByName(vocabulary, allowMissingColumns=True)
-    every_column = small_table(records.sparkSession, kinds, "column_name string, is_text boolean")
+
+def _slot_table(df: DataFrame, features: Features, drop_last: bool) -> DataFrame:
+    """Lay out the slots on the cluster; only each column's number of categories is collected."""
+    ranked = category_index(df, features.categorical)
+    sizes = dict(ranked.groupBy("column_name").count().collect())
+    blocks, start = [], 0
+    for column in features.categorical:
+        width = max(sizes.get(column, 0) - drop_last, 0)
+        blocks.append((column, start, width))
+        start += width
+    numbers = [(start + i, column, column, None) for i, column in enumerate(features.numeric)]
+    spark = df.sparkSession
     return (
-        sources.groupBy("column_name", "category")
-        .agg(
-            F.expr("sum(records) AS records"),
-            F.expr("sum(missing) AS missing"),
-            F.expr("count(n) > 0 AS known"),
-        )
-        .unionByName(every_column, allowMissingColumns=True)
-        .groupBy("column_name")
-        .agg(
-            F.expr("coalesce(sum(records), 0) AS n_records"),
-            F.expr("coalesce(sum(missing), 0) AS n_missing"),
-            F.expr("IF(max(is_text), count_if(known), NULL) AS n_known"),
-            F.expr("IF(max(is_text), sum(IF(NOT known, records - missing, 0)), NULL) AS n_unseen"),
+        ranked.join(
+            small_table(spark, blocks, "column_name string, start int, width int"), "column_name"
         )
-        .withColumn(
-            "passes", F.expr("n_missing = 0 AND coalesce(n_unseen = 0 AND n_known >= 2, true)")
+        .where("category_index < width")
+        .selectExpr(
+            "int(start + category_index) AS idx",
+            f"column_name || '{NAME_INFIX}' || category AS feature_name",
+            "column_name",
+            "category",
         )
+        .union(small_table(spark, numbers, SLOT_SCHEMA))
     )

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.functions.sql_text import text_literal
-from tallyfit.operators.encoding import Encoding, Features, fit_encoding
+from tallyfit.operators.encoding import Encoding, Features, WideEncoding, fit_encoding
 from tallyfit.operators.labels import Target
 from tallyfit.operators.splits import SPLIT_SEED, TRAIN_PERCENT, is_training_row
 from tallyfit.session import run_together
@@ -103,25 +103,29 @@ class Examples:
 
     source: DataFrame
     problem: Problem
-    encoding: Encoding
+    encoding: Encoding | WideEncoding
     balance: Balance
 
     @property
     def spark(self) -> SparkSession:
         return self.source.sparkSession
 
-    def usable(self) -> DataFrame:
+    def labelled(self) -> DataFrame:
+        """The usable rows with ``label`` added."""
+        return self._spread(self._usable(), self.balance.train.n + self.balance.test.n)
+
+    def encoded(self) -> DataFrame:
         """The usable rows with ``label`` and ``features`` added."""
-        return self._encode(self.source.where(self.problem.is_usable()))
+        return self.encoding.transform(self.labelled())
 
     def set_aside(self) -> DataFrame:
         """The other rows, as they came."""
         return self.source.where(~self.problem.is_usable())
 
     def test(self) -> DataFrame:
-        """The usable rows that are held out."""
-        held_out = self.problem.is_usable() & ~self.problem.is_training()
-        return self._encode(self.source.where(held_out))
+        """The encoded rows that are held out."""
+        held_out = self._usable().where(~self.problem.is_training())
+        return self.encoding.transform(self._spread(held_out, self.balance.test.n))
 
     @contextmanager
     def training(self) -> Iterator[TrainingSet]:
@@ -133,20 +137,28 @@ class Examples:
         shared_folder(self.spark)
         key, size = self.problem.key, self.balance.train
         placed = (
-            self.source.where(self.problem.is_usable() & self.problem.is_training())
+            self._usable()
+            .where(self.problem.is_training())
             .repartition(_partitions(size.n, self.spark.sparkContext.defaultParallelism), key)
             .sortWithinPartitions(key)
         )
-        rows = self._encode(placed).select(key, "label", "features").persist()
+        rows = self.encoding.transform(placed).select(key, "label", "features").persist()
         try:
             rows.count()
             yield TrainingSet(rows, key, self.encoding, size)
         finally:
             rows.unpersist()
 
-    def _encode(self, rows: DataFrame) -> DataFrame:
+    def _spread(self, rows: DataFrame, size: int) -> DataFrame:
+        """Share out rows whose files are too small to occupy all cores. Larger tables stay put."""
+        cores = self.spark.sparkContext.defaultParallelism
+        if MIN_PARTITION_ROWS < size < 2 * cores * MIN_PARTITION_ROWS:
+            return rows.repartition(min(cores, 4 * size // MIN_PARTITION_ROWS), self.problem.key)
+        return rows
+
+    def _usable(self) -> DataFrame:
         label = self.problem.target.label(self.balance.positive)
-        return self.encoding.transform(rows.withColumn("label", label))
+        return self.source.where(self.problem.is_usable()).withColumn("label", label)
 
 
 def class_balance(df: DataFrame, problem: Problem) -> Balance:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyfit.session import shuffle_width
 from tallyfit.sources.workspace import pin
 
-MAX_BROADCAST_BYTES = 64 * 2**20
+MAX_BROADCAST_BYTES = 32 * 2**20
 # Parts of a hot key land on tasks by hash. Several per task even out the luck of that draw.
 PARTS_PER_TASK = 4
 

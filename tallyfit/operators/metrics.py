@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfit.functions.fractions import fraction_order, ratio
-from tallyfit.functions.sql_text import double_array, finite
+from tallyfit.functions.sql_text import finite, named
+from tallyfit.operators.areas import AREAS_OF_CURVE, roc_areas
 from tallyfit.operators.curves import score_curve
 from tallyfit.operators.lookup import attach
-from tallyfit.operators.ordering import even_cuts, with_few_sketches
+from tallyfit.operators.ordering import even_cuts
 
 IS_VALID = f"label IN (0, 1) AND prediction IN (0, 1) AND {finite('score')}"
 CELLS = {
@@ -23,16 +24,7 @@ CELLS = {
     "fn": "label = 1 AND prediction = 0",
     "tp": "label = 1 AND prediction = 1",
 }
-
-# Aggregates over the points of a score curve. The ROC area is the share of (positive, negative)
-# pairs that the positive wins. Both sides are doubled so that a tie counts as a whole number, and
-# are decimals because a few billion rows make more pairs than a bigint holds.
-_WINS = "sum(CAST(neg AS DECIMAL(19, 0)) * CAST(2 * tp - pos AS DECIMAL(18, 0)))"
-_PAIRS = "CAST(sum(neg) AS DECIMAL(19, 0)) * CAST(2 * sum(pos) AS DECIMAL(18, 0))"
-_ROC_AREA = f"try_divide(double({_WINS}), double({_PAIRS}))"
-_PRECISION = "tp / (tp + fp)"
-_PRECISION_BEFORE = f"coalesce(try_divide(tp - pos, tp - pos + fp - neg), {_PRECISION})"
-_PR_AREA = f"try_divide(sum(pos * ({_PRECISION} + {_PRECISION_BEFORE})), 2 * sum(pos))"
+# The rows predicted 1, counted along with the scores so that a report needs no scan of its own.
 _PREDICTED = {"hits": f"count_if({CELLS['tp']})", "false_alarms": f"count_if({CELLS['fp']})"}
 
 
@@ -81,14 +73,6 @@ def rates_by_class(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def roc_areas(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``auc_roc``: the chance that a positive outscores a negative, ties counting half.
-
-    Only ``label`` and ``score`` are needed.
-    """
-    return score_curve(scored, by).groupBy(*by).agg(F.expr(f"{_ROC_AREA} AS auc_roc"))
-
-
 def performance_report(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Confusion counts, exact areas, accuracy and rates.
 
@@ -100,7 +84,9 @@ def performance_report(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     precision = f"coalesce(try_divide(tp, tp + fp), {base_rate})"
     hard_pr_area = f"{recall} * {precision} + (1 - {recall}) * ({precision} + {base_rate}) / 2"
     correct = accuracy()
-    return _counts_and_areas(scored, by).select(
+    sums = {count: f"sum({count})" for count in ("pos", "neg", *_PREDICTED)}
+    totals = score_curve(scored, by, _PREDICTED).groupBy(*by).agg(*named(sums | AREAS_OF_CURVE))
+    return _with_cells(totals).select(
         *by,
         "n",
         *CELLS,
@@ -127,7 +113,7 @@ def segment_report(
     """
     by = [*by, *(column for column in segments.columns if column != key)]
     placed = attach(scored, segments, [key])
-    return _counts_and_areas(placed, by, even_cuts(scored, "score")).select(
+    return _with_cells(roc_areas(placed, by, _PREDICTED, even_cuts(scored, "score"))).select(
         *by,
         "n",
         ratio("tp + fn", "n").alias("positive_rate"),
@@ -144,7 +130,7 @@ def rank_models(scored: DataFrame, model: str, within: Sequence[str] = ()) -> Da
     """
     area = fraction_order("wins", "pairs", max_digits=26)
     standing = Window.partitionBy(*within).orderBy(area.desc_nulls_last(), model)
-    return _counts_and_areas(scored, [*within, model]).select(
+    return _with_cells(roc_areas(scored, [*within, model], _PREDICTED)).select(
         *within,
         model,
         "n",
@@ -154,64 +140,13 @@ def rank_models(scored: DataFrame, model: str, within: Sequence[str] = ()) -> Da
     )
 
 
-def approximate_areas(scored: DataFrame, by: Sequence[str] = (), bins: int = 1000) -> DataFrame:
-    """``n``, ``positives`` and estimates of both areas, in two scans that sort and shuffle no rows.
-
-    The cuts are quantiles of each group's positive scores. Every cut is a bin of its own, which
-    keeps heavy ties exact, and about ``1 / bins`` of the positives lie between two cuts. Only
-    their order is lost, so whatever the scores' spread and the balance of classes, the ROC area
-    is off by less than ``1 / bins`` and the precision-recall area by about ``ln(bins) / bins``
-    at worst.
-    """
-    shares = double_array(i / bins for i in range(bins + 1))
-    cuts = (
-        with_few_sketches(scored.where("label = 1"))
-        .groupBy(*by)
-        .agg(F.expr(f"array_distinct(percentile_approx(score, {shares}, {5 * bins})) AS _cuts"))
-    )
-    downwards = Window.partitionBy(*by).orderBy(F.desc("_bin"))
-    return (
-        _with_bin(attach(scored, cuts, by), max_cuts=bins + 1)
-        .groupBy(*by, "_bin")
-        .agg(F.expr("count_if(label = 1) AS pos"), F.expr("count_if(label = 0) AS neg"))
-        .withColumns({"tp": F.sum("pos").over(downwards), "fp": F.sum("neg").over(downwards)})
-        .groupBy(*by)
-        .agg(
-            F.expr("coalesce(sum(pos + neg), 0) AS n"),
-            F.expr("coalesce(sum(pos), 0) AS positives"),
-            F.expr(f"{_ROC_AREA} AS auc_roc"),
-            F.expr(f"{_PR_AREA} AS auc_pr"),
-        )
-    )
-
-
-def _with_bin(scored: DataFrame, max_cuts: int) -> DataFrame:
-    """Add ``_bin``: odd for a score that is one of its row's sorted ``_cuts``, else even.
-
-    The binary search takes one projection per step, which keeps it in generated code.
-    """
-    scored = scored.withColumn("_passed", F.lit(0))
-    for bit in reversed(range(max_cuts.bit_length())):
-        step = f"IF(get(_cuts, _passed + {2**bit - 1}) <= score, {2**bit}, 0)"
-        scored = scored.withColumn("_passed", F.expr(f"_passed + {step}"))
-    on_cut = "IF(get(_cuts, _passed - 1) = score, 1, 0)"
-    return scored.withColumn("_bin", F.expr(f"2 * _passed - {on_cut}"))
-
-
-def _counts_and_areas(
-    scored: DataFrame, by: Sequence[str], cuts: Sequence[float] | None = None
-) -> DataFrame:
-    """Confusion counts and exact areas, both from one aggregation of the score curve."""
-    figures = {
-        "n": "coalesce(sum(pos + neg), 0)",
-        "tn": "coalesce(sum(neg - false_alarms), 0)",
-        "fp": "coalesce(sum(false_alarms), 0)",
-        "fn": "coalesce(sum(pos - hits), 0)",
-        "tp": "coalesce(sum(hits), 0)",
-        "wins": _WINS,
-        "pairs": _PAIRS,
-        "auc_roc": _ROC_AREA,
-        "auc_pr": _PR_AREA,
+def _with_cells(totals: DataFrame) -> DataFrame:
+    """Derive ``n`` and the confusion counts from each group's summed tallies."""
+    cells = {
+        "n": "pos + neg",
+        "tn": "neg - false_alarms",
+        "fp": "false_alarms",
+        "fn": "pos - hits",
+        "tp": "hits",
     }
-    groups = score_curve(scored, by, _PREDICTED, cuts).groupBy(*by)
-    return groups.agg(*(F.expr(f"{figure} AS {name}") for name, figure in figures.items()))
+    return totals.selectExpr("*", *(f"coalesce({sql}, 0) AS {name}" for name, sql in cells.items()))

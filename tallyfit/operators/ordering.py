@@ -16,6 +16,8 @@ from tallyfit.functions.sql_text import identifier
 from tallyfit.session import shuffle_width
 from tallyfit.sources.workspace import pin
 
+SLICE = ("_slice", "_task")
+
 
 def with_few_sketches(df: DataFrame) -> DataFrame:
     """Merge input partitions, without a shuffle, ahead of a quantile sketch.
@@ -37,6 +39,23 @@ def even_cuts(df: DataFrame, column: str) -> list[float]:
     return sorted(set(values.approxQuantile(column, shares, 0.1 / slices)))
 
 
+def with_slice(df: DataFrame, value: str, cuts: Sequence[float]) -> DataFrame:
+    """Add ``_slice``, the number of cuts at or below the value."""
+    slicer = Bucketizer(splits=[-inf, *(cuts or [0.0]), inf], inputCol=value, outputCol="_slice")
+    return slicer.transform(df).withColumn("_slice", F.expr("int(_slice)"))
+
+
+def deal_slices(sliced: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Deal each group's slices to consecutive tasks, for a window over ``by`` and ``SLICE``.
+
+    Hashing would put several slices of a large group on one task. Only the task at which a group
+    starts is hashed, which spreads many small groups too.
+    """
+    width = shuffle_width(sliced.sparkSession)
+    task = F.pmod(F.hash(F.lit(0), *by) % width + F.col("_slice"), width)
+    return sliced.withColumn("_task", task).repartitionById(width, "_task")
+
+
 def running_totals(
     tallies: DataFrame,
     by: Sequence[str],
@@ -55,13 +74,11 @@ def running_totals(
     group = f"PARTITION BY {', '.join(keys)}" if keys else ""
     slices = f"{group} ORDER BY _slice {direction} ROWS BETWEEN UNBOUNDED PRECEDING AND"
     within_slice = (
-        f"PARTITION BY {', '.join([*keys, '_slice'])} "
+        f"PARTITION BY {', '.join([*keys, *SLICE])} "
         f"ORDER BY {value} {direction} NULLS FIRST ROWS UNBOUNDED PRECEDING"
     )
 
-    edges = [-inf, *(cuts or [0.0]), inf]
-    sliced = Bucketizer(splits=edges, inputCol=value, outputCol="_slice").transform(tallies)
-    sliced = sliced.withColumn("_slice", F.expr("int(_slice)"))
+    sliced = with_slice(tallies, value, cuts)
     # Each slice opens with a row that has no value and carries in the sums of the earlier slices.
     carried = (
         sliced.groupBy(*keys, "_slice")
@@ -75,8 +92,7 @@ def running_totals(
         )
     )
     return (
-        carried.unionByName(sliced, allowMissingColumns=True)
-        .repartitionById(shuffle_width(tallies.sparkSession), "_slice")
+        deal_slices(carried.unionByName(sliced, allowMissingColumns=True), keys)
         .selectExpr(
             *keys,
             value,

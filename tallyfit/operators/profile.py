@@ -14,7 +14,7 @@ def preview(df: DataFrame, key: str, rows: int = 5) -> DataFrame:
 
 
 def profile_columns(df: DataFrame) -> DataFrame:
-    """One row per column: ``position``, ``column_name``, ``data_type``, ``n_rows``, ``non_null``."""
+    """``position``, ``column_name``, ``data_type``, ``n_rows`` and ``non_null`` of each column."""
     entries = [
         f"struct({position} AS position, {text_literal(name)} AS column_name, "
         f"{text_literal(data_type)} AS data_type, count(*) AS n_rows, "

@@ -39,8 +39,8 @@ def with_random_split(
 
 
 def fold_of(key: str, folds: int, seed: int = FOLD_SEED) -> Column:
-    """The row's cross-validation fold, from 0. Its own seed keeps it independent of the split."""
-    return key_bucket(key, seed, folds)
+    """The row's cross-validation fold, from 0, by a hash unrelated to that of the split."""
+    return F.pmod(F.xxhash64(key, F.lit(seed)), folds).cast("int")
 
 
 def _side(is_training: Column) -> Column:

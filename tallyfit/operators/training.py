@@ -86,7 +86,7 @@ class Classifier:
         return self.model.transform(encoded).withColumns(outputs).drop("rawPrediction")
 
     def labelled_scores(self, encoded: DataFrame, *keep: str) -> DataFrame:
-        """``label`` and ``score`` (the probability), computed once for curves to read repeatedly."""
+        """``label`` and ``score`` (the probability), computed once for a curve to read."""
         return pin(self.score(encoded).select(*keep, "label", F.col("probability").alias("score")))
 
 

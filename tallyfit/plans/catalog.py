@@ -17,7 +17,17 @@ from tallyfit.plans import (
     study,
 )
 
-MODULES = (loading, exploration, features, modelling, selection, study, evaluation, serving, streams)
+MODULES = (
+    loading,
+    exploration,
+    features,
+    modelling,
+    selection,
+    study,
+    evaluation,
+    serving,
+    streams,
+)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

@@ -7,7 +7,7 @@ A row of ``prediction_log`` is *valid* if its score is finite and its label and
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfit.functions.dates import utc_week_start
-from tallyfit.operators import curves, metrics, thresholds
+from tallyfit.operators import areas, curves, metrics, thresholds
 from tallyfit.plans import census
 
 PER_MODEL = ["model_name"]
@@ -30,7 +30,7 @@ def class_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def binned_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of each classifier's two areas, for logs that are too large to rank cheaply."""
-    return metrics.approximate_areas(_valid(spark, data_dir), PER_MODEL)
+    return areas.approximate_areas(_valid(spark, data_dir), PER_MODEL)
 
 
 def roc_pr_curves(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,10 @@ A census row is *usable* if no field is null or non-finite and its income is one
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyfit.operators.encoding import check_inputs, fit_encoding
+from tallyfit.operators.encoding import SPARSE_COLUMNS, fit_encoding, save_encoding
 from tallyfit.operators.examples import class_balance, set_aside_reasons
 from tallyfit.operators.indexing import category_index, with_category_index
+from tallyfit.operators.input_checks import check_inputs
 from tallyfit.operators.labels import with_label
 from tallyfit.operators.scoring import count_unscorable
 from tallyfit.operators.splits import with_keyed_split, with_random_split
@@ -42,12 +43,12 @@ def feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_feature_table(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The training table: each usable record with its label and its sparse feature vector.
 
-    The fitted encoding is saved in ``folder``, from where ``Encoding.load`` restores it.
+    The fitted encoding is saved in ``folder``, from where ``load_encoding`` restores it.
     """
     examples = census.income_examples(spark, data_dir)
-    examples.encoding.save(spark, folder or new_work_folder(spark, "encoding"))
-    vector = examples.encoding.sparse_columns()
-    return examples.usable().select("row_id", "label", *vector, *census.FIELDS)
+    save_encoding(spark, examples.encoding, folder or new_work_folder(spark, "encoding"))
+    encoded = examples.encoding.with_sparse_columns(examples.labelled())
+    return encoded.select("row_id", "label", *SPARSE_COLUMNS, *census.FIELDS)
 
 
 def unusable_row_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,8 +71,8 @@ def encode_new_records(spark: SparkSession, data_dir: str) -> DataFrame:
     encoding = fit_encoding(training_rows, FEATURES, drop_last=False)
     arrivals = census.arrivals(spark, data_dir).select("record_id", *FEATURES.columns)
     count_unscorable(arrivals, "record_id", FEATURES)
-    encoded = encoding.transform(arrivals.where(FEATURES.has_numbers()).distinct())
-    return encoded.select("record_id", *encoding.sparse_columns())
+    encoded = encoding.with_sparse_columns(arrivals.where(FEATURES.has_numbers()).distinct())
+    return encoded.select("record_id", *SPARSE_COLUMNS)
 
 
 def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +81,7 @@ def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keyed_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A 70/30 split by ``row_id`` that no row order, cluster size or growth of the table changes."""
+    """A 70/30 split by ``row_id`` that no row order, cluster size or new row changes."""
     return with_keyed_split(census.records(spark, data_dir).select("row_id"), "row_id")
 
 

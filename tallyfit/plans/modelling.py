@@ -163,10 +163,10 @@ def classify_other_table(
     size = examples.balance.train
     if size.has_both_classes:
         with examples.training() as training:
-            scored = diagnostics.train_to_optimum(training, LIGHT_PENALTY).score(examples.usable())
+            scored = diagnostics.train_to_optimum(training, LIGHT_PENALTY).score(examples.encoded())
     else:
         only_label = F.lit(size.positive_rate).cast("double")
-        scored = examples.usable().withColumn("probability", only_label)
+        scored = examples.labelled().withColumn("probability", only_label)
     return scored.select(problem.key, "label", "probability")
 
 

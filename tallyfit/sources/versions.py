@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfit.session import run_together
+from tallyfit.sources.file_system import FileSystem
 
 MARKER = "_PUBLISHED"
 
@@ -21,21 +22,19 @@ class VersionedFolder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = FileSystem(spark, path)
+        self.path = self._files.absolute(path)
         self._written: list[str] = []
 
     def versions(self) -> dict[int, str]:
         """The folder of each published version, by ascending number."""
-        markers = self._files.globStatus(self._hadoop_path(f"{self.path}/v*/{MARKER}")) or []
-        names = sorted(marker.getPath().getParent().getName() for marker in markers)
+        markers = self._files.matching(f"{self.path}/v*/{MARKER}")
+        names = [marker.split("/")[-2] for marker in markers]
         return {int(name[1:].partition("-")[0]): f"{self.path}/{name}" for name in names}
 
     def has(self, number: int) -> bool:
         """Whether this version has been published."""
-        pattern = self._hadoop_path(f"{self._prefix(number)}*/{MARKER}")
-        return bool(self._files.globStatus(pattern))
+        return bool(self._files.matching(f"{self._prefix(number)}*/{MARKER}"))
 
     def publish(self, tables: Mapping[str, DataFrame], number: int | None = None) -> None:
         """Write the tables as one version, by default the one after the latest."""
@@ -44,7 +43,7 @@ class VersionedFolder:
         folder = self._prefix(number) + uuid.uuid4().hex
         writes = [partial(df.write.parquet, f"{folder}/{name}") for name, df in tables.items()]
         run_together(self.spark, writes)
-        self._files.create(self._hadoop_path(f"{folder}/{MARKER}")).close()
+        self._files.create_empty(f"{folder}/{MARKER}")
         self._written.append(folder)
 
     def read(self, table: str) -> DataFrame:
@@ -62,7 +61,7 @@ class VersionedFolder:
     def drop_superseded(self, keep: int) -> None:
         """Delete the versions that this object wrote, except its latest ``keep``."""
         while len(self._written) > keep:
-            self._files.delete(self._hadoop_path(self._written.pop(0)), True)
+            self._files.delete_folder(self._written.pop(0))
 
     def _published(self) -> list[str]:
         folders = list(self.versions().values())

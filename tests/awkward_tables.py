@@ -18,7 +18,9 @@ SCHEMAS = {
         "l_orderkey bigint, l_linenumber int, l_partkey bigint, l_discount double, "
         "l_returnflag string, l_linestatus string"
     ),
-    "orders": "o_orderkey bigint, o_orderstatus string, o_totalprice double, o_orderpriority string",
+    "orders": (
+        "o_orderkey bigint, o_orderstatus string, o_totalprice double, o_orderpriority string"
+    ),
 }
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -29,7 +31,7 @@ ARROW_TYPES = {
 }
 
 # The last two sort one way by code point and the other way by UTF-16 unit.
-ODD_TEXTS = ["", " ", " a ", "a", " A", "it's \\ ${x}", " é", " é", "～", "\U0001f600"]
+ODD_TEXTS = ["", " ", " a ", "a", " A", "it's \\ ${x}", "é", "é", "～", "\U0001f600"]
 ODD_NUMBERS = [None, nan, inf, -inf, -0.0, -1.0, 1e-7]
 STATUSES = [
     *(" Divorced", "Divorced", "  Divorced", " Divorced ", " divorced", " Separated"),

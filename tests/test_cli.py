@@ -32,3 +32,10 @@ def test_run_keeps_stream_progress_in_the_given_folder(small_dir, tmp_path, caps
 def test_a_folder_is_refused_where_it_has_no_use(small_dir, tmp_path):
     with pytest.raises(SystemExit):
         cli.main(["run", "preview_rows", "--data", small_dir, "--folder", str(tmp_path)])
+
+
+def test_a_study_without_usable_rows_ends_in_an_error(tmp_path):
+    (tmp_path / "other.csv").write_text("these,are\nnot,census,records\n")
+    arguments = ["--csv", str(tmp_path / "other.csv"), "--folder", str(tmp_path / "results")]
+    with pytest.raises(SystemExit, match="No row was usable"):
+        cli.main(["study", "--no-header", *arguments])

@@ -7,6 +7,7 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
 from tallyfit.operators import curves, metrics, thresholds
+from tallyfit.operators.areas import approximate_areas
 from tallyfit.plans import evaluation, evaluation_sql
 from tallyfit.sources.tables import small_table
 from tests.support import assert_same_rows, plain_curve, pr_area, roc_area, run_sql
@@ -15,7 +16,8 @@ SCHEMA = "score double, label double, prediction double"
 
 
 def scored_rows(spark, scores, labels):
-    return small_table(spark, [(s, float(y), float(s > 0.5)) for s, y in zip(scores, labels)], SCHEMA)
+    rows = [(score, float(label), float(score > 0.5)) for score, label in zip(scores, labels)]
+    return small_table(spark, rows, SCHEMA)
 
 
 @pytest.fixture(scope="module")
@@ -94,7 +96,7 @@ def test_report_without_rows_counts_zero(spark):
 
 def test_approximate_areas_hold_up_on_hard_cases(spark, hard_cases):
     scored = spark.createDataFrame(pa.table(hard_cases))
-    found = {row.model: row for row in metrics.approximate_areas(scored, ["model"]).collect()}
+    found = {row.model: row for row in approximate_areas(scored, ["model"]).collect()}
     for model, rows in hard_cases.groupby("model"):
         assert (found[model].n, found[model].positives) == (len(rows), rows.label.sum())
         assert found[model].auc_roc == pytest.approx(roc_area(rows.label, rows.score), abs=0.001)

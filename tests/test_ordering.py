@@ -26,8 +26,13 @@ def test_running_totals_do_not_depend_on_the_cuts(spark, cuts, descending):
     assert_same_rows(running_totals(df, ["g"], "v", ["c"], cuts, descending).collect(), expected)
 
 
-def test_one_group_of_crowded_values_is_spread_over_tasks(spark):
-    df = spark.range(40_000).selectExpr("'hot' AS g", "0.5 + id * 1e-15 AS v", "1L AS c")
+@pytest.mark.parametrize(
+    ("group", "value"),
+    [("'hot'", "0.5 + id * 1e-15"), ("id", "0.5D")],
+    ids=["one group of crowded values", "many groups with one value"],
+)
+def test_running_totals_are_spread_over_tasks(spark, group, value):
+    df = spark.range(40_000).selectExpr(f"{group} AS g", f"{value} AS v", "1L AS c")
     with session_settings(spark, NO_COALESCING):
         totals = running_totals(df, ["g"], "v", ["c"], even_cuts(df, "v"))
         assert largest_task_share(totals) < 0.3

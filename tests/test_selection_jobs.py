@@ -120,4 +120,5 @@ def test_study_publishes_consistent_tables(spark, medium_dir, tmp_path):
     for candidates in ("lr_candidates", "gbt_candidates"):
         assert results.read(candidates).where("is_best").count() == 1
     slots = results.read("lr_coefficients").count() - 1
-    assert results.read("gbt_importances").count() == results.read("rf_importances").count() == slots
+    for importances in ("gbt_importances", "rf_importances"):
+        assert results.read(importances).count() == slots

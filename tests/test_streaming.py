@@ -91,7 +91,8 @@ def test_small_batches_each_publish_and_add_up_to_the_whole(spark, tmp_path):
         deliveries.deliver(part)
     schema = census.TABLES["census_arrivals"]
     stream = stream_table(spark, deliveries.data_dir, "census_arrivals", schema, max_batch_bytes=1)
-    counts = RunningCounts(spark, str(tmp_path), ["race"], lambda df: group_counts(df, ["race"], {}))
+    keys = ["race"]
+    counts = RunningCounts(spark, str(tmp_path), keys, lambda df: group_counts(df, keys, {}))
     query = counts.follow(first_deliveries(stream, "record_id", ["race"]))
     finish(query)
 
