@@ -25,6 +25,8 @@ log = logging.getLogger(__name__)
 # above the second a cached partition gets unwieldy.
 MIN_PARTITION_ROWS = 20_000
 MAX_PARTITION_ROWS = 1_000_000
+# A table with fewer rows per core than this is scanned by only a few tasks.
+SPREAD_ROWS_PER_CORE = 40_000
 
 
 @dataclass(frozen=True)
@@ -152,8 +154,8 @@ class Examples:
     def _spread(self, rows: DataFrame, size: int) -> DataFrame:
         """Share out rows whose files are too small to occupy all cores. Larger tables stay put."""
         cores = self.spark.sparkContext.defaultParallelism
-        if MIN_PARTITION_ROWS < size < 2 * cores * MIN_PARTITION_ROWS:
-            return rows.repartition(min(cores, 4 * size // MIN_PARTITION_ROWS), self.problem.key)
+        if MIN_PARTITION_ROWS < size < cores * SPREAD_ROWS_PER_CORE:
+            return rows.repartition(_partitions(size, cores, min_rows=5_000), self.problem.key)
         return rows
 
     def _usable(self) -> DataFrame:

@@ -16,15 +16,16 @@ def confusion(predicted: str = "prediction = 1", counted: str = "true") -> str:
 def _curve(score: str) -> str:
     """One row per model and distinct value of the ``score`` column."""
     return f"""(
-        SELECT DISTINCT model_name, {score} AS threshold,
-               {hits("label = 1")} OVER above AS tp, {hits("label = 0")} OVER above AS fp,
-               {hits("label = 1")} OVER whole AS positives,
-               {hits("label = 0")} OVER whole AS negatives,
+        SELECT model_name, threshold,
+               CAST(sum(pos) OVER above AS BIGINT) AS tp, CAST(sum(neg) OVER above AS BIGINT) AS fp,
+               sum(pos) OVER whole AS positives, sum(neg) OVER whole AS negatives,
                tp / nullif(positives, 0) AS recall, tp / (tp + fp) AS precision,
                2 * tp / (tp + fp + positives) AS f_measure
-        FROM valid
+        FROM (SELECT model_name, {score} AS threshold,
+                     {hits("label = 1")} AS pos, {hits("label = 0")} AS neg
+              FROM valid GROUP BY model_name, threshold)
         WINDOW whole AS (PARTITION BY model_name),
-               above AS (PARTITION BY model_name ORDER BY {score} DESC)
+               above AS (PARTITION BY model_name ORDER BY threshold DESC)
     )"""
 
 

@@ -20,8 +20,16 @@ class FileSystem:
         found = self._files.globStatus(self._path(pattern)) or []
         return sorted(status.getPath().toString() for status in found)
 
+    def move(self, source: str, target: str) -> None:
+        """Rename a folder, creating the target's parents."""
+        self._files.mkdirs(self._path(target).getParent())
+        if not self._files.rename(self._path(source), self._path(target)):
+            raise OSError(f"Could not move {source} to {target}")
+
     def create_empty(self, path: str) -> None:
+        """Create a file that does not exist yet."""
         self._files.create(self._path(path), False).close()
 
     def delete_folder(self, path: str) -> None:
+        """Delete a folder with all that it holds."""
         self._files.delete(self._path(path), True)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyfit.operators.scoring import StoredScorer, count_unscorable
+from tallyfit.operators.scoring import StoredScorer, count_unscorable, unscorable
 from tallyfit.sources.versions import VersionedFolder
 from tallyfit.streaming import runner
 from tallyfit.streaming.deliveries import first_deliveries
@@ -53,6 +53,6 @@ class LiveScores:
     def _publish(self, records: DataFrame, version: int) -> None:
         tables = {
             "predictions": self.scorer.score(records, self.key),
-            "set_aside": records.where(~self.scorer.features.has_numbers()),
+            "set_aside": unscorable(records, self.scorer.features),
         }
         self._table.publish(tables, version)

@@ -21,7 +21,8 @@ class RunningCounts:
     so earlier rows are never read again, and a late row corrects its group whenever it comes.
 
     Version 0 is the starting table and batch ``b`` publishes version ``b + 1``. A batch that is
-    replayed after a stop finds its version in place and changes nothing.
+    replayed after a stop finds its version in place and changes nothing. Each version is the whole
+    table, so beyond its own rows a batch costs one row per group.
     """
 
     def __init__(

@@ -5,6 +5,7 @@ from itertools import product
 import numpy as np
 import pytest
 
+from tallyfit.operators import training, tuning
 from tallyfit.plans import loading_sql, rate_reports_sql, selection, study
 from tallyfit.plans.census_sql import HAS_NUMBERS, TEXTS
 from tallyfit.sources.versions import VersionedFolder
@@ -17,6 +18,24 @@ def arrays(medium_dir):
     return income_arrays(medium_dir)
 
 
+@pytest.fixture(scope="module", autouse=True)
+def fit_each_model_once():
+    """These jobs all search the same grids on the same rows, so let them share identical fits."""
+    fit_model, fitted = training.fit_model, {}
+
+    def remembered(rows, kind, **settings):
+        contents = rows.rows.selectExpr("bit_xor(xxhash64(row_id, label))").first()
+        key = contents, rows.encoding, kind, tuple(settings.items())
+        if key not in fitted:
+            fitted[key] = fit_model(rows, kind, **settings)
+        return fitted[key].copy()
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(training, "fit_model", remembered)
+        patch.setattr(tuning, "fit_model", remembered)
+        yield
+
+
 @pytest.fixture(scope="module")
 def tuned_scores(spark, medium_dir):
     scored = selection.tuned_predict(spark, medium_dir).toPandas().sort_values("row_id")

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from tallyfit.operators.rates import group_counts
 from tallyfit.operators.scoring import StoredScorer
 from tallyfit.plans import census, streams, streams_sql
+from tallyfit.sources.file_system import FileSystem
 from tallyfit.sources.model_store import ModelStore
 from tallyfit.sources.tables import stream_table
 from tallyfit.sources.versions import VersionedFolder
@@ -125,6 +126,30 @@ def test_each_record_is_either_scored_or_set_aside_once(spark, awkward_dir, tmp_
     assert set_aside and sorted(scored + set_aside) == list(range(120))
 
 
+def test_ingest_job_adds_only_new_extracts_and_survives_a_stop(spark, tmp_path, monkeypatch):
+    lines = awkward_tables.rows()["census_lines"]
+    data_dir, job = str(tmp_path), str(tmp_path / "job")
+
+    def archive_up_to(file_id: int) -> None:
+        archived = [line for line in lines if line[0] <= file_id]
+        awkward_tables.write_table(tmp_path / "census_lines.parquet", "census_lines", archived)
+
+    def stop(*arguments, **options):
+        raise OSError("stopped")
+
+    archive_up_to(0)
+    streams.stream_csv_ingest(spark, data_dir, job)
+    archive_up_to(2)
+    for step in [(FileSystem, "move"), (CsvIngest, "follow")]:
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+            patch.setattr(*step, stop)
+            streams.stream_csv_ingest(spark, data_dir, job)
+    archive_up_to(99)
+    expected = run_sql(streams_sql.STREAM_CSV_INGEST, data_dir)
+    for _ in range(2):
+        assert_same_table(streams.stream_csv_ingest(spark, data_dir, job), expected)
+
+
 def test_ingest_loads_each_file_once_across_restarts(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
