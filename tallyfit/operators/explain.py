@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyfit.operators.margins import linear_weights
 from tallyfit.operators.training import Classifier
 from tallyfit.sources.tables import small_table
-from tallyfit.sources.workspace import new_work_folder
+from tallyfit.sources.workspace import temporary_work_folder
 
 INTERCEPT = "(intercept)"
 NODE_SCHEMA = (
@@ -68,12 +68,10 @@ def tree_nodes(spark: SparkSession, trees: Classifier) -> DataFrame:
     """
     if not trees.n_train:
         return small_table(spark, [], NODE_SCHEMA)
-    folder = new_work_folder(spark, "trees")
-    trees.model.save(folder)
-    saved = {
-        (row.treeID, row.nodeData.id): row.nodeData
-        for row in spark.read.parquet(f"{folder}/data").collect()
-    }
+    with temporary_work_folder(spark, "trees") as folder:
+        trees.model.save(folder)
+        stored = spark.read.parquet(f"{folder}/data").collect()
+    saved = {(row.treeID, row.nodeData.id): row.nodeData for row in stored}
 
     def walk(tree_no: int, weight: float, saved_id: int, node_no: int) -> Iterator[tuple]:
         node = saved[tree_no, saved_id]

@@ -3,50 +3,65 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfit.functions.sql_text import finite, identifier, text_literal
+from tallyfit.functions.sql_text import finite, identifier, named, text_literal
 from tallyfit.operators.encoding import Features
 from tallyfit.operators.indexing import category_counts
+from tallyfit.operators.lookup import attach
 from tallyfit.sources.tables import small_table
+from tallyfit.sources.workspace import pin
 
 
-def check_inputs(records: DataFrame, known: DataFrame, features: Features) -> DataFrame:
+def check_inputs(records: DataFrame, key: str, known: DataFrame, features: Features) -> DataFrame:
     """For each feature, count the ``records`` that a strict encoder of ``known`` would reject.
 
     ``n_missing`` counts null and non-finite values. For text features ``n_known`` counts the known
     categories and ``n_unseen`` the records with another one. A feature ``passes`` if nothing is
-    missing or unseen and it has at least two known categories. No vocabulary leaves the cluster.
+    missing or unseen and it has at least two known categories.
+
+    Rows with the same ``key`` must be copies and count once. Only keys and faults are shuffled
+    for that, not whole records.
     """
+    spark = records.sparkSession
+    if features.categorical:
+        vocabulary = pin(category_counts(known, features.categorical))
+    else:
+        vocabulary = small_table(spark, [], "column_name string, category string, n bigint")
+    faults = (
+        attach(_cells(records, key, features), vocabulary, ["column_name", "category"])
+        .where("missing OR (category IS NOT NULL AND n IS NULL)")
+        .select("record", "column_name", "missing")
+        .distinct()
+    )
+    kinds = [(column, column in features.categorical) for column in features.columns]
+    counts = {
+        "n_missing": "count_if(missing)",
+        "n_known": "IF(max(is_text), count(n), NULL)",
+        "n_unseen": "IF(max(is_text), count_if(NOT missing), NULL)",
+    }
+    return (
+        small_table(spark, kinds, "column_name string, is_text boolean")
+        .unionByName(vocabulary, allowMissingColumns=True)
+        .unionByName(faults, allowMissingColumns=True)
+        .groupBy("column_name")
+        .agg(*named(counts))
+        .select(
+            "column_name",
+            records.agg(F.count_distinct(key)).scalar().alias("n_records"),
+            *counts,
+            F.expr("n_missing = 0 AND coalesce(n_unseen = 0 AND n_known >= 2, true) AS passes"),
+        )
+    )
+
+
+def _cells(records: DataFrame, key: str, features: Features) -> DataFrame:
+    """One row per ``record`` and feature: its ``category`` if it is text, and ``missing``."""
 
     def cell(column: str, category: str, present: str) -> str:
         return (
             f"struct({text_literal(column)} AS column_name, string({category}) AS category, "
-            f"IF({present}, 0, 1) AS missing, 1 AS records)"
+            f"({present}) IS NOT TRUE AS missing)"
         )
 
     cells = [cell(c, identifier(c), f"{identifier(c)} IS NOT NULL") for c in features.categorical]
     cells += [cell(c, "NULL", finite(c)) for c in features.numeric]
-    kinds = [(column, column in features.categorical) for column in features.columns]
-    sources = records.selectExpr(f"inline(array({', '.join(cells)}))", "bigint(NULL) AS n")
-    if features.categorical:
-        vocabulary = category_counts(known, features.categorical)
-        sources = sources.unionByName(vocabulary, allowMissingColumns=True)
-    every_column = small_table(records.sparkSession, kinds, "column_name string, is_text boolean")
-    return (
-        sources.groupBy("column_name", "category")
-        .agg(
-            F.expr("sum(records) AS records"),
-            F.expr("sum(missing) AS missing"),
-            F.expr("count(n) > 0 AS known"),
-        )
-        .unionByName(every_column, allowMissingColumns=True)
-        .groupBy("column_name")
-        .agg(
-            F.expr("coalesce(sum(records), 0) AS n_records"),
-            F.expr("coalesce(sum(missing), 0) AS n_missing"),
-            F.expr("IF(max(is_text), count_if(known), NULL) AS n_known"),
-            F.expr("IF(max(is_text), sum(IF(NOT known, records - missing, 0)), NULL) AS n_unseen"),
-        )
-        .withColumn(
-            "passes", F.expr("n_missing = 0 AND coalesce(n_unseen = 0 AND n_known >= 2, true)")
-        )
-    )
+    return records.selectExpr(f"{identifier(key)} AS record", f"inline(array({', '.join(cells)}))")

@@ -58,8 +58,8 @@ def unusable_row_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_feature_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each feature, the arrived records with a missing value or a category not seen before."""
-    arrivals = census.arrivals(spark, data_dir).select("record_id", *FEATURES.columns).distinct()
-    return check_inputs(arrivals, _usable(spark, data_dir), FEATURES)
+    arrivals = census.arrivals(spark, data_dir)
+    return check_inputs(arrivals, "record_id", _usable(spark, data_dir), FEATURES)
 
 
 def encode_new_records(spark: SparkSession, data_dir: str) -> DataFrame:

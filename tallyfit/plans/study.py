@@ -18,7 +18,7 @@ from tallyfit.session import run_together
 from tallyfit.sources.csv_files import register_csv_table
 from tallyfit.sources.tables import small_table
 from tallyfit.sources.versions import VersionedFolder
-from tallyfit.sources.workspace import new_work_folder
+from tallyfit.sources.workspace import new_work_folder, temporary_work_folder
 
 
 def income_study(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -49,22 +49,22 @@ def run_study(spark: SparkSession, csv_path: str, folder: str, *, header: bool)
         test figures of logistic regression and boosted trees, before and after tuning
     """
     table = register_csv_table(spark, census.CATALOG_TABLE, csv_path, census.SCHEMA, header=header)
-    people = _parse_once(table)
-    explored, modelled = run_together(spark, [partial(_explore, people), partial(_model, people)])
     results = VersionedFolder(spark, folder)
-    results.publish({**explored, **modelled})
+    with temporary_work_folder(spark, "parsed") as parsed:
+        people = _parse_once(table, parsed)
+        steps = [partial(_explore, people), partial(_model, people)]
+        explored, modelled = run_together(spark, steps)
+        results.publish({**explored, **modelled})
     return results
 
 
-def _parse_once(table: DataFrame) -> DataFrame:
+def _parse_once(table: DataFrame, folder: str) -> DataFrame:
     """Store the rows in columns, each with a ``row_id`` from its place in the load.
 
     The split hashes that id with its seed, so it is random and independent of the answers.
     """
-    spark = table.sparkSession
-    parsed = new_work_folder(spark, "parsed")
-    table.withColumn("row_id", F.monotonically_increasing_id()).write.parquet(parsed)
-    return spark.read.parquet(parsed)
+    table.withColumn("row_id", F.monotonically_increasing_id()).write.parquet(folder)
+    return table.sparkSession.read.parquet(folder)
 
 
 def _explore(people: DataFrame) -> dict[str, DataFrame]:

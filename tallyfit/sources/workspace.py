@@ -1,14 +1,18 @@
 """The shared folder in which jobs keep intermediate results.
 
 It is the folder that the cluster names in ``spark.checkpoint.dir``, so that what is written there
-outlives any executor. Results are read from it lazily, so jobs leave their subfolders in place.
+outlives any executor. Subfolders from which a lazy result reads are left in place.
 """
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyfit.sources.file_system import FileSystem
+
 SETTING = "spark.checkpoint.dir"
 
 
@@ -34,6 +38,16 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tallyfit/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_work_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new work folder for files that are needed only while the block runs."""
+    folder = new_work_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        FileSystem(spark, folder).delete_folder(folder)
+
+
 def pin(df: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, safe from the loss of executors."""
     shared_folder(df.sparkSession)

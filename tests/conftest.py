@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from tallyfit.operators import training, tuning
 from tallyfit.session import build_session
 from tests import awkward_tables
 
@@ -54,3 +55,26 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return awkward_tables.write_all(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session")
+def fitted_models() -> dict:
+    return {}
+
+
+@pytest.fixture(scope="module")
+def shared_fits(fitted_models):
+    """Many jobs search the same grid on the same rows; let them share fits that are identical."""
+    fit_model = training.fit_model
+
+    def remembered(rows, kind, **settings):
+        contents = rows.rows.selectExpr("bit_xor(xxhash64(row_id, label))").first()
+        key = contents, rows.encoding, kind, tuple(settings.items())
+        if key not in fitted_models:
+            fitted_models[key] = fit_model(rows, kind, **settings)
+        return fitted_models[key].copy()
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(training, "fit_model", remembered)
+        patch.setattr(tuning, "fit_model", remembered)
+        yield

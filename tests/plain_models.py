@@ -23,6 +23,11 @@ class Arrays:
         """The ROC area of the schooling level alone, which every model should clearly beat."""
         return roc_area(self.y, self.schooling)
 
+    @property
+    def base_log_odds(self) -> float:
+        """The margin of a model that knows only the share of positives."""
+        return np.log(self.y.mean() / (1 - self.y.mean()))
+
     @property
     def signals(self) -> np.ndarray:
         """Which slots have a correlation of at least 0.1 with the label, either way."""

@@ -1,6 +1,7 @@
 """Comparing results, and slow but plain versions of what the library computes."""
 
 from contextlib import contextmanager
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -41,6 +42,13 @@ def assert_same_rows(actual, expected, ordered: bool = False) -> None:
             assert found == tuple(map(_tolerant, wanted))
 
 
+@cache
+def result_of(spark: SparkSession, data_dir: str, job) -> pd.DataFrame:
+    """A job's rows, by ``row_id`` if they have one. Each job is run only once on a folder."""
+    table = job(spark, data_dir).toPandas()
+    return table.sort_values("row_id") if "row_id" in table else table
+
+
 def column(df: DataFrame) -> list:
     """The values of the first column."""
     return [row[0] for row in df.collect()]

@@ -4,8 +4,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyfit.session import run_together
+from tallyfit.sources.file_system import FileSystem
 from tallyfit.sources.versions import VersionedFolder
-from tallyfit.sources.workspace import SETTING, new_work_folder, pin, shared_folder
+from tallyfit.sources.workspace import (
+    SETTING,
+    new_work_folder,
+    pin,
+    shared_folder,
+    temporary_work_folder,
+)
 from tests.support import column
 
 
@@ -34,6 +41,16 @@ def test_only_a_local_session_falls_back_to_a_temporary_folder():
             shared_folder(new_session(master, {}))
 
 
+def test_a_temporary_folder_goes_even_after_a_failure_and_takes_nothing_else(spark):
+    neighbour = new_work_folder(spark, "job")
+    spark.range(1).write.parquet(neighbour)
+    with pytest.raises(OSError, match="stopped"), temporary_work_folder(spark, "job") as folder:
+        spark.range(1).write.parquet(folder)
+        raise OSError("stopped")
+    files = FileSystem(spark, folder)
+    assert files.matching(neighbour) and not files.matching(folder)
+
+
 def test_pinned_rows_no_longer_depend_on_their_source(spark, tmp_path):
     source = tmp_path / "source.txt"
     source.write_text("before\n")
