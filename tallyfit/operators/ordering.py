@@ -8,6 +8,7 @@ that spans a group sees one row per slice.
 from collections.abc import Sequence
 from math import inf
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,10 +18,12 @@ from tallyfit.session import shuffle_width
 from tallyfit.sources.workspace import pin
 
 SLICE = ("_slice", "_task")
+URNS_PER_SLICE = 100
+URNS_PER_TASK = 4096
 
 
 def with_few_sketches(df: DataFrame) -> DataFrame:
-    """Merge input partitions, without a shuffle, ahead of a quantile sketch.
+    """Merge input partitions, without a shuffle, ahead of a quantile sketch of fixed accuracy.
 
     One task merges the sketches of all partitions. After this their number follows the size of the
     cluster and no longer that of the table.
@@ -31,12 +34,30 @@ def with_few_sketches(df: DataFrame) -> DataFrame:
 def even_cuts(df: DataFrame, column: str) -> list[float]:
     """Values that divide a finite numeric column into one equal slice per task, from one pass.
 
-    Cuts only balance the work: any list of them gives the same running totals.
+    Rows fall at random into a fixed number of urns per slice, and each urn keeps one of its values
+    and its row count. A task fills at most ``URNS_PER_TASK`` urns, so neither a task nor the
+    sample grows with the table. Cuts only balance the work: any list gives the same totals.
     """
     slices = shuffle_width(df.sparkSession)
-    shares = [i / slices for i in range(1, slices)]
-    values = with_few_sketches(df.select(column))
-    return sorted(set(values.approxQuantile(column, shares, 0.1 / slices)))
+    urns = URNS_PER_SLICE * slices
+    reach = min(urns, URNS_PER_TASK)
+    sample = (
+        df.selectExpr(
+            f"double({identifier(column)}) AS value",
+            f"floor((spark_partition_id() + rand(1)) * {reach}) % {urns} AS urn",
+            "xxhash64(monotonically_increasing_id()) AS lot",
+        )
+        .where("value IS NOT NULL AND NOT isnan(value)")
+        .groupBy("urn")
+        .agg(F.expr("min_by(value, lot) AS value"), F.expr("count(*) AS weight"))
+        .toArrow()
+        .sort_by("value")
+    )
+    if not sample.num_rows:
+        return []
+    reached = sample["weight"].to_numpy().cumsum()
+    chosen = reached.searchsorted(reached[-1] * (np.arange(1, slices) / slices))
+    return sorted(set(sample["value"].to_numpy()[chosen].tolist()))
 
 
 def with_slice(df: DataFrame, value: str, cuts: Sequence[float]) -> DataFrame:

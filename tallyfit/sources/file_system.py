@@ -26,9 +26,22 @@ class FileSystem:
         if not self._files.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not move {source} to {target}")
 
-    def create_empty(self, path: str) -> None:
-        """Create a file that does not exist yet."""
-        self._files.create(self._path(path), False).close()
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder of exactly this name."""
+        return self._files.exists(self._path(path))
+
+    def create(self, path: str, content: bytes = b"") -> None:
+        """Create a small file that does not exist yet."""
+        stream = self._files.create(self._path(path), False)
+        try:
+            stream.write(bytearray(content))
+        finally:
+            stream.close()
+
+    def delete_on_exit(self, path: str) -> None:
+        """Create a folder that is deleted, with all that it holds, when the application ends."""
+        self._files.mkdirs(self._path(path))
+        self._files.deleteOnExit(self._path(path))
 
     def delete_folder(self, path: str) -> None:
         """Delete a folder with all that it holds."""

@@ -43,7 +43,7 @@ class VersionedFolder:
         folder = self._prefix(number) + uuid.uuid4().hex
         writes = [partial(df.write.parquet, f"{folder}/{name}") for name, df in tables.items()]
         run_together(self.spark, writes)
-        self._files.create_empty(f"{folder}/{MARKER}")
+        self._files.create(f"{folder}/{MARKER}")
         self._written.append(folder)
 
     def read(self, table: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The shared folder in which jobs keep intermediate results.
 
 It is the folder that the cluster names in ``spark.checkpoint.dir``, so that what is written there
-outlives any executor. Subfolders from which a lazy result reads are left in place.
+outlives any executor. Each job works in subfolders of its own.
 """
 
 import tempfile
@@ -38,6 +38,13 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tallyfit/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new work folder for files that lazy results read. It goes when the application ends."""
+    folder = new_work_folder(spark, purpose)
+    FileSystem(spark, folder).delete_on_exit(folder)
+    return folder
+
+
 @contextmanager
 def temporary_work_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """A new work folder for files that are needed only while the block runs."""
