@@ -22,6 +22,7 @@ ID = np.dtype("<u4")
 MAX_CACHE_BYTES = 96 * 2**20
 CACHE_ENTRY_BYTES = 130
 WORDS_PER_CALL = 4096
+NOWHERE, BEFORE, BETWEEN = range(3)
 
 # First bytes of the white space characters outside ASCII, in UTF-8.
 WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
@@ -54,7 +55,7 @@ class WordEncoder:
 
     def __init__(self, config: dict, encode: Callable[[list[str]], Iterable[Sequence[int]]]):
         self._encode = encode
-        self._may_cut = _safe_cuts(config).ravel()
+        self._cuts = _safe_cuts(config).ravel()
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
 
@@ -62,7 +63,10 @@ class WordEncoder:
         """The ids of all texts, each followed by ``end_id`` if given, and each text's offset."""
         data, bounds = bytes_of(texts)
         begins = np.zeros(len(data) + 1, bool)
-        begins[1:-1] = self._may_cut.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        pairs = self._cuts.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        pairs[bounds[(bounds > 0) & (bounds < len(data))] - 1] = NOWHERE
+        begins[1:-1] = pairs == BETWEEN
+        begins[: len(pairs)] |= pairs == BEFORE
         begins[bounds] = True
         cuts = np.flatnonzero(begins)
         words = binary_array(data, cuts).dictionary_encode()
@@ -124,15 +128,15 @@ def unpack_ids(packed: Column) -> Column:
 
 
 def _safe_cuts(config: dict) -> np.ndarray:
-    """For each two bytes, whether a text may be cut between them without changing its ids."""
-    safe = np.zeros((256, 256), bool)
+    """For each two bytes, where at them a text may be cut without changing its ids."""
+    safe = np.full((256, 256), NOWHERE, np.uint8)
     if _works_word_by_word(config):
         visible = [byte for byte in range(ord("!"), 256) if byte not in WIDE_SPACE_LEADS]
-        safe[np.ix_([*b" \n"], visible)] = True
-        safe[np.ix_([*string.ascii_letters.encode()], [*string.punctuation.encode()])] = True
+        safe[np.ix_([*b" \n"], visible)] = BEFORE
+        safe[np.ix_([*string.ascii_letters.encode()], [*string.punctuation.encode()])] = BETWEEN
         for token in config["added_tokens"]:
             written = [*token["content"].encode()]
-            safe[:, written[0]] = safe[written[:-1], written[1:]] = False
+            safe[:, written[0]] = safe[written[:-1], written[1:]] = NOWHERE
     return safe
 
 
