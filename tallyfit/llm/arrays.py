@@ -1,5 +1,6 @@
 """Ragged data inside a task: flat values, and offsets at which each row's values begin."""
 
+import io
 from collections.abc import Iterator
 
 import numpy as np
@@ -68,3 +69,18 @@ def chunk_bounds(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
         stop = max(start + 1, int(offsets.searchsorted(int(offsets[start]) + limit, "right")) - 1)
         yield slice(start, stop)
         start = stop
+
+
+def pack_arrays(**arrays: np.ndarray) -> bytes:
+    """Named arrays as one binary value. Two such values, concatenated, hold the arrays of both."""
+    stream = io.BytesIO()
+    for name, values in arrays.items():
+        stream.write(f"{name}\n".encode())
+        np.save(stream, values, allow_pickle=False)
+    return stream.getvalue()
+
+
+def unpack_arrays(packed: bytes) -> dict[str, np.ndarray]:
+    """The arrays of ``pack_arrays``, in their order."""
+    stream = io.BytesIO(packed)
+    return {name.decode().strip(): np.load(stream) for name in iter(stream.readline, b"")}

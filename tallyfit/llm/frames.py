@@ -6,17 +6,22 @@ import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyfit.functions.sql_text import identifier
-from tallyfit.llm.arrays import chunk_bounds
+from tallyfit.llm.arrays import chunk_bounds, unpack_arrays
 from tallyfit.sources.file_system import FileSystem
 from tallyfit.sources.workspace import scratch_folder
 
-# Gives every row its own row group, so that rows of many megabytes are read one at a time.
-LARGE_ROWS = {"parquet.block.row.count.limit": "1", "parquet.enable.dictionary": "false"}
+# Gives every row its own file, so that rows of many megabytes are written and read one at a time.
+LARGE_ROWS = {
+    "maxRecordsPerFile": "1",
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+}
 
 _shipped = weakref.WeakSet()
 
@@ -83,12 +88,18 @@ def stored(df: DataFrame, purpose: str, **options: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def sample_rows(df: DataFrame, size: int, key: Sequence[str]) -> DataFrame:
-    """At most ``size`` rows, those whose key hashes lowest, however the table is partitioned."""
+def sample_rows(
+    df: DataFrame, size: int, key: str, value: Column, total: int | None = None
+) -> pa.Array:
+    """The ``value`` of at most ``size`` rows: those whose key hashes lowest, in that order.
+
+    The choice does not depend on how the table is partitioned. ``total`` saves counting its rows.
+    """
     lots = 2**40
-    lot = F.pmod(F.xxhash64(*key), F.lit(lots))
-    share = min(1.0, (1.2 * size + 100) / max(df.count(), 1))
-    return df.where(lot < share * lots).orderBy(lot).limit(size)
+    lot = F.pmod(F.xxhash64(key), F.lit(lots)).alias("lot")
+    share = (1.2 * size + 100) / max(df.count() if total is None else total, 1)
+    drawn = df.where(lot < share * lots).select(lot, value.alias("value"))
+    return drawn.orderBy("lot", "value").limit(size).toArrow()["value"].combine_chunks()
 
 
 def first_per_group(
@@ -102,22 +113,24 @@ def first_per_group(
 def search_shards(
     shards: DataFrame,
     batches: DataFrame,
-    search: Callable[[dict[str, pa.Scalar]], tuple],
+    search: Callable[[dict, dict], list[np.ndarray]],
     k: int,
 ) -> DataFrame:
     """Run every batch of queries against every shard of an index, and merge the best hits.
 
-    Each side is a stored table with one row per shard or batch. Tasks read the two from storage,
-    so neither is shuffled or broadcast. ``search`` gets the columns of both rows and returns the
-    arrays of query id, hit id and score. The result has ``query_id``, ``rank``, ``hit_id`` and
-    ``score``, highest score first and ties to the smaller id.
+    Each side is a stored table whose rows are a ``shard`` or a ``batch`` of packed arrays. Tasks
+    read the two from storage, so neither is shuffled or broadcast. ``search`` gets the arrays of
+    both and returns those of query id, hit id and score. The result has ``query_id``, ``rank``,
+    ``hit_id`` and ``score``, highest score first and ties to the smaller id.
     """
+    if k < 1:
+        raise ValueError("k must be at least 1")
 
     def search_each(tiles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in tiles:
-            for row in range(batch.num_rows):
-                hits = search({name: batch[name][row] for name in batch.column_names})
-                yield pa.record_batch(list(hits), names=["query_id", "hit_id", "score"])
+        for pairs in tiles:
+            for shard, batch in zip(pairs["shard"], pairs["batch"]):
+                hits = search(unpack_arrays(shard.as_py()), unpack_arrays(batch.as_py()))
+                yield pa.record_batch(hits, names=["query_id", "hit_id", "score"])
 
     ship_package(shards.sparkSession)
     tiles = shards.hint("shuffle_replicate_nl").join(batches)

@@ -8,7 +8,19 @@ as its input, the job reports checksums by which two runs can be compared.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfit.llm import bpe, language, packing, token_store
+from tallyfit.llm import (
+    bm25,
+    bpe,
+    capture_index,
+    language,
+    main_text,
+    near_duplicates,
+    packing,
+    permutation_index,
+    secret_scan,
+    token_store,
+    warc,
+)
 from tallyfit.llm.tokenizing import pack_ids, tokenizer_file
 from tallyfit.sources.tables import read_table
 from tallyfit.sources.workspace import scratch_folder
@@ -18,6 +30,40 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 END_ID = 1
 
 
+def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the secrets of every document: counts by kind, and all spans as ``kind:start:end``."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+    def counted(kind: str) -> str:
+        return f"bigint(size(filter(secrets, s -> s.kind = '{kind}'))) AS n_{kind}"
+
+    docs = read_table(spark, data_dir, "documents")
+    matches = f"filter(secrets, s -> s.kind != '{secret_scan.TAGGED}')"
+    return secret_scan.scan(docs, secret_scan.fit_tagger(docs)).selectExpr(
+        "doc_id",
+        *(counted(kind) for kind, _, _ in secret_scan.PATTERNS),
+        f"sha2({listed(matches)}, 256) AS base_sha256",
+        f"{listed('secrets')} AS spans",
+        counted(secret_scan.TAGGED),
+    )
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all embeddings, and find the five nearest others of every fiftieth."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    index = permutation_index.build_index(vectors)
+    return permutation_index.search(index, vectors.where("vec_id % 50 = 0"), exclude_own_id=True)
+
+
+def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without menus, adverts, comments or markup."""
+    pages = read_table(spark, data_dir, "pages")
+    articles = main_text.extract(pages, main_text.fit_block_weights(pages))
+    return articles.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and report checksums of its ids and its decoded text."""
     path = tokenizer_file(WORD_TOKENIZER)
@@ -54,6 +100,28 @@ def store_tokens(spark: SparkSession, data_dir: str, folder: str | None = None)
     return store.documents().select("doc_id", "start", "n_tokens", checksum)
 
 
+def archive_pages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write all pages as WARC archives, read them back, and list each URL's captures in order."""
+    folder = folder or scratch_folder(spark, "archives")
+    warc.write_archives(read_table(spark, data_dir, "pages"), folder)
+    index = capture_index.capture_histories(warc.read_archives(spark, folder, payloads=False))
+    record = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    return index.select(*record, "position", "url_key", "capture_no", "changed")
+
+
+def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take every twentieth document as a query, and find its ten best matches among all."""
+    docs = read_table(spark, data_dir, "documents")
+    return bm25.search(bm25.build_index(docs), docs.where("doc_id % 20 = 0"))
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose sets of word pairs overlap by 0.8 or more, and mark one to keep."""
+    docs = read_table(spark, data_dir, "documents")
+    groups = near_duplicates.find_groups(docs, near_duplicates.Similarity(shingle_words=2))
+    return groups.drop("n_rows")
+
+
 def is_held_out() -> Column:
     """Whether a document is in the fifth from which no language is learned. Without an id it is."""
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 0
