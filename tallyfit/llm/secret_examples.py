@@ -35,7 +35,8 @@ SECRET_FORMS = (
     "«{Aa9:24-64}»",
     "«{base64:38-86}(|=|==)»",
     "«{hex:32-64}»",
-    "(|Bearer )«eyJ{url64:17-33}.eyJ{url64:20-70}.{url64:43}»",
+    "(|Bearer )«eyJ{url64:17-33}.eyJ{url64:20-70}.({url64:22-86}|{Aa9:22-43})»",
+    "«(SG|ya29|{Aa9:24}).{Aa9:22-30}.{Aa9:22-43}»",
     "(Authorization: |)(Bearer|Basic|bearer) «({Aa9:16-44}|{a9:16-40})»",
     "(postgres|mysql|https|redis)://{a:4-8}:«({Aa9:8-20}|{a9:8-20})»@{a:4-9}.example.com",
     SECRET_NAME + "(=| = |: )«({Aa9:8-30}|{a9:8-30}|{hex:12-30})»",

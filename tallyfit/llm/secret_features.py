@@ -32,9 +32,9 @@ KIND = np.array(
 RUN_CLASS = np.digitize(KIND, [HEX, WIDE, SPACE]).astype(np.uint8)
 BLANK = 3
 CASE = np.where(KIND == HEX, LOWER, KIND).astype(np.uint8)
-LENGTH_CLASS = np.digitize(np.arange(65), [2, 5, 8, 12, 16, 24, 32]).astype(np.uint32)
+LENGTH_CLASS = np.digitize(np.arange(33), [2, 5, 8, 12, 16, 24, 32]).astype(np.uint32)
 
-TEMPLATES = 12
+TEMPLATES = 13
 BUCKET_BITS = 14
 N_FEATURES = TEMPLATES << BUCKET_BITS
 
@@ -76,9 +76,14 @@ class Tokens:
         length = LENGTH_CLASS.take(size, mode="clip")
         kinds, gap = self._kinds_and_gaps()
         shape = kinds << 3 | length
-        churn = self._churn(size) << 3 | length
+        case = CASE.take(self.data)
+        switches = self._count(case != np.roll(case, 1))
+        churn = (8 * switches // size).astype(np.uint32)
+        digits = (4 * self._count(case == DIGIT) + size - 1) // size
+        is_long = size >= 8
         yield shape
-        yield churn << 8 | kinds & (UPPER | DIGIT)
+        yield (churn << 8 | kinds & (UPPER | DIGIT)) << 1 | is_long
+        yield (np.minimum(switches, 12) << 3 | digits).astype(np.uint32) << 1 | is_long
         yield self._bytes_at(self.starts, np.minimum(size, 3))
 
         # Setting this bit lower-cases letters. The end of a word also covers "db_password".
@@ -90,8 +95,8 @@ class Tokens:
             word = self._before(word)
             yield word
 
-        outline = np.where(kinds == 0, 0, 1 + (kinds & DIGIT > 0) + 2 * (size >= 8) + 2 * (size > 19))
-        outline = outline.astype(np.uint32)
+        outline = 1 + (kinds & DIGIT > 0) + 2 * is_long + 2 * (size > 19)
+        outline = np.where(kinds == 0, 0, outline).astype(np.uint32)
         yield self._before(outline << 2 | gap) << 3 | outline
         yield (self._after(outline << 2 | gap) << 3 | outline) << 2 | gap
         yield np.repeat(self._file_kinds(), np.diff(self.offsets)) << 3 | outline
@@ -105,11 +110,10 @@ class Tokens:
         merged[self._last] |= NEWLINE
         return merged % SPACE, merged // SPACE
 
-    def _churn(self, size: np.ndarray) -> np.ndarray:
-        """How often a token switches between lower case, upper case and digits, in sixths."""
-        case = CASE.take(self.data)
-        switches = np.cumsum(case != np.roll(case, 1), dtype=np.int32)
-        return (6 * (switches[self.stops - 1] - switches[self.starts]) // size).astype(np.uint32)
+    def _count(self, marked: np.ndarray) -> np.ndarray:
+        """How many bytes of each token, after its first, are marked."""
+        totals = np.cumsum(marked, dtype=np.int32)
+        return totals[self.stops - 1] - totals[self.starts]
 
     def _bytes_at(self, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Up to four bytes from each position, as one number."""

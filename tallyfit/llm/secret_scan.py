@@ -33,7 +33,7 @@ PATTERNS = (
 TAGGED = "crf"
 KINDS = (*(kind for kind, _, _ in PATTERNS), TAGGED)
 SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
-EXCERPT_CHARACTERS = 100
+EXCERPT_CHARACTERS = 80
 
 
 class Span(NamedTuple):
@@ -46,7 +46,7 @@ class Span(NamedTuple):
 
 def fit_tagger(
     docs: DataFrame,
-    sample_size: int = 1500,
+    sample_size: int = 3000,
     seed: int = 0,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -66,7 +66,7 @@ def fit_tagger(
     return fit_on_excerpts(sample.to_pylist(), sample_size, seed)
 
 
-def fit_on_excerpts(excerpts: list[str], examples: int = 1500, seed: int = 0) -> crf.ChainModel:
+def fit_on_excerpts(excerpts: list[str], examples: int = 3000, seed: int = 0) -> crf.ChainModel:
     """Train on so many examples, each one of the excerpts with a made-up string planted in it."""
     generator = random.Random(seed)
     texts, secrets = [], []
@@ -86,7 +86,8 @@ def fit_on_excerpts(excerpts: list[str], examples: int = 1500, seed: int = 0) ->
     for row, matched in enumerate(pattern_spans(texts)):
         own = slice(*tokens.offsets[row : row + 2])
         for span in matched + secrets[row]:
-            covered = own.start + np.flatnonzero((starts[own] < span.end) & (ends[own] > span.start))
+            overlaps = (starts[own] < span.end) & (ends[own] > span.start)
+            covered = own.start + np.flatnonzero(overlaps)
             tags[covered], tags[covered[0]] = crf.INSIDE, crf.BEGIN
     return crf.fit(list(tokens.features()), tags, tokens.offsets, N_FEATURES)
 
