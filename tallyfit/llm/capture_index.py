@@ -25,10 +25,11 @@ from tallyfit.llm.frames import chunked_udf, sample_rows, stored, text_of
 from tallyfit.session import shuffle_width
 from tallyfit.sources.tables import small_table
 
-CARRIED = ("record_type", "payload_digest", "payload_bytes", "refers_to", "file", "offset", "length")
+CARRIED = "record_type payload_digest payload_bytes refers_to file offset length".split()
 SAMPLES_PER_RANGE = 20
 URL = re.compile(
-    r"(?:([a-z][a-z0-9+.-]*)://)?(?:[^/?#@]*@)?([^/?#]*?)(?::(\d+))?(/[^?#]*)?(?:\?([^#]*))?(?:#.*)?",
+    r"(?:([a-z][a-z0-9+.-]*)://)?(?:[^/?#@]*@)?([^/?#]*?)(?::(\d+))?"
+    r"(/[^?#]*)?(?:\?([^#]*))?(?:#.*)?",
     re.DOTALL,
 )
 DEFAULT_PORTS = {"http": "80", "https": "443"}
@@ -159,7 +160,8 @@ def _across_ranges(merged: DataFrame) -> DataFrame:
     """Continue positions and histories from each range into the next, from one row per range."""
     last = F.max_by(F.struct("position", "url_key", "capture_no", "payload_digest"), "position")
     carried, state = [], (0, None, 0, None)
-    for part, (position, url, captures, digest) in sorted(merged.groupBy("part").agg(last).collect()):
+    ends = sorted(merged.groupBy("part").agg(last).collect())
+    for part, (position, url, captures, digest) in ends:
         carried.append((part, *state))
         before, last_url, last_captures, _ = state
         state = before + position + 1, url, captures + last_captures * (url == last_url), digest

@@ -122,7 +122,7 @@ def _labelled_features(html: str) -> list[tuple[float, ...]]:
 
 
 def _markup_odds(blocks: list[Block]) -> list[float]:
-    """A marked article that holds a fair share of the page's prose speaks against all outside it."""
+    """A marked article with a fair share of the page's prose speaks against all outside it."""
     prose = dict.fromkeys(Zone, 0)
     for block in blocks:
         prose[block.element.zone] += len(block.text) - block.linked

@@ -83,7 +83,7 @@ def search(
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> DataFrame:
-    """Each query's ``k`` nearest found: ``query_id``, ``rank``, ``vec_id`` and the cosine ``score``.
+    """Each query's ``k`` nearest found: ``query_id``, ``rank``, ``vec_id`` and cosine ``score``.
 
     Of each shard, the share ``rerank_share`` with the least footrule distance is reranked, but at
     least ``min_reranked`` vectors and all that tie with the last. A share of 1 is an exact search.
@@ -121,7 +121,7 @@ def search(
 
 
 def measure_recall(index: PermutationIndex, queries: DataFrame, **options) -> float:
-    """The share of the true neighbours that ``search`` finds with these options; 1 if none exist."""
+    """The share of the true neighbours, if any, that ``search`` finds with these options."""
     exact = search(index, queries, **options | {"rerank_share": 1.0})
     found = search(index, queries, **options).select("query_id", "vec_id", F.lit(1).alias("found"))
     matched = exact.join(found, ["query_id", "vec_id"], "left")
