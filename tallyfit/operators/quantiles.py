@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.functions.sql_text import double_array, double_literal, finite, identifier
-from tallyfit.operators.ordering import even_cuts, running_totals, with_few_sketches
+from tallyfit.operators.ordering import even_cuts, with_few_sketches, with_slice
 from tallyfit.operators.profile import summarize_each
 from tallyfit.sources.tables import small_table
 from tallyfit.sources.workspace import pin
@@ -25,20 +25,23 @@ def exact_quantiles(
     """The value at position ``p * (n - 1)`` of each sorted column, interpolated linearly.
 
     Spark's ``percentile`` gathers a column's distinct values in one task. This scans the table
-    once to count them and then ranks them in slices, so there may be any number.
+    once to count them, and then sorts only the few slices in which a wanted position lies.
     """
     numbers = df.selectExpr(*(f"double({identifier(c)}) AS {identifier(c)}" for c in columns))
     values = numbers.unpivot([], None, "column_name", "value").where(finite("value"))
     tallies = pin(values.groupBy("column_name", "value").agg(F.expr("count(*) AS copies")))
-    ranked = running_totals(
-        tallies, ["column_name"], "value", ["copies"], even_cuts(tallies, "value")
+    sliced = with_slice(tallies, "value", even_cuts(tallies, "value"))
+    wanted = _slices_holding(sliced, [0, *quantiles.values(), 1])
+    within = "PARTITION BY column_name, _slice ORDER BY value ROWS UNBOUNDED PRECEDING"
+    ranked = sliced.join(F.broadcast(wanted), ["column_name", "_slice"]).selectExpr(
+        "*", f"earlier + sum(copies) OVER ({within}) AS running_copies"
     )
     every_column = small_table(df.sparkSession, [[c] for c in columns], "column_name string")
     return (
         ranked.unionByName(every_column, allowMissingColumns=True)
         .groupBy("column_name")
         .agg(
-            F.expr("coalesce(sum(copies), 0) AS n"),
+            F.expr("coalesce(max(total_copies), 0) AS n"),
             F.expr("min(value) AS min_value"),
             *(F.expr(_interpolated(p)).alias(name) for name, p in quantiles.items()),
             F.expr("max(value) AS max_value"),
@@ -66,6 +69,22 @@ def approximate_quantiles(
     return sketched.selectExpr("column_name", "n", *found)
 
 
+def _slices_holding(sliced: DataFrame, shares: Sequence[float]) -> DataFrame:
+    """At most two slices per column and share, with the rows before them and in the column."""
+    position = "share * (total_copies - 1)"
+    holds = f"earlier <= ceil({position}) AND floor({position}) < earlier + size"
+    return (
+        sliced.groupBy("column_name", "_slice")
+        .agg(F.expr("sum(copies) AS size"))
+        .selectExpr(
+            "*",
+            "sum(size) OVER (PARTITION BY column_name ORDER BY _slice) - size AS earlier",
+            "sum(size) OVER (PARTITION BY column_name) AS total_copies",
+        )
+        .where(f"exists({double_array(shares)}, share -> {holds})")
+    )
+
+
 def _interpolated(share: float) -> str:
     """The aggregate that reads one quantile off a column's ranked distinct values."""
     position = f"({double_literal(share)} * (total_copies - 1))"

@@ -1,5 +1,5 @@
 import random
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -38,6 +38,14 @@ def test_running_totals_are_spread_over_tasks(spark, group, value):
         assert largest_task_share(totals) < 0.3
 
 
+def test_cuts_are_even_for_many_slices_and_uneven_partitions(spark):
+    df = spark.range(10_000, numPartitions=7).union(spark.range(10_000, 10**6, numPartitions=50))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "500"}):
+        cuts = even_cuts(df, "id")
+    widest = max(b - a for a, b in pairwise([0, *cuts, 10**6]))
+    assert len(cuts) == 499 and widest < 2 * 10**6 / 500
+
+
 @pytest.mark.parametrize("by", [[], ["g"]])
 def test_rows_are_numbered_across_partitions(spark, by):
     rows = [(["hot", "hot", "b", None][i % 4], i % 7, str(i)) for i in range(400)]
