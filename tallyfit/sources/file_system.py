@@ -21,7 +21,7 @@ class FileSystem:
         return sorted(status.getPath().toString() for status in found)
 
     def move(self, source: str, target: str) -> None:
-        """Rename a folder, creating the target's parents."""
+        """Rename a file or folder, creating the target's parents."""
         self._files.mkdirs(self._path(target).getParent())
         if not self._files.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not move {source} to {target}")
@@ -38,11 +38,19 @@ class FileSystem:
         finally:
             stream.close()
 
+    def read(self, path: str) -> bytes:
+        """The content of a small file."""
+        stream = self._files.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def delete_on_exit(self, path: str) -> None:
         """Create a folder that is deleted, with all that it holds, when the application ends."""
         self._files.mkdirs(self._path(path))
         self._files.deleteOnExit(self._path(path))
 
-    def delete_folder(self, path: str) -> None:
-        """Delete a folder with all that it holds."""
+    def delete(self, path: str) -> None:
+        """Delete a file, or a folder with all that it holds."""
         self._files.delete(self._path(path), True)

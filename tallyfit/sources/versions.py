@@ -1,8 +1,9 @@
 """Replacing stored tables safely.
 
 Overwriting a folder deletes the old table before the new one exists, so a stop in between loses
-both. Here every write goes to a subfolder of its own and counts only once its marker file is
-there. Readers see a whole version or none, and a stopped write needs no cleaning up.
+both. Here every write goes to a subfolder of its own, and counts only once a marker file under
+``published`` gives that subfolder a number. Readers see a whole version or none, a stopped write
+needs no cleaning up, and a version is found by its number without listing the others.
 """
 
 import uuid
@@ -14,8 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyfit.session import run_together
 from tallyfit.sources.file_system import FileSystem
 
-MARKER = "_PUBLISHED"
-
 
 class VersionedFolder:
     """A folder of numbered versions, each holding one or more named Parquet tables."""
@@ -24,50 +23,64 @@ class VersionedFolder:
         self.spark = spark
         self._files = FileSystem(spark, path)
         self.path = self._files.absolute(path)
-        self._written: list[str] = []
+        self._markers = f"{self.path}/published"
+        self._written: list[tuple[int, str]] = []
 
-    def versions(self) -> dict[int, str]:
-        """The folder of each published version, by ascending number."""
-        markers = self._files.matching(f"{self.path}/v*/{MARKER}")
-        names = [marker.split("/")[-2] for marker in markers]
-        return {int(name[1:].partition("-")[0]): f"{self.path}/{name}" for name in names}
+    def versions(self) -> list[int]:
+        """The numbers of the published versions, ascending."""
+        return [int(path.rpartition("/")[2]) for path in self._files.matching(f"{self._markers}/*")]
 
     def has(self, number: int) -> bool:
         """Whether this version has been published."""
-        return bool(self._files.matching(f"{self._prefix(number)}*/{MARKER}"))
+        return self._files.exists(self._marker(number))
 
     def publish(self, tables: Mapping[str, DataFrame], number: int | None = None) -> None:
         """Write the tables as one version, by default the one after the latest."""
         if number is None:
             number = max(self.versions(), default=-1) + 1
-        folder = self._prefix(number) + uuid.uuid4().hex
-        writes = [partial(df.write.parquet, f"{folder}/{name}") for name, df in tables.items()]
+        name = f"v{number:012d}-{uuid.uuid4().hex}"
+        folder = f"{self.path}/{name}"
+        writes = [partial(df.write.parquet, f"{folder}/{table}") for table, df in tables.items()]
         run_together(self.spark, writes)
-        self._files.create(f"{folder}/{MARKER}")
-        self._written.append(folder)
+        self._files.create(f"{folder}/marker", name.encode())
+        self._files.move(f"{folder}/marker", self._marker(number))
+        self._written.append((number, folder))
 
-    def read(self, table: str) -> DataFrame:
-        """One table of the latest version."""
-        return self.spark.read.parquet(f"{self.latest()}/{table}")
+    def read(self, table: str, number: int | None = None) -> DataFrame:
+        """One table of a version, by default the latest."""
+        folder = self.latest() if number is None else self.folder_of(number)
+        return self.spark.read.parquet(f"{folder}/{table}")
 
     def read_all(self, table: str) -> DataFrame:
         """One table of all versions together, for outputs to which each version adds rows."""
-        return self.spark.read.parquet(*(f"{folder}/{table}" for folder in self._published()))
+        published = self.spark.read.text(self._markers).toDF("_version")
+        rows = self.spark.read.parquet(f"{self.path}/v*/{table}").selectExpr(
+            "*", "split_part(_metadata.file_path, '/', -3) AS _version"
+        )
+        return rows.join(published, "_version", "left_semi").drop("_version")
 
     def latest(self) -> str:
         """The folder of the latest version."""
-        return self._published()[-1]
+        versions = self.versions()
+        if not versions:
+            raise FileNotFoundError(f"Nothing has been published in {self.path}")
+        return self.folder_of(versions[-1])
+
+    def folder_of(self, number: int) -> str:
+        """The folder of a published version."""
+        return f"{self.path}/{self._files.read(self._marker(number)).decode()}"
+
+    def superseded(self, keep: int) -> list[str]:
+        """The markers and folders of all but the latest ``keep`` versions, for a retention job."""
+        old = self.versions()[: -max(keep, 1)]
+        return [path for number in old for path in (self._marker(number), self.folder_of(number))]
 
     def drop_superseded(self, keep: int) -> None:
         """Delete the versions that this object wrote, except its latest ``keep``."""
         while len(self._written) > keep:
-            self._files.delete_folder(self._written.pop(0))
-
-    def _published(self) -> list[str]:
-        folders = list(self.versions().values())
-        if not folders:
-            raise FileNotFoundError(f"Nothing has been published in {self.path}")
-        return folders
+            number, folder = self._written.pop(0)
+            self._files.delete(self._marker(number))
+            self._files.delete(folder)
 
-    def _prefix(self, number: int) -> str:
-        return f"{self.path}/v{number:012d}-"
+    def _marker(self, number: int) -> str:
+        return f"{self._markers}/{number:012d}"

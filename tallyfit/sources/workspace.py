@@ -52,7 +52,7 @@ def temporary_work_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        FileSystem(spark, folder).delete_folder(folder)
+        FileSystem(spark, folder).delete(folder)
 
 
 def pin(df: DataFrame) -> DataFrame:

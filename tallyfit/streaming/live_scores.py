@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyfit.operators.scoring import StoredScorer, count_unscorable, unscorable
+from tallyfit.operators.scoring import StoredScorer, unscorable
 from tallyfit.sources.versions import VersionedFolder
 from tallyfit.streaming import runner
 from tallyfit.streaming.deliveries import first_deliveries
@@ -29,7 +29,6 @@ class LiveScores:
             return
         batch.persist()
         try:
-            count_unscorable(batch, self.key, self.scorer.features)
             self._publish(batch, batch_id + 1)
         finally:
             batch.unpersist()

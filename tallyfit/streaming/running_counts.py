@@ -51,8 +51,8 @@ class RunningCounts:
             return
         added = self.count(batch)
         sums = [F.sum(name).alias(name) for name in added.columns if name not in self.keys]
-        merged = added.union(self.current().select(added.columns)).groupBy(*self.keys).agg(*sums)
-        self._publish(merged, batch_id + 1)
+        before = self._table.read("figures", batch_id).select(added.columns)
+        self._publish(added.union(before).groupBy(*self.keys).agg(*sums), batch_id + 1)
         self._table.drop_superseded(VERSIONS_KEPT)
 
     def follow(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:

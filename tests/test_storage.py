@@ -82,6 +82,17 @@ def test_a_writer_deletes_only_its_own_versions(spark, tmp_path):
         folder.publish({"a": spark.range(1)})
     folder.drop_superseded(keep=1)
     assert list(folder.versions()) == [0, 3]
+    assert folder.folder_of(0) in folder.superseded(keep=1)
+    assert folder.folder_of(3) not in folder.superseded(keep=1)
+
+
+def test_numbered_versions_are_written_and_read_without_listing(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(FileSystem, "matching")
+    folder = VersionedFolder(spark, str(tmp_path))
+    for number in range(2):
+        folder.publish({"a": spark.range(number, number + 1)}, number)
+    assert [folder.has(number) for number in range(3)] == [True, True, False]
+    assert column(folder.read("a", 0)) == [0]
 
 
 def test_side_by_side_tasks_keep_their_order_and_raise_failures(spark):
