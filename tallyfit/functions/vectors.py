@@ -1,7 +1,20 @@
-"""Spark ML vectors as plain SQL values."""
+"""Spark ML vectors as plain SQL values, and back."""
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def sparse_vector(size: str, slots: str, values: str) -> Column:
+    """A vector from the columns of its length, its ascending positions and their values.
+
+    Spark has no function for this, but its JSON parser makes one without leaving the JVM, and
+    doubles survive that exactly.
+    """
+    parts = F.expr(f"struct(0Y AS type, {size} AS size, {slots} AS indices, {values} AS values)")
+    written = F.to_json(F.struct(parts.alias("vector")))
+    return F.from_json(written, StructType().add("vector", VectorUDT()))["vector"]
 
 
 def nonzero_slots(vector: str) -> Column:

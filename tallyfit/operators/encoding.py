@@ -5,6 +5,7 @@ category sets no slot. The numbers must be finite; see ``Features.has_numbers``.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
@@ -12,8 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.functions.sql_text import finite, identifier
-from tallyfit.functions.vectors import nonzero_slots, nonzero_values
+from tallyfit.functions.vectors import nonzero_slots, nonzero_values, sparse_vector
 from tallyfit.operators.indexing import category_counts, category_index
+from tallyfit.operators.labels import Classes
 from tallyfit.operators.lookup import attach
 from tallyfit.sources.tables import small_table
 from tallyfit.sources.versions import VersionedFolder
@@ -22,6 +24,7 @@ from tallyfit.sources.workspace import pin
 # Up to this many slots, every task holds the whole layout.
 MAX_SLOTS = 200_000
 SLOT_SCHEMA = "idx int, feature_name string, column_name string, category string"
+CLASSES_SCHEMA = "target string, negative_class string, positive_class string"
 SPARSE_COLUMNS = ("n_slots", "slots", "slot_values")
 # What stands between the column and the category in a slot's name.
 NAME_INFIX = "classVec_"
@@ -87,7 +90,7 @@ class Encoding:
             inputs.insert(0, "_one_hot")
         assembled = VectorAssembler(inputCols=inputs, outputCol="features").transform(df)
         names = [{"idx": i, "name": slot.name} for i, slot in enumerate(self.slots)]
-        metadata = {"ml_attr": {"num_attrs": len(names), "attrs": {"numeric": names}}}
+        metadata = _vector_metadata(names, len(features.numeric))
         return assembled.drop("_tagged", "_one_hot").withMetadata("features", metadata)
 
     def with_sparse_columns(self, df: DataFrame) -> DataFrame:
@@ -114,12 +117,24 @@ class WideEncoding:
         )
         self._size = sum(column.width for column in self._columns)
 
+    @property
+    def features(self) -> Features:
+        """The columns that have a slot."""
+        categorical = tuple(c.column_name for c in self._columns if not c.is_number)
+        return Features(categorical, tuple(c.column_name for c in self._columns if c.is_number))
+
+    @cached_property
+    def slots(self) -> tuple[Slot, ...]:
+        """All slots in order. Only a fitted model asks for them, to name its weights."""
+        return _collect_slots(self._slots)
+
     def transform(self, df: DataFrame) -> DataFrame:
-        """Refuse to make Spark ML vectors: each task of a fit would hold a weight per slot."""
-        widest = max(self._columns, key=lambda column: column.width).column_name
-        raise ValueError(
-            f"{self._size} slots are too many for a model; most of them belong to {widest}"
-        )
+        """Add the Spark ML vector ``features``. The slot names stay in their table."""
+        vector = sparse_vector(*SPARSE_COLUMNS)
+        encoded = self.with_sparse_columns(df).withColumn("features", vector).drop(*SPARSE_COLUMNS)
+        unnamed = [{"idx": i} for i in range(self._size)]
+        metadata = _vector_metadata(unnamed, len(self.features.numeric))
+        return encoded.withMetadata("features", metadata)
 
     def with_sparse_columns(self, df: DataFrame) -> DataFrame:
         """Add the vector as plain columns. Only columns with many categories cost a shuffle."""
@@ -172,9 +187,24 @@ def fit_encoding(
     return Encoding((*slots, *map(Slot, features.numeric)))
 
 
-def save_encoding(spark: SparkSession, encoding: Encoding | WideEncoding, folder: str) -> None:
-    """Store the slot table in the folder, replacing an earlier one."""
-    VersionedFolder(spark, folder).publish({"slots": encoding.to_table(spark).hint("rebalance")})
+def save_encoding(
+    spark: SparkSession,
+    encoding: Encoding | WideEncoding,
+    folder: str,
+    classes: Classes | None = None,
+) -> None:
+    """Store the slot table, and with it the meaning of the labels, replacing earlier ones."""
+    tables = {
+        "slots": encoding.to_table(spark).hint("rebalance"),
+        "classes": small_table(spark, [classes] if classes else [], CLASSES_SCHEMA),
+    }
+    VersionedFolder(spark, folder).publish(tables)
+
+
+def load_classes(spark: SparkSession, folder: str) -> Classes | None:
+    """The meaning of the labels that was saved with the encoding, if any."""
+    row = VersionedFolder(spark, folder).read("classes").first()
+    return row and Classes(*row)
 
 
 def load_encoding(
@@ -182,10 +212,23 @@ def load_encoding(
 ) -> Encoding | WideEncoding:
     """Restore the encoding that was last saved in the folder."""
     slots = VersionedFolder(spark, folder).read("slots")
-    if slots.count() > max_slots:
-        return WideEncoding(slots)
-    rows = sorted(slots.select("idx", "column_name", "category").collect())
-    return Encoding(tuple(Slot(column, category) for _, column, category in rows))
+    return WideEncoding(slots) if slots.count() > max_slots else Encoding(_collect_slots(slots))
+
+
+def _collect_slots(slots: DataFrame) -> tuple[Slot, ...]:
+    table = slots.select("idx", "column_name", "category").toArrow().sort_by("idx")
+    return tuple(map(Slot, table["column_name"].to_pylist(), table["category"].to_pylist()))
+
+
+def _vector_metadata(attributes: list[dict], n_numeric: int) -> dict:
+    """Declare the category slots binary and the last ones numeric.
+
+    Trees find the cuts of a numeric slot in a sample of the rows, which would miss rare categories.
+    """
+    n_binary = len(attributes) - n_numeric
+    kinds = {"binary": attributes[:n_binary], "numeric": attributes[n_binary:]}
+    present = {kind: slots for kind, slots in kinds.items() if slots}
+    return {"ml_attr": {"num_attrs": len(attributes), "attrs": present}}
 
 
 def _slot_table(df: DataFrame, features: Features, drop_last: bool) -> DataFrame:

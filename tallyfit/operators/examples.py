@@ -5,7 +5,8 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from threading import Semaphore
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyfit.functions.sql_text import text_literal
 from tallyfit.operators.encoding import Encoding, Features, WideEncoding, fit_encoding
-from tallyfit.operators.labels import Target
+from tallyfit.operators.labels import Classes, Target
 from tallyfit.operators.splits import SPLIT_SEED, TRAIN_PERCENT, is_training_row
 from tallyfit.session import run_together
 from tallyfit.sources.tables import small_table
@@ -81,22 +82,25 @@ class Balance:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Cached rows of ``key``, ``label`` and ``features``, with all that a fit may know of them."""
+    """Cached rows of ``key``, ``label`` and ``features``, with all that a fit may know of them.
+
+    Each running fit caches a working copy of its rows, and holds one of the ``turns`` meanwhile.
+    """
 
     rows: DataFrame
     key: str
-    encoding: Encoding
+    encoding: Encoding | WideEncoding
+    classes: Classes
     size: Side
-    fits_at_once: int = 1
+    turns: Semaphore
 
-    def shared_by(self, fits: int) -> "TrainingSet":
-        """The same rows for one of several fits that run side by side and divide the cores."""
-        return replace(self, fits_at_once=self.fits_at_once * fits)
+    def in_fixed_order(self) -> DataFrame:
+        """The rows laid out alike on every cluster, for learners that draw them by position."""
+        return _place(self.rows, self.key, self.size.n)
 
-    def for_fit(self, min_partition_rows: int) -> DataFrame:
-        """The rows in no more partitions than one fit can put to use."""
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism // self.fits_at_once
-        return self.rows.coalesce(_partitions(self.size.n, cores, min_partition_rows))
+    def in_few_tasks(self, min_partition_rows: int) -> DataFrame:
+        """The rows in larger partitions, without a shuffle, for learners that only add them up."""
+        return self.rows.coalesce(_partitions(self.size.n, min_partition_rows))
 
 
 @dataclass(frozen=True)
@@ -112,6 +116,10 @@ class Examples:
     def spark(self) -> SparkSession:
         return self.source.sparkSession
 
+    @property
+    def classes(self) -> Classes:
+        return self.problem.target.named_classes(self.balance.positive)
+
     def labelled(self) -> DataFrame:
         """The usable rows with ``label`` added."""
         return self._spread(self._usable(), self.balance.train.n + self.balance.test.n)
@@ -130,24 +138,18 @@ class Examples:
         return self.encoding.transform(self._spread(held_out, self.balance.test.n))
 
     @contextmanager
-    def training(self) -> Iterator[TrainingSet]:
+    def training(self, max_fits: int = 6) -> Iterator[TrainingSet]:
         """Keep the training rows cached while the block runs.
 
-        They are placed and sorted by key. Tree learners draw and pair up rows by position, so a
-        partition that is rebuilt after the loss of an executor must come back in the same order.
+        At most ``max_fits`` fits on them run at once, however many searches submit them.
         """
         shared_folder(self.spark)
         key, size = self.problem.key, self.balance.train
-        placed = (
-            self._usable()
-            .where(self.problem.is_training())
-            .repartition(_partitions(size.n, self.spark.sparkContext.defaultParallelism), key)
-            .sortWithinPartitions(key)
-        )
+        placed = _place(self._usable().where(self.problem.is_training()), key, size.n)
         rows = self.encoding.transform(placed).select(key, "label", "features").persist()
         try:
             rows.count()
-            yield TrainingSet(rows, key, self.encoding, size)
+            yield TrainingSet(rows, key, self.encoding, self.classes, size, Semaphore(max_fits))
         finally:
             rows.unpersist()
 
@@ -155,7 +157,7 @@ class Examples:
         """Share out rows whose files are too small to occupy all cores. Larger tables stay put."""
         cores = self.spark.sparkContext.defaultParallelism
         if MIN_PARTITION_ROWS < size < cores * SPREAD_ROWS_PER_CORE:
-            return rows.repartition(_partitions(size, cores, min_rows=5_000), self.problem.key)
+            return rows.repartition(min(cores, size // 5_000), self.problem.key)
         return rows
 
     def _usable(self) -> DataFrame:
@@ -244,6 +246,16 @@ def prepare(df: DataFrame, problem: Problem, fit_on: Literal["train", "all"] = "
     return Examples(df, problem, encoding, balance)
 
 
-def _partitions(rows: int, cores: int, min_rows: int = MIN_PARTITION_ROWS) -> int:
-    """A partition for each core, as far as the two size limits allow."""
-    return max(1, min(cores, rows // min_rows), math.ceil(rows / MAX_PARTITION_ROWS))
+def _place(rows: DataFrame, key: str, count: int) -> DataFrame:
+    """Partition and sort by key, in a way that depends on nothing but the rows.
+
+    Tree learners draw and pair up rows by position. So they need this to give the same model on
+    another cluster, and to rebuild a partition after the loss of an executor.
+    """
+    return rows.repartition(_partitions(count), key).sortWithinPartitions(key)
+
+
+def _partitions(rows: int, min_rows: int = MIN_PARTITION_ROWS) -> int:
+    """Between the two size limits, the number and the size of partitions grow together."""
+    balanced = math.isqrt(rows // 2_000)
+    return max(1, min(balanced, rows // min_rows), math.ceil(rows / MAX_PARTITION_ROWS))

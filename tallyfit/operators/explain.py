@@ -1,4 +1,4 @@
-"""Fitted classifiers as tables: coefficients, importances and tree nodes."""
+"""Classifiers as tables of coefficients, importances and tree nodes; empty if none was fitted."""
 
 from collections.abc import Iterator
 
@@ -23,14 +23,15 @@ def coefficients(spark: SparkSession, logistic: Classifier) -> DataFrame:
     They apply to unscaled features. The intercept has ``idx`` -1.
     """
     names = [INTERCEPT, *(slot.name for slot in logistic.encoding.slots)]
-    rows = zip(range(-1, len(names)), names, linear_weights(logistic.model))
+    weights = [] if logistic.model is None else linear_weights(logistic.model)
+    rows = zip(range(-1, len(names)), names, weights)
     return small_table(spark, _highest_first(rows), "idx int, feature string, coef double")
 
 
 def importances(spark: SparkSession, trees: Classifier) -> DataFrame:
     """Every slot's share of the trees' row-weighted decrease in impurity, highest first."""
-    shares = trees.model.featureImportances.toArray()
-    rows = ((i, slot.name, shares[i]) for i, slot in enumerate(trees.encoding.slots))
+    shares = [] if trees.model is None else trees.model.featureImportances.toArray()
+    rows = ((i, trees.encoding.slots[i].name, share) for i, share in enumerate(shares))
     schema = "idx int, feature_name string, feature_importance double"
     return small_table(spark, _highest_first(rows), schema)
 
@@ -66,7 +67,7 @@ def tree_nodes(spark: SparkSession, trees: Classifier) -> DataFrame:
     PySpark has no accessor for nodes, so they are read from the model's saved form. Their number
     is set by the tree count and depth, not by the data.
     """
-    if not trees.n_train:
+    if trees.model is None:
         return small_table(spark, [], NODE_SCHEMA)
     with temporary_work_folder(spark, "trees") as folder:
         trees.model.save(folder)
@@ -80,9 +81,13 @@ def tree_nodes(spark: SparkSession, trees: Classifier) -> DataFrame:
             yield tree_no, node_no, None, None, None, None, None, *output
             return
         idx, [cut] = node.split.featureIndex, node.split.leftCategoriesOrThreshold
+        low, high = node.leftChild, node.rightChild
+        if node.split.numCategories > 0:
+            # A split on a 0/1 slot names the value that goes left.
+            low, high, cut = (high, low, 0.5) if cut else (low, high, 0.5)
         yield tree_no, node_no, idx, *trees.encoding.slots[idx], cut, node.gain, *output
-        yield from walk(tree_no, weight, node.leftChild, 2 * node_no)
-        yield from walk(tree_no, weight, node.rightChild, 2 * node_no + 1)
+        yield from walk(tree_no, weight, low, 2 * node_no)
+        yield from walk(tree_no, weight, high, 2 * node_no + 1)
 
     weights = enumerate(trees.model.treeWeights)
     rows = [row for tree_no, weight in weights for row in walk(tree_no, weight, 0, 1)]

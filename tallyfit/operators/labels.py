@@ -2,11 +2,20 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+class Classes(NamedTuple):
+    """What labels 0 and 1 stand for. A null ``negative`` means every value but the positive one."""
+
+    target: str
+    negative: str | None
+    positive: str
+
+
 @dataclass(frozen=True)
 class Target:
     """The column to predict and the meaning of its values.
@@ -34,6 +43,21 @@ class Target:
         values = df.select(column).dropna().distinct().take(3)
         return cls(column, tuple(sorted(value for (value,) in values)))
 
+    @classmethod
+    def most_frequent(cls, df: DataFrame, column: str) -> "Target | None":
+        """Take the two most frequent values, ties in code point order; the second is positive.
+
+        There is no target if the column has fewer than two values.
+        """
+        counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("_n"))
+        values = tuple(value for value, _ in counts.orderBy(F.desc("_n"), column).take(2))
+        return cls(column, values, positive=values[1]) if len(values) == 2 else None
+
+    def named_classes(self, positive: str) -> Classes:
+        """The meaning of the labels once the positive value has been chosen."""
+        negative = next((value for value in self.classes or () if value != positive), None)
+        return Classes(self.column, None if negative is None else str(negative), str(positive))
+
     def is_known(self) -> Column:
         """Whether the row has an accepted value. Never null."""
         present = F.col(self.column).isNotNull()

@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.functions.hashing import key_bucket
+from tallyfit.functions.sql_text import identifier
+from tallyfit.operators.ordering import number_rows
 
 SPLIT_SEED = 100
 FOLD_SEED = 7
@@ -38,6 +40,18 @@ def with_random_split(
     return df.withColumn("split", _side(F.rand(seed) < train_percent / 100))
 
 
+def with_row_key(df: DataFrame, name: str = "row_id") -> DataFrame:
+    """Give a table without a key a unique one, for keyed splits and folds, by one sort.
+
+    The keys depend on the rows' values alone, not on their files or their order. Copies of a row
+    get different keys, so they are drawn independently, and are spread over tasks like other rows.
+    """
+    columns = [F.col(identifier(column)) for column in df.columns]
+    spreading = {"_hash": F.xxhash64(*columns), "_copy": F.monotonically_increasing_id()}
+    copies = df.withColumns(spreading)
+    return number_rows(copies, [], ["_hash", *columns, "_copy"], name).drop("_hash", "_copy")
+
+
 def fold_of(key: str, folds: int, seed: int = FOLD_SEED) -> Column:
     """The row's cross-validation fold, from 0, by a hash unrelated to that of the split."""
     return F.pmod(F.xxhash64(key, F.lit(seed)), folds).cast("int")

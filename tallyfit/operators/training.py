@@ -16,12 +16,13 @@ from pyspark.ml.classification import (
     ProbabilisticClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfit.operators.encoding import Encoding
-from tallyfit.operators.examples import MIN_PARTITION_ROWS, TrainingSet
+from tallyfit.operators.encoding import Encoding, WideEncoding
+from tallyfit.operators.examples import TrainingSet
+from tallyfit.operators.labels import Classes
 from tallyfit.operators.metrics import CELLS, performance_report
 from tallyfit.operators.thresholds import best_f1_threshold
 from tallyfit.sources.tables import small_table
@@ -31,6 +32,7 @@ log = logging.getLogger(__name__)
 
 Kind = Literal["logistic", "boosted", "forest"]
 Threshold = float | Literal["base_rate", "best_f1"]
+OUTPUTS = ("margin", "probability", "threshold", "prediction")
 
 
 @dataclass(frozen=True)
@@ -40,17 +42,12 @@ class Learner:
     estimator: type[Estimator]
     settings: Mapping[str, Any]
     threshold: Threshold = 0.5
-    min_partition_rows: int = MIN_PARTITION_ROWS
 
 
+# A gradient costs far less per row than split statistics, so a task needs more rows to pay off.
+MIN_GRADIENT_ROWS = 100_000
 LEARNERS = {
-    # A gradient costs far less per row than split statistics, so a task needs more rows to pay off.
-    "logistic": Learner(
-        LogisticRegression,
-        {"maxIter": 10, "family": "binomial"},
-        threshold="base_rate",
-        min_partition_rows=100_000,
-    ),
+    "logistic": Learner(LogisticRegression, {"maxIter": 10, "family": "binomial"}, "base_rate"),
     # The least gain keeps rounding noise from splitting a node whose targets are all equal.
     "boosted": Learner(
         GBTClassifier,
@@ -62,13 +59,16 @@ LEARNERS = {
 
 @dataclass(frozen=True)
 class Classifier:
-    """A fitted Spark ML model with the encoding that it expects and its decision threshold."""
+    """A fitted Spark ML model with its encoding, the meaning of its labels and its threshold.
+
+    Without training rows there is no model and no threshold, and every score is null.
+    """
 
     kind: Kind
-    model: ProbabilisticClassificationModel
-    encoding: Encoding
-    n_train: int
-    threshold: float = 0.5
+    model: ProbabilisticClassificationModel | None
+    encoding: Encoding | WideEncoding
+    classes: Classes
+    threshold: float | None = None
 
     def score(self, encoded: DataFrame) -> DataFrame:
         """Add ``margin``, ``probability`` (of label 1), ``threshold`` and ``prediction``.
@@ -76,11 +76,13 @@ class Classifier:
         The margin is the log-odds of a logistic model and the weighted sum of the trees' outputs
         otherwise. The prediction is 1 where the probability exceeds the threshold.
         """
+        if self.model is None:
+            return encoded.withColumns(dict.fromkeys(OUTPUTS, F.lit(None).cast("double")))
         probability = vector_to_array("probability")[1]
         outputs = {
             "margin": vector_to_array("rawPrediction")[1],
             "probability": probability,
-            "threshold": F.lit(self.threshold),
+            "threshold": F.lit(self.threshold).cast("double"),
             "prediction": (probability > self.threshold).cast("double"),
         }
         return self.model.transform(encoded).withColumns(outputs).drop("rawPrediction")
@@ -93,23 +95,17 @@ class Classifier:
 def fit_model(
     training: TrainingSet, kind: Kind, **settings: Any
 ) -> ProbabilisticClassificationModel:
-    """Fit a bare Spark ML model. ``settings`` override the learner's own.
-
-    Without training rows the model uses no feature and gives even odds, so that a job over an
-    empty table reports zero counts where Spark ML would fail.
-    """
-    if kind not in LEARNERS:
-        raise ValueError(f"kind must be one of {list(LEARNERS)}, not {kind!r}")
+    """Fit a bare Spark ML model to at least one row. ``settings`` override the learner's own."""
     learner = LEARNERS[kind]
-    if training.size.n:
-        rows = training.for_fit(learner.min_partition_rows)
+    if kind == "logistic":
+        rows = training.in_few_tasks(MIN_GRADIENT_ROWS)
     else:
-        log.warning("No training rows: the %s model will give every record even odds", kind)
-        rows = _even_odds(training)
+        rows = training.in_fixed_order()
     if kind == "forest":
         # This saves a pass to count the classes, and keeps both even if only one occurs.
         rows = rows.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": 2}})
-    return learner.estimator(**{**learner.settings, **settings}).fit(rows)
+    with training.turns:
+        return learner.estimator(**{**learner.settings, **settings}).fit(rows)
 
 
 def train(
@@ -121,14 +117,17 @@ def train(
     for the cut with the best F1 on them. By default it is the base rate for logistic regression
     and one half for trees.
     """
-    model = fit_model(training, kind, **settings)
+    if kind not in LEARNERS:
+        raise ValueError(f"kind must be one of {list(LEARNERS)}, not {kind!r}")
+    classifier = Classifier(kind, None, training.encoding, training.classes)
+    if not training.size.n:
+        log.warning("There are no training rows, so no %s model is fitted", kind)
+        return classifier
+    classifier = replace(classifier, model=fit_model(training, kind, **settings))
     if threshold is None:
         threshold = LEARNERS[kind].threshold
-    classifier = Classifier(kind, model, training.encoding, training.size.n)
     if threshold not in ("base_rate", "best_f1"):
         return replace(classifier, threshold=float(threshold))
-    if not training.size.n:
-        return classifier
     if threshold == "base_rate":
         return replace(classifier, threshold=training.size.positive_rate)
     # Rows at the best cut belong to class 1, and a classifier predicts 1 strictly above its own.
@@ -138,11 +137,10 @@ def train(
 
 def score_with_each(classifiers: Mapping[str, Classifier], encoded: DataFrame) -> DataFrame:
     """The rows as scored by each classifier, whose name is in ``model``. They are read once."""
-    outputs = ("margin", "probability", "threshold", "prediction")
     results = [f"_result_{i}" for i in range(len(classifiers))]
     for result, (name, classifier) in zip(results, classifiers.items()):
-        packed = F.struct(F.lit(name).alias("model"), *outputs)
-        encoded = classifier.score(encoded).withColumn(result, packed).drop(*outputs)
+        packed = F.struct(F.lit(name).alias("model"), *OUTPUTS)
+        encoded = classifier.score(encoded).withColumn(result, packed).drop(*OUTPUTS)
     return encoded.select("*", F.inline(F.array(*results))).drop(*results)
 
 
@@ -152,12 +150,5 @@ def evaluate(classifiers: Mapping[str, Classifier], test: DataFrame) -> DataFram
     scored = pin(scores.selectExpr("model", "label", "probability AS score", "prediction"))
     thresholds = [(name, classifier.threshold) for name, classifier in classifiers.items()]
     models = small_table(test.sparkSession, thresholds, "model string, threshold double")
-    report = performance_report(scored, ["model"])
+    report = performance_report(scored.where("score IS NOT NULL"), ["model"])
     return models.join(report, "model", "left").fillna(0, ["n", *CELLS])
-
-
-def _even_odds(training: TrainingSet) -> DataFrame:
-    """One featureless row of each class, from which nothing can be learned."""
-    zeros = array_to_vector(F.array_repeat(F.lit(0.0), len(training.encoding.slots)))
-    labels = training.rows.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label")
-    return labels.withColumn("features", zeros)

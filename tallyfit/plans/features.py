@@ -10,7 +10,7 @@ from tallyfit.operators.examples import class_balance, set_aside_reasons
 from tallyfit.operators.indexing import category_index, with_category_index
 from tallyfit.operators.input_checks import check_inputs
 from tallyfit.operators.labels import with_label
-from tallyfit.operators.scoring import count_unscorable
+from tallyfit.operators.scoring import count_unscorable, with_set_aside_count
 from tallyfit.operators.splits import with_keyed_split, with_random_split
 from tallyfit.plans import census
 from tallyfit.plans.census import FEATURES, INCOME_PROBLEM
@@ -43,12 +43,15 @@ def feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_feature_table(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The training table: each usable record with its label and its sparse feature vector.
 
-    The fitted encoding is saved in ``folder``, from where ``load_encoding`` restores it.
+    The encoding and the meaning of the labels are saved in ``folder``, from where
+    ``load_encoding`` and ``load_classes`` restore them.
     """
     examples = census.income_examples(spark, data_dir)
-    save_encoding(spark, examples.encoding, folder or new_work_folder(spark, "encoding"))
+    folder = folder or new_work_folder(spark, "encoding")
+    save_encoding(spark, examples.encoding, folder, examples.classes)
     encoded = examples.encoding.with_sparse_columns(examples.labelled())
-    return encoded.select("row_id", "label", *SPARSE_COLUMNS, *census.FIELDS)
+    table = encoded.select("row_id", "label", *SPARSE_COLUMNS, *census.FIELDS)
+    return with_set_aside_count(table, "row_id", examples.balance.set_aside)
 
 
 def unusable_row_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,9 +73,10 @@ def encode_new_records(spark: SparkSession, data_dir: str) -> DataFrame:
     training_rows = _usable(spark, data_dir).where(INCOME_PROBLEM.is_training())
     encoding = fit_encoding(training_rows, FEATURES, drop_last=False)
     arrivals = census.arrivals(spark, data_dir).select("record_id", *FEATURES.columns)
-    count_unscorable(arrivals, "record_id", FEATURES)
+    set_aside = count_unscorable(arrivals, "record_id", FEATURES)
     encoded = encoding.with_sparse_columns(arrivals.where(FEATURES.has_numbers()).distinct())
-    return encoded.select("record_id", *SPARSE_COLUMNS)
+    table = encoded.select("record_id", *SPARSE_COLUMNS)
+    return with_set_aside_count(table, "record_id", set_aside)
 
 
 def random_split(spark: SparkSession, data_dir: str) -> DataFrame:

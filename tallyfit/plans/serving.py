@@ -1,7 +1,7 @@
 """Putting stored classifiers to work on newly arrived records.
 
 A record that is delivered several times is scored once. Records with a missing number are set
-aside and counted.
+aside, and ``scoring.set_aside_count`` reads their number from the result.
 """
 
 from collections.abc import Sequence
@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from tallyfit.operators.examples import prepare
 from tallyfit.operators.explain import stored_importances
 from tallyfit.operators.export import to_store
+from tallyfit.operators.lookup import attach
 from tallyfit.operators.metrics import performance_report, valid_predictions
-from tallyfit.operators.scoring import StoredScorer, count_unscorable
+from tallyfit.operators.scoring import StoredScorer, count_unscorable, with_set_aside_count
 from tallyfit.operators.training import LEARNERS, Kind, train
 from tallyfit.plans import census
 from tallyfit.session import run_together
@@ -43,16 +44,23 @@ def saved_tree_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each saved model's performance report on the arrived records whose income is known."""
-    label = census.INCOME.label(census.HIGH_INCOME).alias("label")
+    """Each saved model's performance report on the arrived records whose income is known.
+
+    Label 1 is the class that was saved with the model, or the high income if none was.
+    """
+    store = ModelStore.read(spark, data_dir)
     answered = census.arrivals(spark, data_dir).where(census.INCOME.is_known())
-    # The label rides along in the key, which saves joining the scores back to the records.
-    records = answered.withColumn("answer", F.struct("record_id", label))
-    scored = _score_with_all(records, ModelStore.read(spark, data_dir), "answer")
+    # The income rides along in the key, which saves joining the scores back to the records.
+    records = answered.withColumn("answer", F.struct("record_id", "income"))
+    classes = store.models.select("model_id", "positive_class")
+    scored = attach(_score_with_all(records, store, "answer"), classes, ["model_id"])
+    positive = F.coalesce("positive_class", F.lit(census.HIGH_INCOME))
+    label = (F.col("answer.income") == positive).cast("double").alias("label")
     # Different leaves can add up to the same score, and floating-point noise must not rank those.
     score = F.round("probability", 12).alias("score")
-    predictions = pin(scored.select("model_id", "kind", "answer.label", score, "prediction"))
-    return performance_report(valid_predictions(predictions), ["model_id", "kind"])
+    predictions = pin(scored.select("model_id", "kind", label, score, "prediction"))
+    report = performance_report(valid_predictions(predictions), ["model_id", "kind"])
+    return _with_count(report, "model_id", answered)
 
 
 def train_save_score_new(
@@ -63,8 +71,7 @@ def train_save_score_new(
     The two halves share nothing but the folder, so they can run days apart.
     """
     folder = folder or new_work_folder(spark, "model")
-    train_and_save(census.records(spark, data_dir), ["logistic"], folder)
-    store = ModelStore.load(spark, folder)
+    store = train_and_save(census.records(spark, data_dir), ["logistic"], folder)
     return score_arrivals(census.arrivals(spark, data_dir), store, "logistic").drop("model_id")
 
 
@@ -73,25 +80,38 @@ def retrain_saved_models(
 ) -> DataFrame:
     """Train all three kinds of model, save them in ``folder``, and score the arrivals with each."""
     folder = folder or new_work_folder(spark, "models")
-    train_and_save(census.records(spark, data_dir), list(LEARNERS), folder)
+    store = train_and_save(census.records(spark, data_dir), list(LEARNERS), folder)
     arrivals = census.arrivals(spark, data_dir)
-    return _score_with_all(arrivals, ModelStore.load(spark, folder), "record_id")
+    return _with_count(_score_with_all(arrivals, store, "record_id"), "record_id", arrivals)
+
 
+def train_and_save(records: DataFrame, kinds: Sequence[Kind], folder: str) -> ModelStore:
+    """Fit income classifiers with model ids from 1, save them, and open the saved files.
 
-def train_and_save(records: DataFrame, kinds: Sequence[Kind], folder: str) -> None:
-    """Fit income classifiers, with model ids from 1, and save them with encoding and thresholds."""
+    Without training rows nothing is saved and the store is empty. That is an error if the folder
+    holds earlier models, which would otherwise pass for new ones.
+    """
     spark = records.sparkSession
     with prepare(records, census.INCOME_PROBLEM, fit_on="train").training() as training:
         classifiers = run_together(spark, [partial(train, training, kind) for kind in kinds])
-    if not training.size.n and ModelStore.exists(spark, folder):
+    store = to_store(spark, dict(enumerate(classifiers, start=1)))
+    if training.size.n:
+        store.save(folder)
+        return ModelStore.load(spark, folder)
+    if ModelStore.exists(spark, folder):
         raise ValueError(f"There are no training rows, so the models in {folder} stay in place")
-    to_store(spark, dict(enumerate(classifiers, start=1))).save(folder)
+    return store
 
 
 def score_arrivals(arrivals: DataFrame, store: ModelStore, kind: Kind) -> DataFrame:
     """Score census records that have a ``record_id`` with the store's models of one kind."""
-    count_unscorable(arrivals, "record_id", census.FEATURES)
-    return StoredScorer(store, kind, census.FEATURES).score(arrivals, "record_id")
+    scored = StoredScorer(store, kind, census.FEATURES).score(arrivals, "record_id")
+    return _with_count(scored, "record_id", arrivals)
+
+
+def _with_count(result: DataFrame, column: str, arrivals: DataFrame) -> DataFrame:
+    count = count_unscorable(arrivals, "record_id", census.FEATURES)
+    return with_set_aside_count(result, column, count)
 
 
 def _score_saved(spark: SparkSession, data_dir: str, kind: Kind) -> DataFrame:
@@ -100,7 +120,6 @@ def _score_saved(spark: SparkSession, data_dir: str, kind: Kind) -> DataFrame:
 
 
 def _score_with_all(records: DataFrame, store: ModelStore, key: str) -> DataFrame:
-    count_unscorable(records, key, census.FEATURES)
     scorers = [StoredScorer(store, kind, census.FEATURES) for kind in LEARNERS]
     scored = [s.score(records, key).withColumn("kind", F.lit(s.kind)) for s in scorers]
     return reduce(DataFrame.unionByName, scored)

@@ -2,7 +2,7 @@ from hashlib import md5
 
 import pytest
 
-from tallyfit.operators.splits import fold_of, is_training_row, with_keyed_split
+from tallyfit.operators.splits import fold_of, is_training_row, with_keyed_split, with_row_key
 from tallyfit.plans import exploration, features
 from tallyfit.sources.tables import small_table
 from tests.support import assert_same_rows, column, run_sql
@@ -16,6 +16,14 @@ def test_keyed_split_depends_on_the_key_alone(spark):
     assert_same_rows(with_keyed_split(df, "id", train_percent=40, seed=9).collect(), expected)
 
 
+def test_row_keys_tell_copies_apart_and_ignore_the_layout(spark):
+    rows = [("copy", 1.0)] * 50 + [(None, None), *((str(i), float(i % 3)) for i in range(50))]
+    tables = [small_table(spark, rows[::step], "a string, b double") for step in (1, -1)]
+    first, second = (with_row_key(df.repartition(n)).collect() for df, n in zip(tables, (1, 5)))
+    assert sorted(row.row_id for row in first) == list(range(len(rows)))
+    assert_same_rows(first, second)
+
+
 def test_folds_divide_the_training_rows_evenly(spark):
     training = spark.range(30_000).where(is_training_row("id"))
     sizes = column(training.groupBy(fold_of("id", 3)).count().select("count"))
