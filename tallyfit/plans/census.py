@@ -12,12 +12,12 @@ from tallyfit.functions.predicates import (
     equals_trimmed,
     starts_with_trimmed,
 )
+from tallyfit.operators.csv_checks import MAX_LOADABLE_FIELDS, loadable_lines
 from tallyfit.operators.encoding import Features
 from tallyfit.operators.examples import Examples, Problem, prepare
 from tallyfit.operators.labels import Target
 from tallyfit.sources.line_archive import restore_files
 from tallyfit.sources.tables import read_table, stream_table
-from tallyfit.sources.workspace import new_work_folder
 
 # The 15 fields of a census record and their types, in file order.
 FIELDS = {
@@ -79,11 +79,15 @@ def arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "census_arrivals")
 
 
-def csv_folder(spark: SparkSession, data_dir: str, *, header: bool) -> str:
-    """Restore the archived census extracts as CSV files and return their folder."""
-    folder = new_work_folder(spark, "extracts")
-    restore_files(table(spark, data_dir, "census_lines"), folder, header=header)
-    return folder
+def lines_to_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived lines, in a form from which Spark's CSV reader gets exactly their fields."""
+    return loadable_lines(table(spark, data_dir, "census_lines"), SCHEMA)
+
+
+def restore_extracts(spark: SparkSession, data_dir: str, folder: str, *, header: bool) -> dict:
+    """Lay the extracts out as CSV files in a new folder, and return the options to read them by."""
+    restore_files(lines_to_load(spark, data_dir), folder, header=header)
+    return {"header": header, "max_fields": MAX_LOADABLE_FIELDS}
 
 
 def income_examples(spark: SparkSession, data_dir: str) -> Examples:

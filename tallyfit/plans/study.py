@@ -3,11 +3,11 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyfit.operators import explain
 from tallyfit.operators.examples import TrainingSet, prepare
 from tallyfit.operators.profile import describe, profile_columns
+from tallyfit.operators.splits import with_row_key
 from tallyfit.operators.thresholds import best_f1_threshold
 from tallyfit.operators.training import Classifier, evaluate, train
 from tallyfit.operators.tuning import tune
@@ -18,7 +18,7 @@ from tallyfit.session import run_together
 from tallyfit.sources.csv_files import register_csv_table
 from tallyfit.sources.tables import small_table
 from tallyfit.sources.versions import VersionedFolder
-from tallyfit.sources.workspace import new_work_folder, temporary_work_folder
+from tallyfit.sources.workspace import new_work_folder, scratch_folder, temporary_work_folder
 
 
 def income_study(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -26,12 +26,15 @@ def income_study(spark: SparkSession, data_dir: str, folder: str | None = None)
 
     All its other tables are left in ``folder``; see ``run_study``.
     """
-    extracts = census.csv_folder(spark, data_dir, header=True)
-    results = run_study(spark, extracts, folder or new_work_folder(spark, "study"), header=True)
+    files = f"{scratch_folder(spark, 'extracts')}/files"
+    options = census.restore_extracts(spark, data_dir, files, header=True)
+    results = run_study(spark, files, folder or new_work_folder(spark, "study"), **options)
     return results.read("comparison")
 
 
-def run_study(spark: SparkSession, csv_path: str, folder: str, *, header: bool) -> VersionedFolder:
+def run_study(
+    spark: SparkSession, csv_path: str, folder: str, *, header: bool, max_fields: int | None = None
+) -> VersionedFolder:
     """Load, explore, train, tune, compare and explain, and publish the results in ``folder``.
 
     The tables appear together as one new version, so a rerun needs no clean-up, even after a stop.
@@ -48,25 +51,19 @@ def run_study(spark: SparkSession, csv_path: str, folder: str, *, header: bool)
     ``comparison``
         test figures of logistic regression and boosted trees, before and after tuning
     """
-    table = register_csv_table(spark, census.CATALOG_TABLE, csv_path, census.SCHEMA, header=header)
+    table = register_csv_table(
+        spark, census.CATALOG_TABLE, csv_path, census.SCHEMA, header=header, max_fields=max_fields
+    )
     results = VersionedFolder(spark, folder)
     with temporary_work_folder(spark, "parsed") as parsed:
-        people = _parse_once(table, parsed)
+        with_row_key(table, census.INCOME_PROBLEM.key).write.parquet(parsed)
+        people = spark.read.parquet(parsed)
         steps = [partial(_explore, people), partial(_model, people)]
         explored, modelled = run_together(spark, steps)
         results.publish({**explored, **modelled})
     return results
 
 
-def _parse_once(table: DataFrame, folder: str) -> DataFrame:
-    """Store the rows in columns, each with a ``row_id`` from its place in the load.
-
-    The split hashes that id with its seed, so it is random and independent of the answers.
-    """
-    table.withColumn("row_id", F.monotonically_increasing_id()).write.parquet(folder)
-    return table.sparkSession.read.parquet(folder)
-
-
 def _explore(people: DataFrame) -> dict[str, DataFrame]:
     condensed = rate_reports.condense(people)
     return {
