@@ -9,6 +9,7 @@ from tallyfit.plans import (
     evaluation,
     exploration,
     features,
+    keyless,
     loading,
     modelling,
     selection,
@@ -22,6 +23,7 @@ MODULES = (
     exploration,
     features,
     modelling,
+    keyless,
     selection,
     study,
     evaluation,
