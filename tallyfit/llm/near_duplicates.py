@@ -1,8 +1,8 @@
 """Groups of exact and near copies, found by min-max hashing and confirmed on full shingle sets.
 
 1. Equal texts are linked at once, and only one of them goes on.
-2. Texts that agree on a band of their signatures share a bucket. All buckets with the same
-   smallest id form a circle, so a pair that shares thirty bands is still compared about once.
+2. Texts that agree on a band of their signatures share a bucket, which one of them leads. All
+   buckets of a leader form a circle, so a pair that shares thirty bands is compared about once.
 3. A circle is compared in trials of bounded size. A trial measures all its texts against each
    other and returns one link per text, never its pairs.
 4. A crowded circle needs several trials. Its largest component is then settled, and members with
@@ -27,6 +27,9 @@ from tallyfit.sources.workspace import pin
 
 # A text counts once towards the size of a trial for every so many shingles, and at least once.
 SHINGLES_PER_SEAT = 1000
+# With these, a bucket of 3,000 documents passes for small once in a trillion times.
+DOCUMENTS_PER_SCOUT = 64
+SCOUTS_IN_LARGE_BUCKET = 8
 
 
 @dataclass(frozen=True)
@@ -70,19 +73,10 @@ def find_groups(
     texts = keyed_texts(docs, id_column, text_column)
     signed = stored(_signatures(texts, similarity), "signatures")
     worded = signed.where("n_shingles > 0")
-    originals = worded.groupBy("digest").agg(
-        F.min("doc_id").alias("root"),
-        F.count("*").alias("copies"),
-        F.first("n_shingles").alias("n_shingles"),
-        F.first("bands").alias("bands"),
-    )
-    copies = attach(
-        worded.selectExpr("doc_id AS node", "digest"),
-        originals.where("copies > 1").select("digest", "root"),
-        ["digest"],
-        "inner",
-    ).select("node", "root")
-    circles = pin(_circles(originals.withColumnRenamed("root", "doc_id")))
+    repeated = worded.groupBy("digest").agg(F.min("doc_id").alias("root"), F.count("*").alias("n"))
+    marked = attach(worded, repeated.where("n > 1").drop("n"), ["digest"])
+    copies = marked.where("doc_id != root").selectExpr("doc_id AS node", "root")
+    circles = pin(_circles(marked.where("root IS NULL OR doc_id = root")))
     components = _confirmed_components(circles, copies, texts, similarity)
     return (
         signed.groupBy("doc_id")
@@ -138,10 +132,25 @@ def _signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _circles(signed: DataFrame) -> DataFrame:
-    """Each ``leader`` with every document, itself included, of the shared buckets that it leads."""
+    """Each ``leader`` with every document, itself included, of the shared buckets that it leads.
+
+    A bucket is gathered in one task only if it is small. Large ones show among a few scouts, the
+    smallest of which then leads the bucket, and their members stay where they are.
+    """
     members = signed.selectExpr("doc_id", "n_shingles", "explode(bands) AS bucket")
-    leaders = members.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n"))
-    shared = attach(members, leaders.where("n > 1").drop("n"), ["bucket"], "inner")
+    large = (
+        members.where(f"pmod(hash(doc_id, 'scout'), {DOCUMENTS_PER_SCOUT}) = 0")
+        .groupBy("bucket")
+        .agg(F.min("doc_id").alias("leader"), F.count("*").alias("n"))
+        .where(f"n >= {SCOUTS_IN_LARGE_BUCKET}")
+    )
+    marked = attach(members, large.drop("n"), ["bucket"])
+    in_small = (
+        marked.where("leader IS NULL")
+        .withColumn("leader", F.expr("min(doc_id) OVER (PARTITION BY bucket)"))
+        .withColumn("last", F.expr("max(doc_id) OVER (PARTITION BY bucket)"))
+    )
+    shared = in_small.where("leader != last").drop("last").union(marked.where("leader IS NOT NULL"))
     seats = F.greatest(F.max("n_shingles") / SHINGLES_PER_SEAT, F.lit(1)).alias("seats")
     return shared.groupBy("leader", "doc_id").agg(seats)
 
