@@ -13,6 +13,8 @@ The bounds are never below a true score and ties are kept, so the result is exac
 """
 
 from collections import Counter
+from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 
@@ -20,7 +22,10 @@ from tallyfit.llm.arrays import offsets_of, owners, ranges, run_starts
 
 # A list is long if reading it for each of its queries would touch this share of the (query,
 # document) pairs of a block. All long lists are read together, as one matrix product.
-LONG_LIST_SHARE = 1 / 250
+LONG_LIST_SHARE = 1 / 400
+# Further lists are read like short ones, which bounds the size of that matrix.
+MAX_LONG_LISTS = 8192
+QUERIES_PER_STEP = 192
 
 
 def lay_out(doc: np.ndarray, term: np.ndarray, block_size: int) -> tuple[np.ndarray, dict]:
@@ -42,12 +47,13 @@ class Shard:
     """The lists of ``lay_out`` with each posting's impact, which must be positive."""
 
     def __init__(self, layout: dict, impacts: np.ndarray, doc_ids: np.ndarray, n_terms: int):
-        self._ids, self._impacts, self._n_terms = doc_ids, impacts, n_terms
-        self._width, self._blocks = int(layout["block_size"]), layout["block_lists"]
-        self._terms, self._members = layout["list_terms"], layout["members"]
-        self._sizes = layout["list_sizes"].astype(np.int64)
-        self._starts = offsets_of(self._sizes)[:-1]
-        self._maxima = np.maximum.reduceat(impacts, self._starts)
+        self._ids, self._n_terms, self._width = doc_ids, n_terms, int(layout["block_size"])
+        self._blocks, first = [], 0
+        for start, stop in pairwise(layout["block_lists"]):
+            sizes = layout["list_sizes"][start:stop].astype(np.int32)
+            own = slice(first, first := first + int(sizes.sum()))
+            terms = layout["list_terms"][start:stop]
+            self._blocks.append(_Block(terms, sizes, layout["members"][own], impacts[own]))
         # How many (query, block) pairs there were, and how many got past each of the two tests.
         self.work = Counter()
 
@@ -56,33 +62,31 @@ class Shard:
 
         The arguments list each query's distinct terms, grouped by query number.
         """
-        if not len(term):
-            return [query, self._ids[:0], self._impacts[:0]]
         starts = run_starts(query)
         sizes = np.diff(starts, append=len(query))
+        # Terms that some query has are numbered from 1; all others share slot 0.
         is_asked = np.bincount(term, minlength=self._n_terms) > 0
         slot_of = np.where(is_asked, np.cumsum(is_asked), 0)
-        slots, list_slots = slot_of[term], slot_of[self._terms]
-        bounds = self._block_bounds(slots, starts, list_slots)
+        slots, n_slots = slot_of[term], is_asked.sum() + 1
+        bounds = [block.bounds(slot_of, n_slots, slots, starts) for block in self._blocks]
 
         # Starting just above zero keeps out documents that have none of a query's terms.
         best = np.full((len(starts), k), np.finfo(float).tiny)
-        found = []
-        for block in np.argsort(-bounds.max(axis=0), kind="stable"):
-            live = np.flatnonzero(bounds[:, block] >= best[:, 0])
+        found = [(starts[:0], starts[:0], np.zeros(0))]
+        for number in np.argsort([-bound.max(initial=0) for bound in bounds], kind="stable"):
+            block, live = self._blocks[number], np.flatnonzero(bounds[number] >= best[:, 0])
             self.work.update(blocks=len(starts), opened=len(live))
             if not len(live):
                 continue
-            own_slots = slots[ranges(starts[live], sizes[live])]
-            rows, members, scores = self._score(
-                block, list_slots, owners(sizes[live]), own_slots, best[live, 0]
-            )
-            self.work.update(scored=len(rows))
-            better = np.flatnonzero(scores.max(axis=1, initial=0) >= best[live[rows], 0])
-            live, scores = live[rows[better]], scores[better]
-            best[live] = np.partition(np.hstack([best[live], scores]), -k, axis=1)[:, -k:]
-            row, member = np.nonzero(scores >= best[live, :1])
-            found.append((live[row], block * self._width + members[member], scores[row, member]))
+            own_slots = slots.take(ranges(starts[live], sizes[live]))
+            steps = block.score(slot_of, n_slots, own_slots, sizes[live], best[live, 0])
+            for rows, members, scores in steps:
+                self.work.update(scored=len(rows))
+                better = np.flatnonzero(scores.max(axis=1, initial=0) >= best[live[rows], 0])
+                rows, scores = live[rows[better]], scores[better]
+                best[rows] = np.partition(np.hstack([best[rows], scores]), -k, axis=1)[:, -k:]
+                row, at = np.divmod(np.flatnonzero(scores >= best[rows, :1]), max(len(members), 1))
+                found.append((rows[row], number * self._width + members[at], scores[row, at]))
 
         row, doc, score = map(np.concatenate, zip(*found))
         final = np.flatnonzero(score >= best[row, 0])
@@ -90,58 +94,57 @@ class Shard:
         final = final[np.arange(len(final)) - row[final].searchsorted(row[final]) < k]
         return [query[starts[row[final]]], self._ids[doc[final]], score[final]]
 
-    def _block_bounds(self, slots: np.ndarray, starts: np.ndarray, list_slots: np.ndarray):
-        """For each query and block, the sum of its terms' highest impacts there."""
-        n_blocks = len(self._blocks) - 1
-        bounds = np.empty((len(starts), n_blocks))
-        maxima = np.empty(slots.max() + 1)
-        for block in range(n_blocks):
-            lists = slice(*self._blocks[block : block + 2])
-            maxima[:] = 0
-            maxima[list_slots[lists]] = self._maxima[lists]
-            bounds[:, block] = np.add.reduceat(maxima.take(slots), starts)
-        return bounds
-
-    def _score(
-        self,
-        block: int,
-        list_slots: np.ndarray,
-        row: np.ndarray,
-        slot: np.ndarray,
-        thresholds: np.ndarray,
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The rows that have a pivot in the block, its pivot members, and their full scores."""
-        n_rows, width = len(thresholds), self._width
-        lists = np.arange(*self._blocks[block : block + 2])
-        readers = np.bincount(slot, minlength=list_slots[lists].max() + 1)
-        reads = readers[list_slots[lists]] * self._sizes[lists]
-        is_long = (reads > LONG_LIST_SHARE * n_rows * width) & (self._sizes[lists] > 1)
-        long = lists[is_long]
+
+class _Block:
+    """The pieces of all posting lists that lie in one range of documents, its members."""
+
+    def __init__(self, terms, sizes, members, impacts):
+        self._terms, self._sizes, self._members, self._impacts = terms, sizes, members, impacts
+        self._starts = offsets_of(sizes)[:-1]
+        self._maxima = np.maximum.reduceat(impacts, self._starts)
+        self._width = int(members.max(initial=0)) + 1
+
+    def bounds(self, slot_of, n_slots: int, slots, starts) -> np.ndarray:
+        """For each query, the sum of its terms' highest impacts in this block."""
+        maxima = np.zeros(n_slots)
+        maxima[slot_of.take(self._terms)] = self._maxima
+        return np.add.reduceat(maxima.take(slots), starts)
+
+    def score(self, slot_of, n_slots: int, slots, sizes, thresholds) -> Iterator[tuple]:
+        """A few queries at a time: those that have a pivot, the pivots, and their full scores."""
+        list_slots = slot_of.take(self._terms)
+        reads = np.bincount(slots, minlength=n_slots).take(list_slots) * self._sizes
+        is_long = (reads > LONG_LIST_SHARE * len(sizes) * self._width) & (self._sizes > 1)
+        is_long &= np.cumsum(is_long) <= MAX_LONG_LISTS
+        long = np.flatnonzero(is_long)
+        long_impacts = self._read(long, np.arange(len(long)), len(long))
         # Above zero: one more than a short list's number. Below zero: a long list's column.
-        list_of = np.zeros(len(readers), np.int32)
-        list_of[list_slots[lists]] = np.where(is_long, -np.cumsum(is_long), lists + 1)
-        wanted = list_of.take(slot)
-
-        is_short = np.flatnonzero(wanted > 0)
-        scores = self._read(wanted[is_short] - 1, row[is_short], n_rows)
-        uses = np.zeros((n_rows, len(long)))
-        is_long = np.flatnonzero(wanted < 0)
-        uses[row[is_long], -1 - wanted[is_long]] = 1
-
-        pivots = scores >= (thresholds - uses @ self._maxima[long])[:, None]
-        rows, members = np.flatnonzero(pivots.any(axis=1)), np.flatnonzero(pivots.any(axis=0))
-        impacts = self._read(long, np.arange(len(long)), len(long))
-        if len(rows) < n_rows:
-            scores, uses = scores[rows], uses[rows]
-        if len(members) < width:
-            scores, impacts = scores[:, members], impacts[:, members]
-        scores += uses @ impacts
-        return rows, members, scores
+        list_of = np.zeros(n_slots, np.int32)
+        list_of[list_slots] = np.where(is_long, -np.cumsum(is_long), np.arange(len(reads)) + 1)
+
+        offsets = offsets_of(sizes)
+        for first in range(0, len(sizes), QUERIES_PER_STEP):
+            step = slice(first, min(first + QUERIES_PER_STEP, len(sizes)))
+            row, count = owners(sizes[step]), step.stop - first
+            wanted = list_of.take(slots[offsets[first] : offsets[step.stop]])
+            at_short, at_long = np.flatnonzero(wanted > 0), np.flatnonzero(wanted < 0)
+            scores = self._read(wanted[at_short] - 1, row[at_short], count)
+            uses = np.zeros((count, len(long)))
+            uses[row[at_long], -1 - wanted[at_long]] = 1
+
+            is_pivot = scores >= (thresholds[step] - uses @ self._maxima[long])[:, None]
+            rows, members = (np.flatnonzero(is_pivot.any(axis=axis)) for axis in (1, 0))
+            if len(rows) < count:
+                scores, uses = scores[rows], uses[rows]
+            if len(members) < self._width:
+                yield first + rows, members, scores[:, members] + uses @ long_impacts[:, members]
+            else:
+                yield first + rows, members, scores + uses @ long_impacts
 
     def _read(self, lists: np.ndarray, row: np.ndarray, n_rows: int) -> np.ndarray:
-        """A matrix of rows by block members, to which each list's impacts are added in its row."""
-        sizes = self._sizes[lists]
-        postings = ranges(self._starts[lists], sizes)
+        """A matrix of rows by members, to which each list's impacts are added in its row."""
+        sizes = self._sizes.take(lists)
+        postings = ranges(self._starts.take(lists), sizes)
         cells = np.repeat(row * self._width, sizes)
         cells += self._members.take(postings)
         sums = np.bincount(cells, self._impacts.take(postings), n_rows * self._width)

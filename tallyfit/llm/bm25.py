@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from tallyfit.llm import block_max
 from tallyfit.llm.arrays import (
+    CHUNK_BYTES,
     binary_array,
     bytes_of,
     chunk_bounds,
@@ -40,6 +41,7 @@ from tallyfit.llm.arrays import (
 from tallyfit.llm.frames import LARGE_ROWS, keyed_texts, search_shards, ship_package, stored
 from tallyfit.session import shuffle_width
 
+LOCAL_SHARDS = "documents long, words long, terms binary, df binary, shard binary"
 IMPACT_STEP = 2.0**-32
 # What a row counts towards the size of a shard or a batch besides its text.
 ROW_BYTES = 512
@@ -56,7 +58,7 @@ class TextIndex:
 
 def build_index(
     docs: DataFrame,
-    shard_bytes: int = 32 * 2**20,
+    shard_bytes: int = 20 * 2**20,
     block_size: int = 512,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -84,17 +86,18 @@ def build_index(
     ship_package(spark)
     local = stored(
         keyed_texts(docs, id_column, text_column)
-        .mapInArrow(index_shards, "documents long, words long, terms binary, df binary, shard binary")
+        .mapInArrow(index_shards, LOCAL_SHARDS)
         .withColumn("shard_id", F.monotonically_increasing_id()),
         "postings",
         **LARGE_ROWS,
     )
-    documents, words, n_shards = local.selectExpr("sum(documents)", "sum(words)", "count(*)").first()
+    totals = local.selectExpr("sum(documents)", "sum(words)", "count(*)").first()
+    documents, words, n_shards = (total or 0 for total in totals)
     filled = local.where("words > 0")
     frequencies = _global_frequencies(filled, max(n_shards, shuffle_width(spark)))
     shards = filled.join(frequencies, "shard_id").selectExpr("concat(shard, statistics) AS shard")
     return TextIndex(
-        stored(shards, "text-index", **LARGE_ROWS), documents or 0, words / documents if words else 0
+        stored(shards, "text-index", **LARGE_ROWS), documents, words / max(documents, 1)
     )
 
 
@@ -104,7 +107,7 @@ def search(
     k: int = 10,
     k1: float = 1.2,
     b: float = 0.75,
-    batch_bytes: int = 16 * 2**20,
+    batch_bytes: int = 8 * 2**20,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -119,8 +122,8 @@ def search(
 
     def make_batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for counts in _term_counts(rows, 2 * batch_bytes):
-            batch = pack_arrays(ids=counts.ids, terms=counts.terms, row=counts.row, term=counts.term)
-            yield pa.record_batch({"batch": [batch]})
+            arrays = {name: getattr(counts, name) for name in ("ids", "terms", "row", "term")}
+            yield pa.record_batch({"batch": [pack_arrays(**arrays)]})
 
     ship_package(queries.sparkSession)
     dealt = texts.repartition(math.ceil(size / batch_bytes))
@@ -187,7 +190,8 @@ class TermCounts:
     @classmethod
     def joined(cls, chunks: list["TermCounts"]) -> "TermCounts":
         """Several chunks as one, over a common list of terms."""
-        terms, renumbered = np.unique(np.concatenate([c.terms for c in chunks]), return_inverse=True)
+        all_terms = np.concatenate([c.terms for c in chunks])
+        terms, renumbered = np.unique(all_terms, return_inverse=True)
         first_rows = offsets_of([len(c.ids) for c in chunks]).tolist()
         first_terms = offsets_of([len(c.terms) for c in chunks]).tolist()
         term = np.concatenate([c.term + first for c, first in zip(chunks, first_terms)])
@@ -204,7 +208,7 @@ def _term_counts(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[Term
     """The counts of a task's texts, about ``limit`` bytes of them at a time."""
     chunks, size = [], 0
     for batch in batches:
-        for rows in chunk_bounds(batch["text"], min(limit, 4 * 2**20)):
+        for rows in chunk_bounds(batch["text"], min(limit, CHUNK_BYTES)):
             ids, texts = batch["doc_id"][rows].to_numpy().copy(), batch["text"][rows]
             chunks.append(TermCounts.of(ids, texts))
             size += texts.nbytes + ROW_BYTES * len(texts)
@@ -216,7 +220,7 @@ def _term_counts(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[Term
 
 
 def _invert(counts: TermCounts, block_size: int) -> bytes:
-    """A shard's inverted index. Like documents get near numbers, which tightens the block maxima."""
+    """A shard's inverted index. Like documents get near numbers, for tighter block maxima."""
     lengths = np.bincount(counts.row, counts.tf, len(counts.ids))
     by_likeness = np.lexsort([lengths, _vocabulary_groups(counts)])
     order, layout = block_max.lay_out(np.argsort(by_likeness)[counts.row], counts.term, block_size)
@@ -229,7 +233,7 @@ def _invert(counts: TermCounts, block_size: int) -> bytes:
     )
 
 
-def _vocabulary_groups(counts: TermCounts, groups: int = 6, n_terms: int = 256) -> np.ndarray:
+def _vocabulary_groups(counts: TermCounts, n_terms: int = 256) -> np.ndarray:
     """Group texts by their use of the commonest terms, which mostly tells languages apart."""
     common = np.argsort(-np.bincount(counts.term, counts.tf))[:n_terms]
     column_of = np.full(len(counts.terms), len(common))
@@ -238,7 +242,14 @@ def _vocabulary_groups(counts: TermCounts, groups: int = 6, n_terms: int = 256)
     usage[counts.row, column_of[counts.term]] = counts.tf
     usage = usage[:, :-1] / np.maximum(np.linalg.norm(usage[:, :-1], axis=1, keepdims=True), 1)
     _, directions = np.linalg.eigh(usage.T @ usage)
-    return np.abs(usage @ directions[:, -groups:]).argmax(axis=1)
+    # Spherical k-means, started from the signs along the main directions.
+    group = (usage @ directions[:, -4:-1] > 0) @ 2 ** np.arange(directions[:, -4:-1].shape[1])
+    for _ in range(4):
+        centres = np.equal.outer(np.unique(group), group).astype(np.float32) @ usage
+        group = (usage @ centres.T / np.maximum(np.linalg.norm(centres, axis=1), 1)).argmax(axis=1)
+    # Groups that came out alike are one language, whose texts should be sorted together.
+    centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1)
+    return (centres @ centres.T > 0.8).argmax(axis=1)[group]
 
 
 def _global_frequencies(shards: DataFrame, parts: int) -> DataFrame:
