@@ -21,7 +21,7 @@ SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with the recommended settings. Any other session gives the same results."""
+    """Start a session with the recommended settings. The library also works in any other."""
     builder = SparkSession.builder.appName("tallyfit").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
