@@ -27,9 +27,11 @@ from tallyfit.sources.workspace import pin
 
 # A text counts once towards the size of a trial for every so many shingles, and at least once.
 SHINGLES_PER_SEAT = 1000
-# With these, a bucket of 3,000 documents passes for small once in a trillion times.
+# A bucket of 3,000 documents has fewer scouts than this once in a trillion times.
 DOCUMENTS_PER_SCOUT = 64
 SCOUTS_IN_LARGE_BUCKET = 8
+# A large bucket also holds at least this fraction of all band keys, which bounds their number.
+LARGE_BUCKET_SHARE = 1e-6
 
 
 @dataclass(frozen=True)
@@ -138,19 +140,18 @@ def _circles(signed: DataFrame) -> DataFrame:
     smallest of which then leads the bucket, and their members stay where they are.
     """
     members = signed.selectExpr("doc_id", "n_shingles", "explode(bands) AS bucket")
-    large = (
-        members.where(f"pmod(hash(doc_id, 'scout'), {DOCUMENTS_PER_SCOUT}) = 0")
-        .groupBy("bucket")
-        .agg(F.min("doc_id").alias("leader"), F.count("*").alias("n"))
-        .where(f"n >= {SCOUTS_IN_LARGE_BUCKET}")
+    scouts = members.where(f"pmod(hash(doc_id, 'scout'), {DOCUMENTS_PER_SCOUT}) = 0")
+    seen = scouts.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n"))
+    least = F.greatest(
+        scouts.agg(F.count("*")).scalar() * LARGE_BUCKET_SHARE, F.lit(SCOUTS_IN_LARGE_BUCKET)
     )
-    marked = attach(members, large.drop("n"), ["bucket"])
+    large = F.broadcast(pin(seen.where(F.col("n") >= least).drop("n")))
     in_small = (
-        marked.where("leader IS NULL")
+        members.join(large, "bucket", "left_anti")
         .withColumn("leader", F.expr("min(doc_id) OVER (PARTITION BY bucket)"))
         .withColumn("last", F.expr("max(doc_id) OVER (PARTITION BY bucket)"))
     )
-    shared = in_small.where("leader != last").drop("last").union(marked.where("leader IS NOT NULL"))
+    shared = in_small.where("leader != last").drop("last").union(members.join(large, "bucket"))
     seats = F.greatest(F.max("n_shingles") / SHINGLES_PER_SEAT, F.lit(1)).alias("seats")
     return shared.groupBy("leader", "doc_id").agg(seats)
 
@@ -159,8 +160,7 @@ def _confirmed_components(
     circles: DataFrame, known_links: DataFrame, texts: DataFrame, similarity: Similarity
 ) -> DataFrame:
     """The components under the known links and all true links within any circle."""
-    wanted = attach(texts, circles.select("doc_id").distinct(), ["doc_id"], "inner")
-    candidates = pin(wanted.distinct())
+    candidates = pin(_texts_of(circles, texts).distinct())
     parts = F.ceil(F.sum("seats") / similarity.trial_size).alias("parts")
     crowded = pin(circles.groupBy("leader").agg(parts).where("parts > 1"))
 
@@ -176,10 +176,14 @@ def _confirmed_components(
         return found
 
     crowd = pin(attach(circles, crowded.select("leader"), ["leader"], "inner"))
-    crowd_texts = candidates.join(crowd, "doc_id", "left_semi")
+    crowd_texts = pin(_texts_of(crowd, candidates))
     linkable = crowd.join(_linkable(crowd_texts, similarity), "doc_id", "left_semi")
     other_trials = _remaining_trials(linkable, found, similarity)
-    return connected_components(found.union(_try(other_trials, candidates, similarity)))
+    return connected_components(found.union(_try(other_trials, crowd_texts, similarity)))
+
+
+def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
+    return attach(texts, members.select("doc_id").distinct(), ["doc_id"], "inner")
 
 
 def _linkable(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -197,7 +201,8 @@ def _linkable(texts: DataFrame, similarity: Similarity) -> DataFrame:
     limit = similarity.fraction
     isolated = (
         named.withColumn("shingles", chunked_udf(shingle, "array<long>")("text"))
-        .selectExpr("doc_id", "version", "bigint(size(shingles)) size", "explode(shingles) shingle")
+        # A plain explode would imply a filter, for which the shingles would be computed again.
+        .selectExpr("*", "bigint(size(shingles)) AS size", "explode_outer(shingles) AS shingle")
         .groupBy("shingle")
         .agg(F.count("*").alias("n"), *(F.min(c).alias(c) for c in ("doc_id", "version", "size")))
         .where("n = 1")
