@@ -9,7 +9,7 @@ from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.functions.sql_text import finite, identifier
@@ -179,7 +179,12 @@ def fit_encoding(
         counts = category_counts(df, features.categorical).take(max_slots + 1)
     if len(counts) > max_slots:
         return WideEncoding(pin(_slot_table(df, features, drop_last)))
-    counts.sort(key=lambda row: (-row.n, row.category))
+    return encoding_of(counts, features, drop_last)
+
+
+def encoding_of(counts: list[Row], features: Features, drop_last: bool) -> Encoding:
+    """The slots of ``fit_encoding``, from all the rows of ``category_counts``."""
+    counts = sorted(counts, key=lambda row: (-row.n, row.category))
     slots = []
     for column in features.categorical:
         ranked = [Slot(column, row.category) for row in counts if row.column_name == column]

@@ -3,7 +3,7 @@
 import logging
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from threading import Semaphore
@@ -12,11 +12,18 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfit.functions.sql_text import text_literal
-from tallyfit.operators.encoding import Encoding, Features, WideEncoding, fit_encoding
+from tallyfit.functions.sql_text import identifier, text_literal
+from tallyfit.operators.encoding import (
+    MAX_SLOTS,
+    Encoding,
+    Features,
+    WideEncoding,
+    encoding_of,
+    fit_encoding,
+)
+from tallyfit.operators.indexing import category_counts
 from tallyfit.operators.labels import Classes, Target
 from tallyfit.operators.splits import SPLIT_SEED, TRAIN_PERCENT, is_training_row
-from tallyfit.session import run_together
 from tallyfit.sources.tables import small_table
 from tallyfit.sources.workspace import shared_folder
 
@@ -167,27 +174,35 @@ class Examples:
 
 def class_balance(df: DataFrame, problem: Problem) -> Balance:
     """Count unusable rows and each side's classes in one scan, and choose the positive class."""
-    cells = (
-        df.groupBy(
-            problem.is_usable().alias("usable"),
-            problem.is_training().alias("training"),
-            problem.target.counted_class().alias("value"),
-        )
-        .agg(F.expr("count(*) AS n"))
-        .collect()
+    return _balance(dict(df.groupBy(_destination(problem)).count().collect()), problem)
+
+
+def _destination(problem: Problem) -> Column:
+    """Where a row goes: 'no key', 'aside', or its side and the number of its class, as 'test 2'."""
+    matches = [F.col(problem.target.column) == value for value in problem.target.counted]
+    number = F.array_position(F.array(*matches), True)
+    side = F.when(problem.is_training(), "train ").otherwise("test ")
+    return (
+        F.when(F.col(identifier(problem.key)).isNull(), "no key")
+        .when(~problem.is_usable(), "aside")
+        .otherwise(F.concat(side, number.cast("string")))
+    )
+
+
+def _balance(counts: Mapping[str, int], problem: Problem) -> Balance:
+    if "no key" in counts:
+        raise ValueError(f"The key {problem.key} is null in some rows")
+    values = list(enumerate([None, *problem.target.counted]))
+    train, test = (
+        Counter({value: counts.get(f"{side} {number}", 0) for number, value in values})
+        for side in ("train", "test")
     )
-    train, test = Counter(), Counter()
-    for cell in cells:
-        if cell.training is None:
-            raise ValueError(f"The key {problem.key} is null in some rows")
-        if cell.usable:
-            (train if cell.training else test)[cell.value] = cell.n
     positive = problem.target.choose_positive(train + test)
     balance = Balance(
         positive,
         train=Side(train.total(), train[positive]),
         test=Side(test.total(), test[positive]),
-        set_aside=sum(cell.n for cell in cells if not cell.usable),
+        set_aside=counts.get("aside", 0),
     )
     log.info(
         "%d training rows, %d test rows, %d unusable rows set aside",
@@ -225,7 +240,7 @@ def set_aside_reasons(df: DataFrame, problem: Problem) -> DataFrame:
 
 
 def prepare(df: DataFrame, problem: Problem, fit_on: Literal["train", "all"] = "train") -> Examples:
-    """Count the classes and fit the encoding.
+    """Count the classes and fit the encoding, in one scan unless the vocabulary is huge.
 
     With ``fit_on="train"`` every category of the training rows gets a slot, which suits a model
     that will meet new data. With ``"all"`` the categories come from all usable rows and each
@@ -233,17 +248,18 @@ def prepare(df: DataFrame, problem: Problem, fit_on: Literal["train", "all"] = "
     """
     if fit_on not in ("train", "all"):
         raise ValueError(f"fit_on must be 'train' or 'all', not {fit_on!r}")
-    seen = df.where(problem.is_usable())
-    if fit_on == "train":
-        seen = seen.where(problem.is_training())
-    encoding, balance = run_together(
-        df.sparkSession,
-        [
-            lambda: fit_encoding(seen, problem.features, drop_last=fit_on == "all"),
-            lambda: class_balance(df, problem),
-        ],
-    )
-    return Examples(df, problem, encoding, balance)
+    marked = df.withColumn("_destination", _destination(problem))
+    destination, features, drop_last = F.col("_destination"), problem.features, fit_on == "all"
+    is_seen = destination != "aside" if drop_last else destination.startswith("train")
+    seen = [F.when(is_seen, F.col(identifier(c))).alias(c) for c in features.categorical]
+    # The destination is counted like one more category column.
+    counted = marked.select(destination, *seen)
+    counts = category_counts(counted, counted.columns).take(MAX_SLOTS + 1)
+    if len(counts) > MAX_SLOTS:
+        encoding = fit_encoding(marked.where(is_seen), features, drop_last)
+        return Examples(df, problem, encoding, class_balance(df, problem))
+    sizes = {row.category: row.n for row in counts if row.column_name == "_destination"}
+    return Examples(df, problem, encoding_of(counts, features, drop_last), _balance(sizes, problem))
 
 
 def _place(rows: DataFrame, key: str, count: int) -> DataFrame:

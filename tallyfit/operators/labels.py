@@ -67,9 +67,10 @@ class Target:
         """1 for the positive value, 0 for any other accepted value, else null."""
         return F.when(self.is_known(), (F.col(self.column) == positive).cast("double"))
 
-    def counted_class(self) -> Column:
-        """The value to group by for ``choose_positive``. It takes at most three values."""
-        return F.when(F.col(self.column).isin(*self.classes or [self.positive]), F.col(self.column))
+    @property
+    def counted(self) -> tuple[str, ...]:
+        """The one or two values whose rows ``choose_positive`` needs counted."""
+        return self.classes or (self.positive,)
 
     def choose_positive(self, counts: Mapping[str, int]) -> str:
         """The value that gets label 1; of two equally rare classes, the later in text order."""
@@ -80,5 +81,6 @@ class Target:
 
 def with_label(df: DataFrame, target: Target) -> DataFrame:
     """Add ``label``, counting the classes over all rows to find the rarer."""
-    counts = dict(df.groupBy(target.counted_class()).count().collect())
+    counted = df.where(F.col(target.column).isin(*target.counted))
+    counts = dict(counted.groupBy(target.column).count().collect())
     return df.withColumn("label", target.label(target.choose_positive(counts)))

@@ -174,8 +174,7 @@ def held_out_report(examples: Examples, classifier: Classifier) -> DataFrame:
     """One row with the sizes of the split and the classifier's figures on the test rows."""
     return evaluate({classifier.kind: classifier}, examples.test()).selectExpr(
         f"{examples.balance.train.n}L AS n_train",
-        "n AS n_test",
-        "tp + fn AS test_positives",
+        *_test_size(examples),
         *MAIN_FIGURES,
         *FURTHER_FIGURES,
     )
@@ -184,10 +183,15 @@ def held_out_report(examples: Examples, classifier: Classifier) -> DataFrame:
 def comparison(examples: Examples, classifiers: dict[str, Classifier]) -> DataFrame:
     """One row per named classifier with its main figures on the test rows."""
     return evaluate(classifiers, examples.test()).selectExpr(
-        "model", "n AS n_test", "tp + fn AS test_positives", *MAIN_FIGURES
+        "model", *_test_size(examples), *MAIN_FIGURES
     )
 
 
+def _test_size(examples: Examples) -> list[str]:
+    test = examples.balance.test
+    return [f"{test.n}L AS n_test", f"{test.positives}L AS test_positives"]
+
+
 def _fit(spark: SparkSession, data_dir: str, kind: Kind) -> tuple[Examples, Classifier]:
     examples = census.income_examples(spark, data_dir)
     with examples.training() as training:

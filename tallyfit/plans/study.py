@@ -115,7 +115,7 @@ def _model(people: DataFrame) -> dict[str, DataFrame]:
             "model",
             f"{n_train + n_test}L AS n_usable",
             f"{n_train}L AS n_train",
-            "n AS n_test",
+            f"{n_test}L AS n_test",
             *MAIN_FIGURES,
         ),
     }
