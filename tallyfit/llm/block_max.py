@@ -2,7 +2,8 @@
 
 All posting lists are cut at the same document numbers, and each piece knows its highest impact
 (Ding and Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes", 2011). Every query keeps
-a threshold: its k-th best score so far. The queries walk through the blocks together, and in each:
+a threshold: its k-th best score so far. Each starts in the block with its highest bound; then the
+queries walk through the other blocks together. In each block:
 
 1. A query whose block maxima add up to less than its threshold skips the block unopened.
 2. The others read their short lists. A document is a pivot if that partial score and the block
@@ -14,7 +15,7 @@ The bounds are never below a true score and ties are kept, so the result is exac
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 
@@ -57,10 +58,13 @@ class Shard:
         # How many (query, block) pairs there were, and how many got past each of the two tests.
         self.work = Counter()
 
-    def top_k(self, query: np.ndarray, term: np.ndarray, k: int) -> list[np.ndarray]:
+    def top_k(
+        self, query: np.ndarray, term: np.ndarray, floors: np.ndarray, k: int
+    ) -> list[np.ndarray]:
         """The arrays of query, document id and score for each query's ``k`` best documents.
 
-        The arguments list each query's distinct terms, grouped by query number.
+        ``query`` and ``term`` list each query's distinct terms, grouped by query number. Scores
+        below a query's entry in ``floors`` are known to be of no use.
         """
         starts = run_starts(query)
         sizes = np.diff(starts, append=len(query))
@@ -71,11 +75,13 @@ class Shard:
         bounds = [block.bounds(slot_of, n_slots, slots, starts) for block in self._blocks]
 
         # Starting just above zero keeps out documents that have none of a query's terms.
-        best = np.full((len(starts), k), np.finfo(float).tiny)
+        best = np.maximum(floors[query[starts], None], np.full(k, np.finfo(float).tiny))
         found = [(starts[:0], starts[:0], np.zeros(0))]
-        for number in np.argsort([-bound.max(initial=0) for bound in bounds], kind="stable"):
-            block, live = self._blocks[number], np.flatnonzero(bounds[number] >= best[:, 0])
-            self.work.update(blocks=len(starts), opened=len(live))
+        most_promising = np.argmax(bounds, axis=0)
+        for is_first, (number, block) in product([True, False], enumerate(self._blocks)):
+            due = (most_promising == number) == is_first
+            live = np.flatnonzero(due & (bounds[number] >= best[:, 0]))
+            self.work.update(blocks=int(due.sum()), opened=len(live))
             if not len(live):
                 continue
             own_slots = slots.take(ranges(starts[live], sizes[live]))

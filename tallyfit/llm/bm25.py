@@ -4,6 +4,9 @@ Documents are indexed in shards where they lie, so no text is shuffled. Only eac
 counts travel: they are added up over the corpus and handed back, and every shard then scores with
 the global statistics. ``block_max`` finds the best hits of each shard, and those are merged.
 
+Shards are searched in waves that grow fourfold. A query's k-th best score so far is its starting
+threshold in the next wave, so most shards return nothing for it.
+
 A term is a lower-cased run of letters, marks and digits, held as a 64-bit hash. A document scores
 the sum, over the query's distinct terms, of::
 
@@ -14,7 +17,7 @@ copies tie exactly and the result does not depend on the sharding.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,7 +25,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfit.llm import block_max
@@ -38,8 +41,17 @@ from tallyfit.llm.arrays import (
     ranges,
     run_starts,
 )
-from tallyfit.llm.frames import LARGE_ROWS, keyed_texts, search_shards, ship_package, stored
+from tallyfit.llm.frames import (
+    HITS,
+    LARGE_ROWS,
+    best_hits,
+    keyed_texts,
+    search_shards,
+    ship_package,
+    stored,
+)
 from tallyfit.session import shuffle_width
+from tallyfit.sources.tables import small_table
 
 LOCAL_SHARDS = "documents long, words long, terms binary, df binary, shard binary"
 IMPACT_STEP = 2.0**-32
@@ -49,7 +61,7 @@ ROW_BYTES = 512
 
 @dataclass(frozen=True)
 class TextIndex:
-    """One row per shard, and the number and mean length of all documents."""
+    """One row per shard with its ``wave``, and the number and mean length of all documents."""
 
     shards: DataFrame
     n_documents: int
@@ -95,9 +107,14 @@ def build_index(
     documents, words, n_shards = (total or 0 for total in totals)
     filled = local.where("words > 0")
     frequencies = _global_frequencies(filled, max(n_shards, shuffle_width(spark)))
-    shards = filled.join(frequencies, "shard_id").selectExpr("concat(shard, statistics) AS shard")
+    number = F.row_number().over(Window.orderBy(F.desc("words"), "shard_id"))
+    wave = F.ceil(F.log2(F.greatest(number, F.lit(4))) / 2)
+    waves = filled.select("shard_id", wave.alias("wave"))
+    shards = filled.join(frequencies.join(waves, "shard_id"), "shard_id").selectExpr(
+        "concat(shard, statistics) AS shard", "wave"
+    )
     return TextIndex(
-        stored(shards, "text-index", **LARGE_ROWS), documents, words / max(documents, 1)
+        stored(shards, "text-index", "wave", **LARGE_ROWS), documents, words / max(documents, 1)
     )
 
 
@@ -107,7 +124,7 @@ def search(
     k: int = 10,
     k1: float = 1.2,
     b: float = 0.75,
-    batch_bytes: int = 8 * 2**20,
+    batch_bytes: int = 16 * 2**20,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -117,20 +134,16 @@ def search(
     query are hits, so a null or empty query has none. Queries without an id are ignored, and the
     hits of queries that share one are ranked together.
     """
-    texts = keyed_texts(queries, id_column, text_column)
-    size = texts.selectExpr(f"coalesce(sum(octet_length(text) + {ROW_BYTES}), 1)").first()[0]
-
-    def make_batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for counts in _term_counts(rows, 2 * batch_bytes):
-            arrays = {name: getattr(counts, name) for name in ("ids", "terms", "row", "term")}
-            yield pa.record_batch({"batch": [pack_arrays(**arrays)]})
-
-    ship_package(queries.sparkSession)
-    dealt = texts.repartition(math.ceil(size / batch_bytes))
-    batches = stored(dealt.mapInArrow(make_batches, "batch binary"), "queries", **LARGE_ROWS)
     scorer = Scorer(index.n_documents, index.mean_length, k1, b)
-    hits = search_shards(index.shards, batches, partial(scorer.search_shard, k=k), k)
-    return hits.withColumnRenamed("hit_id", "doc_id")
+    best = best_hits(small_table(queries.sparkSession, [], HITS), k)
+    texts = stored(keyed_texts(queries, id_column, text_column), "queries")
+    for (wave,) in sorted(index.shards.select("wave").distinct().collect()):
+        floors = best.where(f"rank = {k}").selectExpr("query_id AS doc_id", "score AS floor")
+        batches = _batches(texts, floors, batch_bytes)
+        shards = index.shards.where(f"wave = {wave}").select("shard")
+        hits = search_shards(shards, batches, partial(scorer.search_shard, k=k))
+        best = stored(best_hits(hits.union(best.drop("rank")), k), "hits")
+    return best.withColumnRenamed("hit_id", "doc_id")
 
 
 @dataclass(frozen=True)
@@ -155,7 +168,8 @@ class Scorer:
     def search_shard(self, shard: dict, batch: dict, k: int) -> list[np.ndarray]:
         """The best hits of a batch of queries in one shard."""
         term = pd.Index(shard["terms"]).get_indexer(batch["terms"])[batch["term"]]
-        row, *hits = self.open_shard(shard).top_k(batch["row"][term >= 0], term[term >= 0], k)
+        asked = owners(batch["sizes"])[term >= 0], term[term >= 0]
+        row, *hits = self.open_shard(shard).top_k(*asked, batch["floors"], k)
         return [batch["ids"][row], *hits]
 
 
@@ -204,7 +218,7 @@ class TermCounts:
         )
 
 
-def _term_counts(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[TermCounts]:
+def _term_counts(batches: Iterable[pa.RecordBatch], limit: float) -> Iterator[TermCounts]:
     """The counts of a task's texts, about ``limit`` bytes of them at a time."""
     chunks, size = [], 0
     for batch in batches:
@@ -219,6 +233,27 @@ def _term_counts(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[Term
         yield TermCounts.joined(chunks)
 
 
+def _batches(texts: DataFrame, floors: DataFrame, batch_bytes: int) -> DataFrame:
+    """The queries' terms and starting thresholds, one row per batch."""
+
+    def pack(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = list(rows)
+        for counts in _term_counts(rows, math.inf):
+            batch = pack_arrays(
+                ids=counts.ids,
+                floors=np.concatenate([part["floor"].fill_null(0).to_numpy() for part in rows]),
+                sizes=np.bincount(counts.row, minlength=len(counts.ids)),
+                terms=counts.terms,
+                term=counts.term,
+            )
+            yield pa.record_batch({"batch": [batch]})
+
+    ship_package(texts.sparkSession)
+    size = texts.selectExpr(f"coalesce(sum(octet_length(text) + {ROW_BYTES}), 1)").first()[0]
+    dealt = texts.join(floors, "doc_id", "left").repartition(math.ceil(size / batch_bytes))
+    return stored(dealt.mapInArrow(pack, "batch binary"), "query-batches", **LARGE_ROWS)
+
+
 def _invert(counts: TermCounts, block_size: int) -> bytes:
     """A shard's inverted index. Like documents get near numbers, for tighter block maxima."""
     lengths = np.bincount(counts.row, counts.tf, len(counts.ids))
@@ -258,18 +293,18 @@ def _global_frequencies(shards: DataFrame, parts: int) -> DataFrame:
     Sorted term hashes are cut into ``parts`` equal ranges. A range meets once from every shard, so
     a term that is in every document weighs no more than one that is in every shard once.
     """
-    parts = min(parts, 4096)
-    cuts = np.array([2**64 * part // parts for part in range(1, parts)], np.uint64)
+    part_width = np.uint64((2**64 - 1) // parts)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for shard_id, terms, df in zip(*batch.columns):
                 terms, df = (np.frombuffer(c.as_buffer(), np.uint64) for c in (terms, df))
-                bounds = np.concatenate([[0], terms.searchsorted(cuts), [len(terms)]])
+                starts = run_starts(part := (terms // part_width).astype(np.int64))
+                bounds = np.append(starts, len(terms))
                 yield pa.record_batch(
                     {
-                        "shard_id": pa.repeat(shard_id, parts),
-                        "part": np.arange(parts),
+                        "shard_id": pa.repeat(shard_id, len(starts)),
+                        "part": part[starts],
                         "df": binary_array(df, bounds),
                         "terms": binary_array(terms, bounds),
                     }

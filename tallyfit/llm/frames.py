@@ -23,6 +23,8 @@ LARGE_ROWS = {
     "parquet.column.statistics.enabled": "false",
 }
 
+HITS = "query_id long, hit_id long, score double"
+
 _shipped = weakref.WeakSet()
 
 
@@ -80,11 +82,11 @@ def with_fields(df: DataFrame, struct: Column, names: Sequence[str]) -> DataFram
     return df.withColumns({name: struct[name] for name in names})
 
 
-def stored(df: DataFrame, purpose: str, **options: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, *partition_by: str, **options: str) -> DataFrame:
     """Compute the rows once, into a table in the shared folder whose columns can be read singly."""
     spark = df.sparkSession
     path = f"{scratch_folder(spark, purpose)}/rows"
-    df.write.options(compression="zstd", **options).parquet(path)
+    df.write.options(compression="zstd", **options).parquet(path, partitionBy=[*partition_by])
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -111,20 +113,14 @@ def first_per_group(
 
 
 def search_shards(
-    shards: DataFrame,
-    batches: DataFrame,
-    search: Callable[[dict, dict], list[np.ndarray]],
-    k: int,
+    shards: DataFrame, batches: DataFrame, search: Callable[[dict, dict], list[np.ndarray]]
 ) -> DataFrame:
-    """Run every batch of queries against every shard of an index, and merge the best hits.
+    """Run every batch of queries against every shard of an index.
 
     Each side is a stored table whose rows are a ``shard`` or a ``batch`` of packed arrays. Tasks
     read the two from storage, so neither is shuffled or broadcast. ``search`` gets the arrays of
-    both and returns those of query id, hit id and score. The result has ``query_id``, ``rank``,
-    ``hit_id`` and ``score``, highest score first and ties to the smaller id.
+    both and returns those of the result's ``query_id``, ``hit_id`` and ``score``.
     """
-    if k < 1:
-        raise ValueError("k must be at least 1")
 
     def search_each(tiles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pairs in tiles:
@@ -134,6 +130,12 @@ def search_shards(
 
     ship_package(shards.sparkSession)
     tiles = shards.hint("shuffle_replicate_nl").join(batches)
-    hits = tiles.mapInArrow(search_each, "query_id long, hit_id long, score double")
+    return tiles.mapInArrow(search_each, HITS)
+
+
+def best_hits(hits: DataFrame, k: int) -> DataFrame:
+    """Each query's ``k`` highest scores with their ``rank``. Ties go to the smaller id."""
+    if k < 1:
+        raise ValueError("k must be at least 1")
     best = first_per_group(hits, ["query_id"], [F.desc("score"), "hit_id"], k)
     return best.select("query_id", "rank", "hit_id", "score")

@@ -19,7 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.llm.arrays import offsets_of, owners, pack_arrays, ranges
-from tallyfit.llm.frames import LARGE_ROWS, column, sample_rows, search_shards, ship_package, stored
+from tallyfit.llm.frames import (
+    LARGE_ROWS,
+    best_hits,
+    column,
+    sample_rows,
+    search_shards,
+    ship_package,
+    stored,
+)
 
 VECTORS_PER_STEP = 1024
 
@@ -116,8 +124,8 @@ def search(
         return [np.concatenate(values) for values in zip(*hits)]
 
     batches = _in_groups(usable, count / batch_size).applyInArrow(describe, "batch binary")
-    hits = search_shards(index.shards, stored(batches, "queries", **LARGE_ROWS), search_shard, k)
-    return hits.withColumnRenamed("hit_id", "vec_id")
+    hits = search_shards(index.shards, stored(batches, "queries", **LARGE_ROWS), search_shard)
+    return best_hits(hits, k).withColumnRenamed("hit_id", "vec_id")
 
 
 def measure_recall(index: PermutationIndex, queries: DataFrame, **options) -> float:

@@ -49,7 +49,7 @@ def test_pruning_skips_most_blocks_and_changes_no_hit(seed, many_ties):
     shard = block_max.Shard(layout, weights[doc, term][order], ids, 400)
 
     asked = draw.random((60, 400)) < 0.5 / np.arange(1, 401)
-    found = zip(*shard.top_k(*np.nonzero(asked), k=3))
+    found = zip(*shard.top_k(*np.nonzero(asked), floors=np.zeros(60), k=3))
     assert list(found) == [
         (query, ids[hit], scores[hit])
         for query, scores in enumerate(asked @ weights.T)
@@ -65,7 +65,7 @@ def test_shards_merge_to_the_exact_global_result(spark):
     docs = [*enumerate(texts + [prose(7, 8)] * 30), (3, "x"), (None, "x")]
     queries = [*docs[:20], *docs[20:400:15], (-1, "unheard of"), (-2, "LO lo, Lo!")]
     index = bm25.build_index(documents(spark, docs), shard_bytes=30_000, block_size=16)
-    assert index.shards.count() > 3
+    assert index.shards.select("wave").distinct().count() > 1
     found = bm25.search(index, documents(spark, queries), k=7, batch_bytes=150_000)
     assert_same_hits(found, brute_force(docs, queries, 7))
 
