@@ -5,9 +5,11 @@ Ids travel packed: one binary value per text, of little-endian unsigned 32-bit i
 
 import json
 import os
+import re
 import string
+import struct
 from collections.abc import Callable, Iterable, Sequence
-from functools import lru_cache
+from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -27,8 +29,9 @@ NOWHERE, BEFORE, BETWEEN = range(3)
 # First bytes of the white space characters outside ASCII, in UTF-8.
 WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 # Normalizing and splitting steps that treat a word alike whatever surrounds it.
-WORDWISE_STEPS = ("NFC", "NFD", "Lowercase", "ByteLevel", "Replace", "Split")
+WORDWISE_STEPS = ("NFC", "Lowercase", "ByteLevel", "Replace", "Split")
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -86,20 +89,30 @@ class WordEncoder:
         for start in range(0, len(new), WORDS_PER_CALL):
             positions = new[start : start + WORDS_PER_CALL]
             for at, ids in zip(positions, self._encode([words[at].decode() for at in positions])):
-                found[at] = self._known[words[at]] = np.asarray(ids, ID).tobytes()
+                found[at] = self._known[words[at]] = struct.pack(f"<{len(ids)}I", *ids)
                 self._known_bytes += CACHE_ENTRY_BYTES + len(words[at]) + len(found[at])
         return pa.array(found, pa.large_binary())
 
 
 @lru_cache(maxsize=1)
 def library_encoder(definition: str) -> WordEncoder:
-    """This process's encoder over the tokenizers library."""
-    tokenizer = Tokenizer.from_str(definition)
+    """This process's encoder over the tokenizers library.
 
-    def encode(words: list[str]) -> list[list[int]]:
-        return [tokenizer.encode(word, add_special_tokens=False).ids for word in words]
+    A word of Latin letters is one piece to the splitting rules, and is normalized letter by letter.
+    So it goes straight to the library's model, which takes a third of the time.
+    """
+    config, tokenizer = json.loads(definition), Tokenizer.from_str(definition)
+    has_shortcut = _works_word_by_word(config) and not any(
+        LATIN_WORD.fullmatch(token["content"]) for token in config["added_tokens"]
+    )
+    spelling, model = _latin_spelling(tokenizer) if has_shortcut else {}, tokenizer.model
 
-    return WordEncoder(json.loads(definition), encode)
+    def encode(word: str) -> list[int]:
+        if has_shortcut and LATIN_WORD.fullmatch(word):
+            return [token.id for token in model.tokenize(word.translate(spelling))]
+        return tokenizer.encode(word, add_special_tokens=False).ids
+
+    return WordEncoder(config, partial(map, encode))
 
 
 def id_lists(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -127,6 +140,18 @@ def unpack_ids(packed: Column) -> Column:
     return chunked_udf(unpack, "array<int>")(packed)
 
 
+def _latin_spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """What each Latin letter, and a space before a word, has become when it reaches the model."""
+
+    def prepared(word: str) -> str:
+        normalized = tokenizer.normalizer.normalize_str(word) if tokenizer.normalizer else word
+        [(piece, _)] = tokenizer.pre_tokenizer.pre_tokenize_str(normalized)
+        return piece
+
+    letters = {c: prepared(c) for c in map(chr, range(256)) if LATIN_WORD.fullmatch(c)}
+    return str.maketrans(letters | {" ": prepared(" a").removesuffix(letters["a"])})
+
+
 def _safe_cuts(config: dict) -> np.ndarray:
     """For each two bytes, where at them a text may be cut without changing its ids."""
     safe = np.full((256, 256), NOWHERE, np.uint8)

@@ -16,6 +16,7 @@ from tests.support import column, final_plan
 
 TOKENIZERS = [jobs.WORD_TOKENIZER, jobs.BYTE_TOKENIZER]
 FRAGMENTS = [*"ab sT'.<|=9 \n\t\u00a0\u2003\u0301\u0338é語", "  ", "'s", "the", "<|endoftext|>"]
+FRAGMENTS += ["Ñß", "ÿ×"]
 
 
 def jumbles(count: int) -> list[str]:
