@@ -19,7 +19,8 @@ from tallyfit.sources.workspace import pin
 
 SLICE = ("_slice", "_task")
 URNS_PER_SLICE = 100
-URNS_PER_TASK = 4096
+# The first tasks fill more urns, so that a table of few partitions is sampled well too.
+URNS_PER_TASK = "greatest(64, least(4096, 32768 DIV (1 + spark_partition_id())))"
 
 
 def with_few_sketches(df: DataFrame) -> DataFrame:
@@ -39,12 +40,11 @@ def even_cuts(df: DataFrame, column: str) -> list[float]:
     sample grows with the table. Cuts only balance the work: any list gives the same totals.
     """
     slices = shuffle_width(df.sparkSession)
-    urns = URNS_PER_SLICE * slices
-    reach = min(urns, URNS_PER_TASK)
+    draw = f"xxhash64(spark_partition_id(), floor(rand(1) * {URNS_PER_TASK}))"
     sample = (
         df.selectExpr(
             f"double({identifier(column)}) AS value",
-            f"floor((spark_partition_id() + rand(1)) * {reach}) % {urns} AS urn",
+            f"pmod({draw}, {URNS_PER_SLICE * slices}) AS urn",
             "xxhash64(monotonically_increasing_id()) AS lot",
         )
         .where("value IS NOT NULL AND NOT isnan(value)")
