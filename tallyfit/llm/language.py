@@ -6,6 +6,7 @@ first. A document gets the language whose profile its own n-grams are least out
 with a boundary mark at each end, and are held as 64-bit hashes.
 """
 
+import re
 import sys
 import unicodedata
 from collections.abc import Iterator
@@ -32,7 +33,8 @@ from tallyfit.llm.frames import (
 UNDETERMINED = "und"
 BOUNDARY = ord(" ")
 HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
-COUNTING_BYTES = 2**19
+# Long texts are counted in stretches that end between words.
+STRETCH = re.compile(r".{1,262144}\S*", re.DOTALL)
 # A language's n-grams are ranked in this many parts first, so that no task sorts them all.
 RANKING_PARTS = 32
 
@@ -65,13 +67,10 @@ def fit_profiles(
         for batch in batches:
             for language in batch["lang"].unique():
                 texts = batch["text"].filter(pc.equal(batch["lang"], language))
-                parts = [
-                    pa.table(count_grams(" ".join(as_list(texts[rows])), max_n), ["gram", "n"])
-                    for rows in chunk_bounds(texts, COUNTING_BYTES)
-                ]
-                by_gram = pa.concat_tables(parts).group_by("gram", use_threads=False)
-                sums = by_gram.aggregate([("n", "sum")]).select(["gram", "n_sum"])
-                yield from sums.append_column("lang", pa.repeat(language, len(sums))).to_batches()
+                joined = (" ".join(as_list(texts[rows])) for rows in chunk_bounds(texts))
+                grams, counts = _added_up([count_grams(text, max_n) for text in joined])
+                columns = [pa.repeat(language, len(grams)), grams, counts]
+                yield pa.record_batch(columns, names=["lang", "gram", "n"])
 
     ship_package(docs.sparkSession)
     counts = (
@@ -79,9 +78,9 @@ def fit_profiles(
             column(language_column).cast("string").alias("lang"), text_of(text_column).alias("text")
         )
         .where("lang IS NOT NULL")
-        .mapInArrow(count, "gram long, n_sum long, lang string")
+        .mapInArrow(count, "lang string, gram long, n long")
         .groupBy("lang", "gram")
-        .agg(F.sum("n_sum").alias("n"))
+        .agg(F.sum("n").alias("n"))
     )
     order = [F.desc("n"), "gram"]
     part = F.pmod(F.hash("gram"), F.lit(RANKING_PARTS))
@@ -121,6 +120,18 @@ def identify(
 
 def count_grams(text: str, max_n: int) -> list[np.ndarray]:
     """The hashes of a text's distinct n-grams, ascending, and how often each occurs."""
+    return _added_up([_count_stretch(stretch, max_n) for stretch in STRETCH.findall(text or " ")])
+
+
+def _added_up(parts: list[list[np.ndarray]]) -> list[np.ndarray]:
+    if len(parts) == 1:
+        return parts[0]
+    grams, counts = map(np.concatenate, zip(*parts))
+    distinct, number = np.unique(grams, return_inverse=True)
+    return [distinct, np.bincount(number, counts).astype(np.int64)]
+
+
+def _count_stretch(text: str, max_n: int) -> list[np.ndarray]:
     composed = unicodedata.normalize("NFC", f" {text} ")
     codes = _folding()[np.frombuffer(composed.encode("utf-32-le"), "<u4")].astype(np.uint64)
     in_word = codes != BOUNDARY

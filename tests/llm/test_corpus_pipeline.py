@@ -8,7 +8,9 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from tallyfit.llm import jobs
 from tallyfit.llm.tokenizing import ID, tokenizer_file
+from tallyfit.sources.tables import small_table
 from tests.llm.odd_rows import prose
+from tests.support import assert_same_rows
 
 SCHEMA = pa.schema(
     {"doc_id": "int64", "text": "string", "lang": "string", "n_chars": "int64"}
@@ -52,3 +54,13 @@ def test_every_stage_takes_effect_and_clean_documents_come_through(spark, tmp_pa
 
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_documents(tmp_path, [])).collect() == []
+
+
+def test_each_stage_takes_rows_that_are_null_throughout(spark):
+    rows = [(None,) * 4, (None,) * 4, (1, "", None, None), (2, "unlabelled words", None, None)]
+    docs = small_table(spark, rows, "doc_id long, text string, lang string, n_chars long")
+    results = [stage(spark, docs, "").collect() for _, stage in corpus_pipeline.STAGES]
+    assert results[0] == rows[3:]
+    assert_same_rows(results[1], rows)
+    assert_same_rows(results[2], rows)
+    assert sorted(piece.doc_tokens > 1 for piece in results[3]) == [False] * 3 + [True]

@@ -51,7 +51,7 @@ def profiles(spark):
 
 
 def test_scores_are_out_of_place_distances(spark, profiles):
-    texts = ["They are in the garden.", "Die Kinder sind hier!", "x", "the die " * 3, prose(1, 500)]
+    texts = ["They are in the garden.", "Die Kinder sind hier!", "x", prose(1, 60_000)]
     known = {
         name: plain_profile(" ".join(text for lang, text in TRAINING if lang == name), SIZE)
         for name in ("de", "en")
