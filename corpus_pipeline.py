@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in four stages.
 
 Each stage is a function of (spark, docs, sf_dir) that works on all that the one before it kept.
-All but the last return the columns of ``documents``.
+All but the last return the columns of ``documents``, extra ones included whatever their names.
+Texts of any length are read whole, and an empty table gives an empty result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,19 +17,31 @@ MIN_LANGUAGE_SCORE = 0.1
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters, and those that resemble none of the corpus's languages."""
+    """Drop documents without letters, and those that resemble none of the corpus's languages.
+
+    Null and empty texts go. Each row is judged by its text alone, so repeated rows share their
+    fate and a tie between two languages stays. If no text has a ``lang``, a letter is enough.
+    """
     profiles = language.fit_profiles(docs.where(~jobs.is_held_out()))
+    if not profiles.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     judged = language.identify(docs.select("text", F.struct("*").alias("row")), profiles)
     return judged.where(F.col("score") >= MIN_LANGUAGE_SCORE).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose five-word shingles overlap by 0.8 or more."""
+    """Keep the first document of each group whose five-word shingles overlap by 0.8 or more.
+
+    Of rows that share an id, one stays. Rows without an id or without words are in no group.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every credential, and bring ``n_chars`` up to date where a text has changed."""
+    """Mask every credential, and bring ``n_chars`` up to date where a text has changed.
+
+    Every row stays, and one without a secret, null or empty text included, stays as it is.
+    """
     rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
     masked = secret_scan.redact(rows, secret_scan.fit_tagger(rows))
     row, text = F.col("row"), F.col("text")
@@ -38,7 +51,10 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize and pack into sequences of 2048 ids: one row per piece, with its packed ``ids``."""
+    """Tokenize and pack into sequences of 2048 ids: one row per piece, with its packed ``ids``.
+
+    Each row is packed by itself, whatever its id. A null or empty text is just the end id.
+    """
     return jobs.packed_pieces(docs)
 
 
