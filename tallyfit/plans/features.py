@@ -15,7 +15,7 @@ from tallyfit.operators.splits import with_keyed_split, with_random_split
 from tallyfit.plans import census
 from tallyfit.plans.census import FEATURES, INCOME_PROBLEM
 from tallyfit.sources.tables import read_table
-from tallyfit.sources.workspace import new_work_folder
+from tallyfit.sources.workspace import scratch_folder
 
 
 def index_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def build_feature_table(spark: SparkSession, data_dir: str, folder: str | None =
     ``load_encoding`` and ``load_classes`` restore them.
     """
     examples = census.income_examples(spark, data_dir)
-    folder = folder or new_work_folder(spark, "encoding")
+    folder = folder or scratch_folder(spark, "encoding")
     save_encoding(spark, examples.encoding, folder, examples.classes)
     encoded = examples.encoding.with_sparse_columns(examples.labelled())
     table = encoded.select("row_id", "label", *SPARSE_COLUMNS, *census.FIELDS)

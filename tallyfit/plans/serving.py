@@ -20,7 +20,7 @@ from tallyfit.operators.training import LEARNERS, Kind, train
 from tallyfit.plans import census
 from tallyfit.session import run_together
 from tallyfit.sources.model_store import ModelStore
-from tallyfit.sources.workspace import new_work_folder, pin
+from tallyfit.sources.workspace import scratch_folder, pin
 
 
 def score_saved_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def train_save_score_new(
 
     The two halves share nothing but the folder, so they can run days apart.
     """
-    folder = folder or new_work_folder(spark, "model")
+    folder = folder or scratch_folder(spark, "model")
     store = train_and_save(census.records(spark, data_dir), ["logistic"], folder)
     return score_arrivals(census.arrivals(spark, data_dir), store, "logistic").drop("model_id")
 
@@ -79,7 +79,7 @@ def retrain_saved_models(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
     """Train all three kinds of model, save them in ``folder``, and score the arrivals with each."""
-    folder = folder or new_work_folder(spark, "models")
+    folder = folder or scratch_folder(spark, "models")
     store = train_and_save(census.records(spark, data_dir), list(LEARNERS), folder)
     arrivals = census.arrivals(spark, data_dir)
     return _with_count(_score_with_all(arrivals, store, "record_id"), "record_id", arrivals)

@@ -18,7 +18,7 @@ from tallyfit.session import run_together
 from tallyfit.sources.csv_files import register_csv_table
 from tallyfit.sources.tables import small_table
 from tallyfit.sources.versions import VersionedFolder
-from tallyfit.sources.workspace import new_work_folder, scratch_folder, temporary_work_folder
+from tallyfit.sources.workspace import scratch_folder, temporary_work_folder
 
 
 def income_study(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -28,7 +28,7 @@ def income_study(spark: SparkSession, data_dir: str, folder: str | None = None)
     """
     files = f"{scratch_folder(spark, 'extracts')}/files"
     options = census.restore_extracts(spark, data_dir, files, header=True)
-    results = run_study(spark, files, folder or new_work_folder(spark, "study"), **options)
+    results = run_study(spark, files, folder or scratch_folder(spark, "study"), **options)
     return results.read("comparison")
 
 
