@@ -114,8 +114,8 @@ def identify(
         found = [_nearest(text, model, known, document_size) for text in as_list(texts)]
         return pa.array(found, pa.struct([("lang_pred", pa.string()), ("score", pa.float64())]))
 
-    verdict = chunked_udf(nearest, "lang_pred string, score double")(text_of(text_column))
-    return with_fields(docs, verdict, ["lang_pred", "score"])
+    found = chunked_udf(nearest, "lang_pred string, score double")(text_of(text_column))
+    return with_fields(docs, found, ["lang_pred", "score"])
 
 
 def count_grams(text: str, max_n: int) -> list[np.ndarray]:
