@@ -13,6 +13,7 @@ def spark(tmp_path_factory):
     """A local session far from UTC, so that a date taken in the session's zone shows up."""
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
