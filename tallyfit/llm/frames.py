@@ -1,6 +1,7 @@
 """DataFrame steps that the operators of this package share."""
 
 import io
+import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
@@ -40,7 +41,7 @@ def ship_package(spark: SparkSession) -> None:
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
     folder = scratch_folder(spark, "code")
     files = FileSystem(spark, folder)
-    path = files.absolute(f"{folder}/{package.name}.zip")
+    path = files.absolute(f"{folder}/{package.name}-{uuid.uuid4().hex}.zip")
     files.create(path, content.getvalue())
     context.addPyFile(path)
     _shipped.add(context)
