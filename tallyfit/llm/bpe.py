@@ -22,8 +22,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from tallyfit.llm.arrays import as_list, offsets_of, owners
-from tallyfit.llm.frames import chunked_udf, column, text_of
+from tallyfit.llm.arrays import as_list, binary_array, offsets_of, owners
+from tallyfit.llm.frames import chunked_udf, column, text_of, with_fields
 from tallyfit.llm.tokenizing import WordEncoder, id_lists, read_definition
 
 NEVER = np.iinfo(np.int64).max
@@ -59,22 +59,32 @@ def decode(
     without a decoder gives its tokens joined by spaces. Null and unknown ids are skipped, a null
     list is empty, and a column named ``output`` is replaced.
     """
-    config = json.loads(_supported(read_definition(tokenizer_path)))
-    spellings, separator = _spellings(config), b"" if config["decoder"] else b" "
+    speller = _Speller(json.loads(_supported(read_definition(tokenizer_path))))
 
     def spell(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten().fill_null(-1).to_numpy()
-        offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-        tokens = spellings.take(pa.array(ids, mask=(ids < 0) | (ids >= len(spellings))))
-        if tokens.null_count:
-            offsets = offsets_of(tokens.is_valid().to_numpy(zero_copy_only=False))[offsets]
-        by_row = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), tokens.drop_null())
-        joined = pc.binary_join(by_row, pa.scalar(separator))
-        return pa.array([text.decode(errors="replace") for text in as_list(joined)], pa.string())
+        sizes = lists.value_lengths().fill_null(0).to_numpy()
+        return speller(lists.flatten().fill_null(-1).to_numpy(), offsets_of(sizes))
 
     return encoded.withColumn(output, chunked_udf(spell, "string")(column(ids_column)))
 
 
+def round_trip(docs: DataFrame, tokenizer_path: str, text_column: str = "text") -> DataFrame:
+    """Add the packed ``ids`` of each text and what they are ``decoded`` to, to see what is lost.
+
+    The rules are those of ``encode`` and ``decode``, but one Python process per task does both.
+    """
+    definition = _supported(read_definition(tokenizer_path))
+    speller = _Speller(json.loads(definition))
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids, offsets = _encoder(definition)(texts)
+        results = binary_array(ids, offsets), speller(ids, offsets)
+        return pa.StructArray.from_arrays(results, ["ids", "decoded"])
+
+    both = chunked_udf(there_and_back, "ids binary, decoded string")(text_of(text_column))
+    return with_fields(docs, both, ["ids", "decoded"])
+
+
 class MergeTable:
     """The merges of a vocabulary. A token's rank is that of its merge, and -1 for a character."""
 
@@ -234,18 +244,29 @@ def _supported(definition: str) -> str:
     return definition
 
 
-def _spellings(config: dict) -> pa.Array:
-    """The bytes that each id decodes to; null for an id that is not in use."""
-    tokens = {token: text for text, token in config["model"]["vocab"].items()}
-    tokens |= {token["id"]: token["content"] for token in config["added_tokens"]}
-    # Byte-level vocabularies write a printable Latin-1 byte as itself and the rest from U+0100 on.
-    hidden = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
-    byte_of = {chr(byte): byte for byte in range(256) if byte not in hidden}
-    byte_of |= {chr(256 + number): byte for number, byte in enumerate(hidden)}
+class _Speller:
+    """Turns flat ids, with each text's offset, into texts."""
 
-    def spell(text: str) -> bytes:
-        is_bytes = config["decoder"] and byte_of.keys() >= set(text)
-        return bytes(map(byte_of.get, text)) if is_bytes else text.encode()
-
-    spelled = [spell(tokens[i]) if i in tokens else None for i in range(max(tokens) + 1)]
-    return pa.array(spelled, pa.binary())
+    def __init__(self, config: dict):
+        tokens = {token: text for text, token in config["model"]["vocab"].items()}
+        tokens |= {token["id"]: token["content"] for token in config["added_tokens"]}
+        # Byte-level tokens write a printable Latin-1 byte as itself and the rest from U+0100 on.
+        hidden = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+        byte_of = {chr(byte): byte for byte in range(256) if byte not in hidden}
+        byte_of |= {chr(256 + number): byte for number, byte in enumerate(hidden)}
+
+        def spell(text: str) -> bytes:
+            is_bytes = config["decoder"] and byte_of.keys() >= set(text)
+            return bytes(map(byte_of.get, text)) if is_bytes else text.encode()
+
+        spelled = [spell(tokens[i]) if i in tokens else None for i in range(max(tokens) + 1)]
+        self._spellings = pa.array(spelled, pa.binary())
+        self._separator = b"" if config["decoder"] else b" "
+
+    def __call__(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        tokens = self._spellings.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self._spellings))))
+        if tokens.null_count:
+            offsets = offsets_of(tokens.is_valid().to_numpy(zero_copy_only=False))[offsets]
+        by_text = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), tokens.drop_null())
+        joined = pc.binary_join(by_text, pa.scalar(self._separator))
+        return pa.array([text.decode(errors="replace") for text in as_list(joined)], pa.string())

@@ -21,7 +21,7 @@ from tallyfit.llm import (
     token_store,
     warc,
 )
-from tallyfit.llm.tokenizing import pack_ids, tokenizer_file
+from tallyfit.llm.tokenizing import ID, pack_ids, tokenizer_file
 from tallyfit.sources.tables import read_table
 from tallyfit.sources.workspace import scratch_folder
 
@@ -66,13 +66,12 @@ def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and report checksums of its ids and its decoded text."""
-    path = tokenizer_file(WORD_TOKENIZER)
-    decoded = bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"), path), path)
-    return decoded.select(
+    docs = read_table(spark, data_dir, "documents")
+    return bpe.round_trip(docs, tokenizer_file(WORD_TOKENIZER)).selectExpr(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(pack_ids(F.col("ids")), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        f"length(ids) DIV {ID.itemsize} AS n_tokens",
+        "sha2(ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 
