@@ -72,15 +72,15 @@ def chunk_bounds(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
 
 
 def pack_arrays(**arrays: np.ndarray) -> bytes:
-    """Named arrays as one binary value. Two such values, concatenated, hold the arrays of both."""
+    """Named arrays as one compressed value. Two of them, concatenated, hold the arrays of both."""
     stream = io.BytesIO()
     for name, values in arrays.items():
         stream.write(f"{name}\n".encode())
         np.save(stream, values, allow_pickle=False)
-    return stream.getvalue()
+    return pa.compress(stream.getbuffer(), "zstd", asbytes=True)
 
 
 def unpack_arrays(packed: bytes) -> dict[str, np.ndarray]:
     """The arrays of ``pack_arrays``, in their order."""
-    stream = io.BytesIO(packed)
+    stream = io.BytesIO(pa.CompressedInputStream(pa.BufferReader(packed), "zstd").read())
     return {name.decode().strip(): np.load(stream) for name in iter(stream.readline, b"")}
