@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyfit.llm.arrays import as_list
+from tallyfit.llm.article_scope import under_headline
 from tallyfit.llm.frames import chunked_udf, column, sample_rows, text_of
 from tallyfit.llm.min_cut import source_side
 from tallyfit.llm.page_blocks import Block, Element, Zone, page_blocks
@@ -122,14 +123,21 @@ def _labelled_features(html: str) -> list[tuple[float, ...]]:
 
 
 def _markup_odds(blocks: list[Block]) -> list[float]:
-    """A marked article with a fair share of the page's prose speaks against all outside it."""
+    """A marked article with a fair share of the page's prose speaks against all outside it.
+
+    So does the part of the tree that the headline heads, whatever its elements are called.
+    """
     prose = dict.fromkeys(Zone, 0)
     for block in blocks:
-        prose[block.element.zone] += len(block.text) - block.linked
+        prose[block.element.zone] += block.prose
     total = sum(prose[zone] for zone in ZONE_ODDS)
     surest = max(zone for zone in ZONE_ODDS if 4 * prose[zone] >= total)
     odds = {zone: OUTSIDE_ARTICLE_ODDS if zone < surest else o for zone, o in ZONE_ODDS.items()}
-    return [odds.get(block.element.zone, FRAME_ODDS) for block in blocks]
+    elsewhere = dict.fromkeys(ZONE_ODDS, OUTSIDE_ARTICLE_ODDS)
+    return [
+        (odds if is_under else elsewhere).get(block.element.zone, FRAME_ODDS)
+        for block, is_under in zip(blocks, under_headline(blocks, surest))
+    ]
 
 
 def _smoothness_edges(blocks: list[Block]) -> Iterator[tuple[int, int, int]]:

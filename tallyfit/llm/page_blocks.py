@@ -65,15 +65,26 @@ class Zone(IntEnum):
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """A block element, with the amount of text and the number of headlines anywhere below it."""
+    """A block element, with the amount of text and the number of headlines anywhere below it.
+
+    It holds the page's blocks from number ``first`` to before ``stop``.
+    """
 
     tag: str
     parent: "Element | None"
     depth: int
     zone: Zone
+    attributes: str = ""
+    first: int = 0
+    stop: int = 0
     characters: int = 0
     headlines: int = 0
 
+    @property
+    def look(self) -> tuple[str, str]:
+        """The tag and class, which the parts of one article tend to share."""
+        return self.tag, _values(self.attributes).get("class", "")
+
 
 @dataclass(slots=True)
 class Block:
@@ -83,6 +94,11 @@ class Block:
     linked: int
     element: Element
 
+    @property
+    def prose(self) -> int:
+        """The number of characters outside links."""
+        return len(self.text) - self.linked
+
 
 def page_blocks(html: str) -> list[Block]:
     """The visible blocks in page order, with references decoded and white space made single."""
@@ -129,7 +145,8 @@ class _Page:
                 self._pop()
         zone = Zone.UNSHOWN if self.current.zone == Zone.UNSHOWN else _own_zone(tag, attributes)
         if tag in BLOCK_TAGS or zone == Zone.UNSHOWN:
-            self.current = Element(tag, self.current, self.current.depth + 1, zone)
+            depth = self.current.depth + 1
+            self.current = Element(tag, self.current, depth, zone, attributes, len(self.blocks))
             self.elements.append(self.current)
             self.open_tags[tag] = self.open_tags.get(tag, 0) + 1
 
@@ -144,6 +161,9 @@ class _Page:
         """Settle each element's zone, now that it is known what the element holds."""
         self._end_block()
         page, *elements = self.elements
+        page.stop = len(self.blocks)
+        while self.current is not page:
+            self._pop()
         for element in reversed(elements):
             element.parent.characters += element.characters
             element.parent.headlines += element.headlines + (element.tag in ("h1", "main"))
@@ -166,17 +186,23 @@ class _Page:
         self.parts, self.linked = [], 0
 
     def _pop(self) -> str:
+        self.current.stop = len(self.blocks)
         tag, self.current = self.current.tag, self.current.parent
         self.open_tags[tag] -= 1
         return tag
 
 
+def _values(attributes: str) -> dict[str, str]:
+    return {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes)}
+
+
 def _own_zone(tag: str, attributes: str) -> Zone:
-    values = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes)}
+    values = _values(attributes)
     if tag in ("html", "body"):
         return Zone.UNMARKED
     style = values.get("style", "").replace(" ", "").lower()
-    if tag in UNSHOWN_TAGS or "hidden" in values or "display:none" in style:
+    is_hidden = "hidden" in values or "display:none" in style or "visibility:hidden" in style
+    if tag in UNSHOWN_TAGS or is_hidden:
         return Zone.UNSHOWN
     # A heading's id repeats its words, and so says nothing of its role.
     naming = ("class", "role") if tag[1:].isdigit() else ("class", "role", "id", "itemprop")

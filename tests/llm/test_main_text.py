@@ -14,6 +14,8 @@ from tests.llm.odd_rows import prose, with_clashes
 
 A, B, C, OTHER = (f"{prose(seed, 45)}." for seed in range(4))
 MENU = "".join(f'<li><a href="/{word}">{word}</a>' for word in ("Home", "News", "About us"))
+REMARKS = "<h3>Two readers say</h3>" + f"<div><div>A reader</div><p>{OTHER}</p></div>" * 2
+BODY = f"<p>{A}</p><p>Short.</p><p>{B}</p><p>{C}</p>"
 LAYOUTS = {
     "semantic": f"""<header><p>Site name</p><nav><ul>{MENU}</ul></nav></header>
         <div class="cookie-notice"><p>{OTHER}</p><button>OK</button></div>
@@ -32,6 +34,18 @@ LAYOUTS = {
         <div><ul>{MENU}</ul><div>© 2024 Example | All rights reserved.</div></div>""",
     "table": f"""<table><tr><td><a href=a>Home</a><br><a href=b>News</a><td><h2>Title</h2>
         <p>{A}</p><p>Short.</p><p>{B}</p><p>{C}</p><tr><td>© Example</table>""",
+    "unnamed prose around it": f"""<div class=x1><p>{OTHER}</p></div><div class=x2>
+        <div class=x3><div><h1>Title</h1></div><div>{BODY}</div></div><div class=x4>{REMARKS}</div>
+        <div class=x5><h3>About us</h3><p>{OTHER}</p><p>{OTHER}</p></div></div><p>{OTHER}</p>""",
+    "remarks within main": f"<main><div><h1>Title</h1>{BODY}</div><div>{REMARKS}</div></main>",
+    "teasers as articles": f"""<article><h1>Title</h1>{BODY}</article>
+        <div><article><h2>Next</h2><p>{OTHER}</p></article><article>{OTHER}</article></div>""",
+    "cut by an advert": f"""<div class=x1><h1>Title</h1><p>{A}</p><p>Short.</p><p>{B}</p></div>
+        <div class=x2><p>{OTHER}</p></div><div class=x1><p>{C}</p></div><div>{REMARKS}</div>""",
+    "sections": f"""<section id=a><h1>Title</h1><p>{A}</p><p>Short.</p><p>{B}</p></section>
+        <section id=b><p>{C}</p></section><div>{REMARKS}</div>""",
+    "lead apart from the body": f"""<div><div><h1>Title</h1><p>{A}</p></div>
+        <div><p>Short.</p><p>{B}</p><p>{C}</p></div></div><div>{REMARKS}</div>""",
 }
 ODD_PAGES = {
     None: "",
@@ -40,6 +54,8 @@ ODD_PAGES = {
     A: A,
     f"<title>No</title><script>a = '</p><p>{B}'</script><p>{A}<!-- <p>{B} -->": A,
     f"<p>{A}</p><style>{B}": A,
+    f"<p>{A}</p><p style='visibility: hidden'>{B}</p>": A,
+    "<h1>A headline and nothing else</h1>": "A headline and nothing else",
     f"</div></p><p title='a>b'>{A}<svg><text>{B}</text></svg><p hidden>{B}</p><a href='": A,
     "<article>a<b>b</b> &amp;amp; &#233;&#x41;&nbsp;\n c < d<br>e</article>": "ab &amp; éA c < d e",
     f"<article>&#{'9' * 5000};</article>": "\ufffd",
@@ -77,6 +93,14 @@ def test_the_article_is_found_in_any_layout(weights, layout):
         assert main_text.main_text(LAYOUTS[layout], model) == f"Title {A} Short. {B} {C}"
 
 
+def test_paragraphs_in_plain_wrappers_continue_the_article(weights):
+    opening = f"<div><h1>Title</h1><p>{A} {B} {C}</p></div>"
+    together = f"<div><p>{B}</p><p>{C}</p></div>"
+    assert main_text.main_text(opening + together, weights) == f"Title {A} {B} {C} {B} {C}"
+    one_by_one = f"<div><p>{B}</p></div>" * 12
+    assert main_text.main_text(opening + one_by_one, weights) == f"Title {A} {B} {C}" + f" {B}" * 12
+
+
 def test_neighbours_decide_a_doubtful_block(weights):
     line = "<div>A few words</div>"
     amid_article = f"<div>{A}</div>{line}<div>{B}</div>"
@@ -104,3 +128,13 @@ def test_an_empty_table_leaves_the_prior(spark):
     prior = main_text.fit_block_weights(pages(spark, []))
     assert prior == tuple(main_text.PRIOR_WEIGHTS.values())
     assert main_text.extract(pages(spark, []), prior).collect() == []
+
+
+def test_any_soup_of_tags_gives_some_of_its_words_in_order():
+    tags = "div p h1 article section li td button svg a main form".split()
+    pieces = [*(f"<{tag}>" for tag in tags), *(f"</{tag}>" for tag in tags), "<hr>", "<b hidden>"]
+    draw, prior = random.Random(0), tuple(main_text.PRIOR_WEIGHTS.values())
+    for _ in range(3000):
+        html = "".join(draw.choice([*pieces, "</b>", *[f" {n} "] * 12]) for n in range(40))
+        found = [int(word) for word in main_text.main_text(html, prior).split()]
+        assert found == sorted(set(found))
