@@ -10,7 +10,10 @@ from tests import awkward_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session far from UTC, so that a date taken in the session's zone shows up."""
+    """A local session far from UTC, so that a date taken in the session's zone shows up.
+
+    As on a cluster, a task that fails is tried again.
+    """
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.driver.memory": "4g",
@@ -19,7 +22,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
