@@ -17,7 +17,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.llm.arrays import as_list, chunk_bounds, run_starts
@@ -26,6 +26,7 @@ from tallyfit.llm.frames import (
     column,
     first_per_group,
     ship_package,
+    stored,
     text_of,
     with_fields,
 )
@@ -41,11 +42,15 @@ RANKING_PARTS = 32
 
 @dataclass(frozen=True)
 class Profiles:
-    """``ranks[i, j]`` is the place of ``grams[i]`` in ``languages[j]``, from 0, or else -1."""
+    """``ranks[i, j]`` is the place of ``grams[i]`` in ``languages[j]``, from 0, or else -1.
+
+    ``coverage[j]`` is the share of that language's n-gram occurrences that its profile holds.
+    """
 
     languages: tuple[str, ...]
     grams: np.ndarray
     ranks: np.ndarray
+    coverage: tuple[float, ...]
     size: int
     max_n: int
 
@@ -73,15 +78,17 @@ def fit_profiles(
                 yield pa.record_batch(columns, names=["lang", "gram", "n"])
 
     ship_package(docs.sparkSession)
-    counts = (
+    counts = stored(
         docs.select(
             column(language_column).cast("string").alias("lang"), text_of(text_column).alias("text")
         )
         .where("lang IS NOT NULL")
         .mapInArrow(count, "lang string, gram long, n long")
         .groupBy("lang", "gram")
-        .agg(F.sum("n").alias("n"))
+        .agg(F.sum("n").alias("n")),
+        "gram-counts",
     )
+    totals = dict(counts.groupBy("lang").agg(F.sum("n")).collect())
     order = [F.desc("n"), "gram"]
     part = F.pmod(F.hash("gram"), F.lit(RANKING_PARTS))
     finalists = first_per_group(counts, ["lang", part], order, size)
@@ -91,7 +98,9 @@ def fit_profiles(
     grams, gram_of = np.unique(top["gram"].to_numpy(), return_inverse=True)
     ranks = np.full((len(grams), len(languages)), -1, np.min_scalar_type(-size))
     ranks[gram_of, language_of] = top["rank"].to_numpy() - 1
-    return Profiles(tuple(languages), grams, ranks, size, max_n)
+    held = np.bincount(language_of, top["n"].to_numpy()).tolist()
+    coverage = tuple(n / totals[language] for language, n in zip(languages, held))
+    return Profiles(tuple(languages), grams, ranks, coverage, size, max_n)
 
 
 def identify(
@@ -118,6 +127,20 @@ def identify(
     return with_fields(docs, found, ["lang_pred", "score"])
 
 
+def is_recognised(profiles: Profiles, min_share: float = 0.35) -> Column:
+    """Whether a row of ``identify`` scores at least ``min_share`` of its language's coverage.
+
+    A language's own texts score near its coverage, which is far lower for a script of thousands of
+    characters than for an alphabet. So one share suits all languages, where one score would not.
+    An ``und`` row is never recognised.
+    """
+    floors = F.map_from_arrays(
+        F.lit([*profiles.languages]).cast("array<string>"),
+        F.lit([min_share * share for share in profiles.coverage]).cast("array<double>"),
+    )
+    return F.coalesce(F.col("score") >= F.try_element_at(floors, "lang_pred"), F.lit(False))
+
+
 def count_grams(text: str, max_n: int) -> list[np.ndarray]:
     """The hashes of a text's distinct n-grams, ascending, and how often each occurs."""
     return _added_up([_count_stretch(stretch, max_n) for stretch in STRETCH.findall(text or " ")])

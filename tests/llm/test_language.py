@@ -1,4 +1,7 @@
+import base64
+import random
 import re
+import string
 import zlib
 from collections import Counter
 
@@ -79,6 +82,29 @@ def test_equal_profiles_tie_to_the_first_language(spark):
     assert identified(spark, twins, ["same words", "語"]) == [("a", 1.0), ("a", 0.0)]
 
 
+def test_noise_is_rejected_and_a_script_of_many_characters_is_not(spark):
+    draw = random.Random(0)
+
+    # Both languages and the noise are made up for the test.
+    def ideographs(count: int) -> str:
+        return "".join(chr(0x4E00 + draw.randrange(3000)) for _ in range(count))
+
+    training = [("syllables", prose(0, 20_000)), ("ideographs", ideographs(100_000))]
+    model = language.fit_profiles(small_table(spark, training, "lang string, text string"))
+    assert model.coverage == pytest.approx((0.25, 1), abs=0.01)
+    letters = "".join(draw.choices(string.ascii_lowercase + "    ", k=900))
+    noise = [letters, base64.b64encode(draw.randbytes(900)).decode(), "123", "", None]
+    docs = documents(spark, enumerate([prose(1, 80), prose(2, 1), ideographs(90), *noise]))
+    judged = language.identify(docs, model).select("doc_id", language.is_recognised(model))
+    assert [kept for _, kept in sorted(judged.collect())] == [True] * 3 + [False] * len(noise)
+
+
+def test_without_languages_nothing_is_recognised(spark):
+    model = fit(spark, [])
+    judged = language.identify(documents(spark, [(1, "some words")]), model)
+    assert judged.where(language.is_recognised(model)).collect() == []
+
+
 def test_empty_tables(spark, profiles):
     assert identified(spark, fit(spark, []), ["some words"]) == [("und", 0.0)]
     assert identified(spark, profiles, []) == []
