@@ -12,21 +12,19 @@ from tallyfit.llm import jobs, language, near_duplicates, secret_scan
 from tallyfit.llm.frames import stored
 from tallyfit.sources.tables import read_table
 
-# Below this score, nine in ten of a text's top n-grams are unknown to its nearest language.
-MIN_LANGUAGE_SCORE = 0.1
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters, and those that resemble none of the corpus's languages.
 
-    Null and empty texts go. Each row is judged by its text alone, so repeated rows share their
-    fate and a tie between two languages stays. If no text has a ``lang``, a letter is enough.
+    Null and empty texts go, and so do random letters and encoded data. Each row is judged by its
+    text alone, so repeated rows share their fate and a tie between two languages stays. If no text
+    has a ``lang``, a letter is enough.
     """
     profiles = language.fit_profiles(docs.where(~jobs.is_held_out()))
     if not profiles.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     judged = language.identify(docs.select("text", F.struct("*").alias("row")), profiles)
-    return judged.where(F.col("score") >= MIN_LANGUAGE_SCORE).select("row.*")
+    return judged.where(language.is_recognised(profiles)).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
