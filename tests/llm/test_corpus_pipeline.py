@@ -26,8 +26,9 @@ def write_documents(folder, texts: list[tuple]) -> str:
 
 def test_every_stage_takes_effect_and_clean_documents_come_through(spark, tmp_path, monkeypatch):
     clean = {i: prose(i, 200) for i in range(30)} | {30: prose(30, 9000), None: prose(31, 50)}
-    # The last id is held out, so its script is not learned.
-    rejected = {40: None, 41: "", 42: "123 456", 44: "Совсем другой язык"}
+    rejected = {40: None, 41: "", 42: "123 456"}
+    # These two ids are held out, so neither the script nor the random letters are learned.
+    rejected |= {44: "Совсем другой язык", 66: "qwtk xbrl jhdsm"}
     copies = {50: clean[3], 51: clean[4].upper() + " ka"}
     leaking = {60: f"{prose(60, 50)} password=made0up0value {prose(61, 50)}"}
     rows = [*(clean | rejected | copies | leaking).items(), (7, clean[7])]
