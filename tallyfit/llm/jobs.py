@@ -41,7 +41,7 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
     docs = read_table(spark, data_dir, "documents")
     matches = f"filter(secrets, s -> s.kind != '{secret_scan.TAGGED}')"
-    return secret_scan.scan(docs, secret_scan.fit_tagger(docs)).selectExpr(
+    return secret_scan.scan(docs, secret_scan.fit_tagger(docs), whole_matches=True).selectExpr(
         "doc_id",
         *(counted(kind) for kind, _, _ in secret_scan.PATTERNS),
         f"sha2({listed(matches)}, 256) AS base_sha256",

@@ -93,15 +93,21 @@ def fit_on_excerpts(excerpts: list[str], examples: int = 3000, seed: int = 0) ->
 
 
 def scan(
-    docs: DataFrame, tagger: crf.ChainModel, text_column: str = "text", output: str = "secrets"
+    docs: DataFrame,
+    tagger: crf.ChainModel,
+    text_column: str = "text",
+    output: str = "secrets",
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add ``output``: each whole text's secrets as (kind, start, end), by start and then kind.
 
     Every pattern match is listed, and so is each tagged span that lies in no match. A null or
     empty text has none. All rows are kept without a shuffle, and a column of that name is replaced.
+
+    The span of an assignment is its value; with ``whole_matches`` it starts at the keyword.
     """
     find = chunked_udf(
-        lambda texts: pa.array(find_spans(texts, tagger), pa.list_(SPAN)),
+        lambda texts: pa.array(find_spans(texts, tagger, whole_matches), pa.list_(SPAN)),
         "array<struct<kind: string, start: long, end: long>>",
     )
     return docs.withColumn(output, find(text_of(text_column)))
@@ -124,9 +130,11 @@ def redact(
     return docs.withColumn(text_column, F.coalesce(masked, column(text_column)))
 
 
-def find_spans(texts: pa.Array, tagger: crf.ChainModel) -> list[list[Span]]:
+def find_spans(
+    texts: pa.Array, tagger: crf.ChainModel, whole_matches: bool = False
+) -> list[list[Span]]:
     """The pattern matches and the further tagged spans of each text, in order."""
-    found = pattern_spans(texts)
+    found = pattern_spans(texts, whole_matches)
     for row, tagged in _tagged_spans(texts, tagger).items():
         matched = np.zeros(max(span.end for span in found[row] + tagged), bool)
         for span in found[row]:
@@ -135,14 +143,16 @@ def find_spans(texts: pa.Array, tagger: crf.ChainModel) -> list[list[Span]]:
     return [sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind))) for spans in found]
 
 
-def pattern_spans(texts: pa.Array) -> list[list[Span]]:
+def pattern_spans(texts: pa.Array, whole_matches: bool = False) -> list[list[Span]]:
     """For each text and kind, the leftmost matches that do not overlap and are long enough."""
     found = [[] for _ in range(len(texts))]
     for kind, pattern, shortest in PATTERNS:
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():
-            matches = re.finditer(pattern, texts[row].as_py(), re.ASCII)
-            spans = (Span(kind, *match.span(match.lastindex)) for match in matches)
-            found[row] += [span for span in spans if span.end - span.start >= shortest]
+            found[row] += [
+                Span(kind, *match.span(0 if whole_matches else match.lastindex))
+                for match in re.finditer(pattern, texts[row].as_py(), re.ASCII)
+                if len(match[match.lastindex]) >= shortest
+            ]
     return found
 
 
