@@ -33,6 +33,8 @@ log = logging.getLogger(__name__)
 # above the second a cached partition gets unwieldy.
 MIN_PARTITION_ROWS = 20_000
 MAX_PARTITION_ROWS = 1_000_000
+# A task that only adds up rows may take several partitions, with this many rows in all.
+MAX_TASK_ROWS = 8_000_000
 # A table with fewer rows per core than this is scanned by only a few tasks.
 SPREAD_ROWS_PER_CORE = 40_000
 
@@ -105,6 +107,12 @@ class TrainingSet:
         """The rows laid out alike on every cluster, for learners that draw them by position."""
         return _place(self.rows, self.key, self.size.n)
 
+    def tasks(self, min_task_rows: int) -> int:
+        """How many tasks share a pass that only adds up rows: one per core, size allowing."""
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        fewest = math.ceil(self.size.n / MAX_TASK_ROWS)
+        return max(1, fewest, min(cores, self.size.n // min_task_rows))
+
     def in_few_tasks(self, min_partition_rows: int) -> DataFrame:
         """The rows in larger partitions, without a shuffle, for learners that only add them up."""
         return self.rows.coalesce(_partitions(self.size.n, min_partition_rows))

@@ -1,6 +1,7 @@
 """One interface for fitting and applying logistic regression, boosted trees and random forests.
 
-The fitting is Spark ML's. Settings go by Spark ML's parameter names.
+The models are Spark ML's, and so is the fitting, except that ``boosting`` grows the boosted trees
+of large tables. Settings go by Spark ML's parameter names.
 """
 
 import logging
@@ -20,6 +21,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyfit.operators import boosting
 from tallyfit.operators.encoding import Encoding, WideEncoding
 from tallyfit.operators.examples import TrainingSet
 from tallyfit.operators.labels import Classes
@@ -46,6 +48,8 @@ class Learner:
 
 # A gradient costs far less per row than split statistics, so a task needs more rows to pay off.
 MIN_GRADIENT_ROWS = 100_000
+# With fewer rows, a Python task per tree level costs more than the compact blocks save.
+MIN_BINNED_ROWS = 500_000
 LEARNERS = {
     "logistic": Learner(LogisticRegression, {"maxIter": 10, "family": "binomial"}, "base_rate"),
     # The least gain keeps rounding noise from splitting a node whose targets are all equal.
@@ -97,6 +101,11 @@ def fit_model(
 ) -> ProbabilisticClassificationModel:
     """Fit a bare Spark ML model to at least one row. ``settings`` override the learner's own."""
     learner = LEARNERS[kind]
+    estimator = learner.estimator(**{**learner.settings, **settings})
+    is_large = training.size.n >= MIN_BINNED_ROWS
+    if kind == "boosted" and is_large and boosting.supports(estimator) and training.encoding.slots:
+        with training.turns:
+            return boosting.fit(estimator, training)
     if kind == "logistic":
         rows = training.in_few_tasks(MIN_GRADIENT_ROWS)
     else:
@@ -105,7 +114,7 @@ def fit_model(
         # This saves a pass to count the classes, and keeps both even if only one occurs.
         rows = rows.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": 2}})
     with training.turns:
-        return learner.estimator(**{**learner.settings, **settings}).fit(rows)
+        return estimator.fit(rows)
 
 
 def train(
