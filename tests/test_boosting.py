@@ -1,8 +1,10 @@
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
 
-from tallyfit.operators import boosting, explain, training
+from tallyfit.operators import boosting, examples, explain, training
 from tallyfit.operators.encoding import Features
 from tallyfit.operators.examples import Problem, prepare
 from tallyfit.operators.labels import Target
@@ -71,3 +73,30 @@ def test_rows_of_one_class_give_bare_roots(spark, monkeypatch):
 def test_other_settings_are_left_to_spark_ml():
     assert boosting.supports(GBTClassifier(**training.LEARNERS["boosted"].settings))
     assert not boosting.supports(GBTClassifier(subsamplingRate=0.9))
+
+
+def counting(calls, function):
+    return lambda *given: calls.append(1) or function(*given)
+
+
+def test_a_guessed_root_saves_a_pass_and_never_changes_a_tree(rows, monkeypatch):
+    use_blocks(monkeypatch)
+    passes, fitted = [], []
+    monkeypatch.setattr(boosting, "_tally", counting(passes, boosting._tally))
+    for guess_rows in (1, rows.size.n):
+        passes.clear()
+        monkeypatch.setattr(boosting, "GUESS_ROWS", guess_rows)
+        model = training.fit_model(rows, "boosted", maxIter=4, maxDepth=2)
+        fitted.append(model.toDebugString.splitlines()[1:])
+    assert fitted[0] == fitted[1]
+    assert len(passes) == 5
+
+
+def test_boosting_a_large_table_builds_no_vectors(spark, monkeypatch):
+    use_blocks(monkeypatch)
+    monkeypatch.setattr(examples, "MIN_PLAIN_ROWS", 0)
+    with prepare(people(spark, 200), PROBLEM).training() as rows:
+        assert rows.plain.storageLevel.useMemory
+        bare = replace(rows, rows=rows.rows.drop("features"))
+        assert training.fit_model(bare, "boosted", maxIter=1).totalNumNodes > 1
+    assert not rows.plain.storageLevel.useMemory
