@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.operators import binned, blocks
+from tallyfit.operators.blocks import from_arrow, regroup, settle_worker
 from tallyfit.operators.explain import tree_nodes
 from tallyfit.operators.margins import linear_weights
 from tallyfit.operators.training import Classifier
@@ -37,13 +38,13 @@ def roc_area_of_each(
     slices, encoding = math.ceil(max(n_rows, 1) / SLICE_ROWS), classifiers[0].encoding
     picked = rows.sample(min(1.0, ROWS_PER_CUT * slices / max(n_rows, 1)), seed=1)
     drawn = blocks.coded(picked, encoding).toArrow().to_batches()
-    sample = [blocks.from_arrow(batch) for batch in drawn if len(batch)]
+    sample = [from_arrow(batch) for batch in drawn if len(batch)]
     ranked = [np.sort(np.hstack([[], *(score(*own[:2]) for own in sample)])) for score in scorers]
     cuts = [np.unique(scores[ROWS_PER_CUT::ROWS_PER_CUT]) for scores in ranked]
 
     def sorted_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks.settle_worker()
-        for codes, numbers, labels in blocks.regroup(map(blocks.from_arrow, batches), block_rows):
+        settle_worker()
+        for codes, numbers, labels in regroup(map(from_arrow, batches), block_rows):
             for candidate, score in enumerate(scorers):
                 margins, runs = score(codes, numbers), []
                 for label in (False, True):

@@ -31,7 +31,8 @@ MAX_COLLECTED_SUMS = 200_000
 # Marks a worker's process, since each task gets a fresh copy of this module.
 SETTLED = "TALLYFIT_WORKER_SETTLED"
 
-# Tasks get this module with their work, so executors need not have the library installed.
+# Tasks get these functions with their work, so executors need not have the library installed. They
+# must use them by name: the module as a whole refers to other parts of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 

@@ -20,6 +20,7 @@ from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfit.operators import binned, blocks
+from tallyfit.operators.blocks import settle_worker
 from tallyfit.operators.examples import TrainingSet
 from tallyfit.session import run_together
 from tallyfit.sources.tables import small_table
@@ -234,7 +235,7 @@ def _with_odds(source: RDD, trees: list[tuple]) -> RDD:
     """Cached blocks of codes, labels and odds after these trees. Stored blocks have even odds."""
 
     def extend(block: blocks.Block) -> blocks.Block:
-        blocks.settle_worker()
+        settle_worker()
         codes, labels = block[:2]
         odds = block[2] if len(block) > 2 else np.ones(len(labels))
         return codes, labels, binned.raise_odds(codes, odds, trees)
