@@ -92,8 +92,8 @@ def loss_after_each_tree(boosted: Classifier, rows: DataFrame) -> list[float | N
     (cuts, trees), block_rows = _binned_trees(rows.sparkSession, boosted), BLOCK_ROWS
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks.settle_worker()
-        for codes, numbers, labels in blocks.regroup(map(blocks.from_arrow, batches), block_rows):
+        settle_worker()
+        for codes, numbers, labels in regroup(map(from_arrow, batches), block_rows):
             codes, factors = binned.encode(codes, numbers, cuts), 2.0 - 4 * labels
             margins, losses = np.zeros(len(labels)), []
             for tree in trees:
