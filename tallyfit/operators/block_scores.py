@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.operators import binned, blocks
-from tallyfit.operators.blocks import from_arrow, regroup, settle_worker
+from tallyfit.operators.blocks import from_arrow, regroup, rows_at, settle_worker
 from tallyfit.operators.explain import tree_nodes
 from tallyfit.operators.margins import linear_weights
 from tallyfit.operators.training import Classifier
@@ -27,37 +27,50 @@ SLICE_TOTALS = "candidate long, slice long, pos long, neg long, wins decimal(38,
 def roc_area_of_each(
     classifiers: Sequence[Classifier], rows: DataFrame, n_rows: int
 ) -> list[float | None]:
-    """The exact ROC areas of logistic or boosted classifiers that share an encoding.
+    """The exact ROC areas of logistic or boosted classifiers that share an encoding."""
+    packed = blocks.pieces(rows, classifiers[0].encoding, F.lit(0)).persist()
+    try:
+        return roc_areas_of_pieces(classifiers, packed, n_rows)
+    finally:
+        packed.unpersist()
+
+
+def roc_areas_of_pieces(
+    classifiers: Sequence[Classifier], packed: DataFrame, n_rows: int
+) -> list[float | None]:
+    """``roc_area_of_each`` for rows that are already ``blocks.pieces``.
 
     Tasks sort each model's margins and cut them into slices of the score range, which travel as
     arrays of distinct scores and their counts. Pairs within a slice are counted there, and pairs
     across slices follow from the slices' totals. ``n_rows`` only sets the number of slices.
     """
-    spark, block_rows = rows.sparkSession, BLOCK_ROWS
+    spark, block_rows = packed.sparkSession, BLOCK_ROWS
     scorers = run_together(spark, [lambda own=own: _scorer(spark, own) for own in classifiers])
-    slices, encoding = math.ceil(max(n_rows, 1) / SLICE_ROWS), classifiers[0].encoding
-    picked = rows.sample(min(1.0, ROWS_PER_CUT * slices / max(n_rows, 1)), seed=1)
-    drawn = blocks.coded(picked, encoding).toArrow().to_batches()
-    sample = [from_arrow(batch) for batch in drawn if len(batch)]
+    slices = math.ceil(max(n_rows, 1) / SLICE_ROWS)
+    share = ROWS_PER_CUT * slices * blocks.ROWS_PER_SAMPLED / max(n_rows, 1)
+
+    def pick(task: int, own: Iterator[blocks.Block]) -> Iterator[blocks.Block]:
+        draw = np.random.default_rng(task)
+        drawn = (rows_at(b, np.flatnonzero(draw.random(len(b[-1])) < share)) for b in own)
+        return regroup(drawn, block_rows)
+
+    held_out, sampled = blocks.read(packed), blocks.read(packed.selectExpr("sample AS piece"))
+    sample = sampled.mapPartitionsWithIndex(pick).collect()
     ranked = [np.sort(np.hstack([[], *(score(*own[:2]) for own in sample)])) for score in scorers]
-    cuts = [np.unique(scores[ROWS_PER_CUT::ROWS_PER_CUT]) for scores in ranked]
+    cuts = [np.unique(scores[:: max(1, len(scores) // slices)][1:]) for scores in ranked]
 
-    def sorted_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        settle_worker()
-        for codes, numbers, labels in regroup(map(from_arrow, batches), block_rows):
+    def sorted_runs(own: Iterator[blocks.Block]) -> Iterator[tuple]:
+        for codes, numbers, labels in regroup(own, block_rows):
+            sides = {label: np.flatnonzero(labels == label) for label in (False, True)}
             for candidate, score in enumerate(scorers):
-                margins, runs = score(codes, numbers), []
-                for label in (False, True):
-                    scores, counts = np.unique(margins[labels == label], return_counts=True)
+                margins = score(codes, numbers)
+                for label, side in sides.items():
+                    scores, counts = np.unique(margins.take(side), return_counts=True)
                     bounds = scores.searchsorted(cuts[candidate])
                     parts = zip(np.split(scores, bounds), np.split(counts.astype(np.int32), bounds))
-                    runs += [
-                        (candidate, i, label, part.tobytes(), repeats.tobytes())
-                        for i, (part, repeats) in enumerate(parts)
-                        if len(part)
-                    ]
-                names = ["candidate", "slice", "label", "scores", "counts"]
-                yield pa.record_batch(dict(zip(names, map(list, zip(*runs)))))
+                    for i, (part, repeats) in enumerate(parts):
+                        if len(part):
+                            yield candidate, i, label, part.tobytes(), repeats.tobytes()
 
     def count_pairs(runs: pa.Table) -> pa.Table:
         def merged(label: bool) -> tuple[np.ndarray, np.ndarray]:
@@ -77,7 +90,7 @@ def roc_area_of_each(
         exact = pa.array([Decimal(wins)], pa.decimal128(38, 0))
         return pa.table({**keys, "pos": [n_pos], "neg": [n_neg], "wins": exact})
 
-    runs = blocks.coded(rows, encoding).mapInArrow(sorted_runs, RUNS)
+    runs = spark.createDataFrame(held_out.mapPartitions(sorted_runs), RUNS, verifySchema=False)
     totals = runs.groupBy("candidate", "slice").applyInArrow(count_pairs, SLICE_TOTALS)
     wins, positives, negatives = ([0] * len(scorers) for _ in range(3))
     for candidate, _, pos, neg, within in sorted(totals.collect()):

@@ -1,9 +1,13 @@
+from functools import partial
+
 import pytest
+from pyspark.sql import functions as F
 
-from tallyfit.operators import block_scores, training, tuning
+from tallyfit.operators import block_scores, blocks, training, tuning
 from tallyfit.operators.diagnostics import loss_by_tree
 from tallyfit.operators.examples import prepare
-from tests.test_boosting import PROBLEM, people
+from tallyfit.session import run_together
+from tests.test_boosting import PROBLEM, counting, people
 
 GRIDS = {
     "boosted": {"maxDepth": (1, 2), "maxIter": (1, 3)},
@@ -41,3 +45,29 @@ def test_losses_from_plain_columns_are_those_from_vectors(rows, trees):
     expected = loss_by_tree(trees, rows.rows)
     assert loss_by_tree(trees, rows.plain) == pytest.approx(expected, abs=1e-12)
     assert loss_by_tree(trees, rows.plain.limit(0)) == [None] * 3
+
+
+def test_searches_and_refits_code_the_rows_once(spark, monkeypatch):
+    monkeypatch.setattr(training, "MIN_BINNED_ROWS", 0)
+    scans = []
+    monkeypatch.setattr(blocks, "coded", counting(scans, blocks.coded))
+    with prepare(people(spark, 300), PROBLEM).training() as rows:
+        run_together(spark, [partial(tuning.tune, rows, *search) for search in GRIDS.items()])
+        assert len(scans) == 1
+        pieces = rows.pieces()
+        assert pieces.storageLevel.useMemory
+    assert not pieces.storageLevel.useMemory
+
+
+def test_blocks_follow_the_folds_and_seed_of_a_search(rows, monkeypatch):
+    search = partial(tuning.cross_validate, rows, "logistic", {"maxIter": (2,)}, folds=3, seed=11)
+    [expected] = search()
+    monkeypatch.setattr(training, "MIN_BINNED_ROWS", 0)
+    assert search()[0].areas == pytest.approx(expected.areas, abs=1e-12)
+
+
+@pytest.mark.parametrize("number", [3.0, 0.1, 2.0**24 + 1, 1e300, 1e-300])
+def test_pieces_keep_every_number_exactly(rows, number):
+    plain = rows.plain.limit(3).withColumn("x", F.lit(number))
+    [(_, numbers, _)] = blocks.read(blocks.pieces(plain, rows.encoding, F.lit(0))).collect()
+    assert numbers[0].tolist() == [number] * 3
