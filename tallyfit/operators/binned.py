@@ -8,15 +8,17 @@ high) by node: node ``k`` sends codes in that range to ``2k + 1``, others to ``2
 """
 
 import sys
-from collections.abc import Iterator, Sequence
-from itertools import groupby
+from collections.abc import Sequence
+from functools import reduce
 from math import prod
 
 import numpy as np
 from pyspark import cloudpickle
 
-# Neighbouring columns are tallied as one while their codes have at most this many combinations.
-MAX_JOINT_CODES = 2048
+# Columns are tallied as one while the table of their joint codes fits a processor's cache, and has
+# enough rows per cell to be worth taking apart again.
+MAX_JOINT_CELLS = 20_000
+ROWS_PER_CELL = 3
 
 # Tasks get this module with their work, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -53,20 +55,30 @@ def slot_sums(
 
 def route(codes: np.ndarray, splits: dict[int, tuple[int, int, int]]) -> np.ndarray:
     """The node in which each row ends."""
-    nodes = np.ones(codes.shape[1], np.min_scalar_type(2 * max(splits, default=0) + 1))
-    reaches = {1: np.ones(len(nodes), bool)}
-    for _, level in groupby(sorted(splits), int.bit_length):
-        moves, goes_right = np.zeros((2, len(nodes)), bool)
-        for node in level:
-            (column, low, high), here = splits[node], reaches.pop(node)
-            right = codes[column] == low if low == high else codes[column] >= low
-            right &= here
-            moves |= here
-            goes_right |= right
-            here ^= right
-            reaches[2 * node], reaches[2 * node + 1] = here, right
-        nodes += nodes * moves + goes_right
-    return nodes
+    return _numbers(_leaves(codes, splits), codes.shape[1])
+
+
+def _leaves(codes: np.ndarray, splits: dict[int, tuple[int, int, int]]) -> dict[int, np.ndarray]:
+    """The rows that end in each node, as one bit per row, so that all of it stays in the cache."""
+    reaches, answers = {1: np.packbits(np.ones(codes.shape[1], bool))}, {}
+    for column, low, high in set(splits.values()):
+        right = codes[column] == low if low == high else codes[column] >= low
+        answers[column, low, high] = np.packbits(right)
+    for node in sorted(splits):
+        here = reaches.pop(node)
+        right = here & answers[splits[node]]
+        reaches[2 * node], reaches[2 * node + 1] = here ^ right, right
+    return reaches
+
+
+def _numbers(sets: dict[int, np.ndarray], n_rows: int) -> np.ndarray:
+    """The number of the set that each row is in, or 0, put together one binary digit at a time."""
+    numbers = np.zeros(n_rows, np.min_scalar_type(max(sets)))
+    for digit in reversed(range(max(sets).bit_length())):
+        numbers += numbers
+        if own := [rows for number, rows in sets.items() if number >> digit & 1]:
+            numbers += np.unpackbits(reduce(np.bitwise_or, own), count=n_rows)
+    return numbers
 
 
 def add_trees(codes: np.ndarray, margins: np.ndarray, trees: Sequence[tuple]) -> np.ndarray:
@@ -79,7 +91,8 @@ def add_trees(codes: np.ndarray, margins: np.ndarray, trees: Sequence[tuple]) ->
 def raise_odds(codes: np.ndarray, odds: np.ndarray, trees: Sequence[tuple]) -> np.ndarray:
     """The odds of label 1 after these further trees, which takes no exponential per row."""
     for splits, outputs in trees:
-        odds = odds * np.exp(2 * outputs).take(route(codes, splits))
+        factors = np.exp(2 * outputs).take(route(codes, splits))
+        odds = np.multiply(odds, factors, out=factors)
     return odds
 
 
@@ -95,27 +108,27 @@ def tally(
     A level is the splits so far and some of the nodes below them. The target is the descent of the
     logistic loss once the ``pending`` trees are in the odds. The first tree has None for them, and
     the label's sign as its target. Targets are whole units, so their order does not matter.
+    All roots have the same rows, so those of later trees are not counted again and get zeros.
     """
     codes, labels, odds = block
 
     def targets_of(codes: np.ndarray, labels: np.ndarray, odds: np.ndarray) -> np.ndarray:
         if pending is None:
             return (2 * labels - 1) * round(1 / unit)
-        targets = 1 / (1 + raise_odds(codes, odds, pending))
-        targets -= ~labels
+        targets = 1 + raise_odds(codes, odds, pending)
+        np.divide(1, targets, out=targets)
+        targets -= (~labels).view(np.uint8)
         targets *= 4 / unit
         return np.rint(targets, out=targets).astype(np.int64)
 
     tables, of_all = [], None
     for splits, wanted in levels:
-        place = np.zeros(len(labels), np.min_scalar_type(len(wanted)))
         if not splits:
-            of_all = targets_of(*block)
-            tables.append(_sums(codes, widths, of_all, place, 1))
+            of_all, place = targets_of(*block), np.zeros(len(labels), np.uint8)
+            tables.append(_sums(codes, widths, of_all, place, 1, count=pending is None))
             continue
-        nodes = route(codes, splits)
-        for number, node in enumerate(wanted, 1):
-            place += (nodes == node).view(np.uint8) * place.dtype.type(number)
+        leaves = _leaves(codes, splits)
+        place = _numbers({i: leaves[node] for i, node in enumerate(wanted, 1)}, len(labels))
         rows = np.flatnonzero(place > 0)
         own = codes.take(rows, axis=1)
         if of_all is None:
@@ -127,29 +140,41 @@ def tally(
 
 
 def _sums(
-    codes: np.ndarray, widths: Sequence[int], targets: np.ndarray, place: np.ndarray, n_places: int
+    codes: np.ndarray,
+    widths: Sequence[int],
+    targets: np.ndarray,
+    place: np.ndarray,
+    n_places: int,
+    count: bool = True,
 ) -> np.ndarray:
-    tables = []
-    for columns in _neighbours(widths, min(MAX_JOINT_CODES, len(targets) // n_places)):
-        shape = (n_places, *(widths[column] for column in columns))
-        cells = place.astype(np.promote_types(codes.dtype, np.min_scalar_type(prod(shape))))
+    starts = np.cumsum([0, *widths])
+    table = np.zeros((2, n_places, starts[-1]), np.int64)
+    for columns in _groups(widths, min(MAX_JOINT_CELLS, len(targets) // ROWS_PER_CELL) // n_places):
+        size = n_places * prod(widths[column] for column in columns)
+        cells = place.astype(np.promote_types(codes.dtype, np.min_scalar_type(size)))
         for column in columns:
             cells *= widths[column]
             cells += codes[column]
-        cells, joint = cells.astype(np.intp), np.zeros((2, prod(shape)), np.int64)
-        joint[0] = np.bincount(cells, minlength=prod(shape))
-        np.add.at(joint[1], cells, targets)
-        for width in shape[1:]:
-            joint = joint.reshape(2, n_places, width, -1)
-            tables.append(joint.sum(axis=3))
-            joint = joint.sum(axis=2)
-    return np.concatenate(tables, axis=2).swapaxes(0, 1)
-
-
-def _neighbours(widths: Sequence[int], max_codes: int) -> Iterator[range]:
-    first = 0
-    for column in range(1, len(widths)):
-        if prod(widths[first : column + 1]) > max_codes:
-            yield range(first, column)
-            first = column
-    yield range(first, len(widths))
+        cells, joint = cells.astype(np.intp), np.zeros((1 + count, size), np.int64)
+        if count:
+            joint[0] = np.bincount(cells, minlength=size)
+        np.add.at(joint[-1], cells, targets)
+        for column in columns:
+            joint = joint.reshape(len(joint), n_places, widths[column], -1)
+            own = slice(starts[column], starts[column + 1])
+            table[-len(joint) :, :, own] = np.einsum("spcr->spc", joint)
+            joint = np.einsum("spcr->spr", joint)
+    return table.swapaxes(0, 1)
+
+
+def _groups(widths: Sequence[int], max_codes: int) -> list[list[int]]:
+    """Few groups of columns: from the widest down, each joins the first group that has room."""
+    groups = []
+    for column in sorted(range(len(widths)), key=widths.__getitem__, reverse=True):
+        for group in groups:
+            if prod(widths[member] for member in (*group, column)) <= max_codes:
+                group.append(column)
+                break
+        else:
+            groups.append([column])
+    return groups

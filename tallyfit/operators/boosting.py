@@ -178,8 +178,11 @@ class _Lookahead:
             nonlocal ahead
             if splits:
                 return ahead if (splits, wanted) in guessed else tally([(splits, wanted)])
-            self._root, ahead = np.split(tally([({}, [1]), *guessed]), [1])
-            return self._root
+            root, ahead = np.split(tally([({}, [1]), *guessed]), [1])
+            if self._root is not None:
+                root[0, 0] = self._root[0, 0]
+            self._root = root
+            return root
 
         return sums
 
