@@ -3,7 +3,7 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from tallyfit.operators import block_scores, blocks, training, tuning
+from tallyfit.operators import block_scores, blocks, boosting, training, tuning
 from tallyfit.operators.diagnostics import loss_by_tree
 from tallyfit.operators.examples import prepare
 from tallyfit.session import run_together
@@ -71,3 +71,29 @@ def test_pieces_keep_every_number_exactly(rows, number):
     plain = rows.plain.limit(3).withColumn("x", F.lit(number))
     [(_, numbers, _)] = blocks.read(blocks.pieces(plain, rows.encoding, F.lit(0))).collect()
     assert numbers[0].tolist() == [number] * 3
+
+
+def test_folds_and_refit_of_boosted_trees_share_their_passes(rows, monkeypatch):
+    monkeypatch.setattr(training, "MIN_BINNED_ROWS", 0)
+    monkeypatch.setattr(boosting, "MAX_PENDING_LEVELS", 2)
+    monkeypatch.setattr(boosting, "MAX_UPDATES", 2)
+    passes = []
+    monkeypatch.setattr(boosting, "_tally", counting(passes, boosting._tally))
+    tuned = tuning.tune(rows, "boosted", GRIDS["boosted"])
+    assert tuned.settings == {"maxDepth": 2, "maxIter": 3}
+    assert len(passes) <= 2 * 3
+    assert not rows.grown
+    assert_same_trees(tuned.classifier.model, training.fit_model(rows, "boosted", **tuned.settings))
+
+
+@pytest.mark.parametrize("winner", [1, 2])
+def test_a_shallower_or_shorter_winner_gets_its_own_trees(rows, winner, monkeypatch):
+    monkeypatch.setattr(training, "MIN_BINNED_ROWS", 0)
+    monkeypatch.setattr(tuning, "best_candidate", lambda candidates: candidates[winner])
+    tuned = tuning.tune(rows, "boosted", GRIDS["boosted"], parallelism=2)
+    assert_same_trees(tuned.classifier.model, training.fit_model(rows, "boosted", **tuned.settings))
+
+
+def assert_same_trees(model, expected):
+    assert model.getMaxIter() == expected.getMaxIter()
+    assert model.toDebugString.splitlines()[1:] == expected.toDebugString.splitlines()[1:]

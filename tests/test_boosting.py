@@ -3,6 +3,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
+from pyspark.sql import functions as F
 
 from tallyfit.operators import boosting, examples, explain, training
 from tallyfit.operators.encoding import Features
@@ -100,3 +101,15 @@ def test_boosting_a_large_table_builds_no_vectors(spark, monkeypatch):
         bare = replace(rows, rows=rows.rows.drop("features"))
         assert training.fit_model(bare, "boosted", maxIter=1).totalNumNodes > 1
     assert not rows.plain.storageLevel.useMemory
+
+
+@pytest.mark.parametrize("key", ["id", "'person ' || id"])
+def test_cuts_come_from_the_pieces_alone(spark, key, monkeypatch):
+    table = people(spark, 12_000).withColumn("id", F.expr(key))
+    with prepare(table, PROBLEM).training() as rows:
+        expected = training.train(rows, "boosted", maxIter=1, maxDepth=2)
+        use_blocks(monkeypatch)
+        bare = replace(rows, plain=rows.plain.select("id"))
+        fitted = training.train(bare, "boosted", maxIter=1, maxDepth=2)
+    cuts = [explain.tree_nodes(spark, own).select("idx", "cut") for own in (fitted, expected)]
+    assert cuts[0].collect() == cuts[1].collect()
