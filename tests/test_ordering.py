@@ -58,3 +58,11 @@ def test_rows_are_numbered_across_partitions(spark, by):
     with session_settings(spark, NO_COALESCING):
         numbered = number_rows(df, by, [F.desc("n"), "text"], "place", start=1)
         assert_same_rows(numbered.collect(), expected)
+
+
+def test_numbering_a_whole_table_shuffles_its_sorted_rows_no_further(spark):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        numbered = number_rows(spark.range(500), [], ["id"], "place")
+        plan = numbered._jdf.queryExecution().executedPlan().toString()
+        assert sorted(numbered.collect()) == [(i, i) for i in range(500)]
+    assert "BroadcastHashJoin" in plan
