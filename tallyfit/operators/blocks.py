@@ -20,6 +20,7 @@ from threading import Lock
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, cloudpickle
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
@@ -61,6 +62,15 @@ class PieceCache:
                 self._filled.add((folds, seed))
             return made
 
+    def vectors(self) -> DataFrame:
+        """The rows' key, ``label`` and ``features``. Only reading them makes the pieces."""
+        with self._lock:
+            packed = self._planned(FOLDS, FOLD_SEED)
+        inputs = self._rows.select(*map(identifier, dict.fromkeys(self._encoding.features.columns)))
+        metadata = self._encoding.transform(inputs).schema["features"].metadata
+        made = keyed_vectors(packed, text_widths(self._encoding))
+        return made.withColumnRenamed("_row_key", self._key).withMetadata("features", metadata)
+
     def unpersist(self) -> None:
         self._filled.clear()
         while self._cached:
@@ -167,6 +177,30 @@ def keyed_numbers(packed: DataFrame, n_numbers: int) -> DataFrame:
     return _keyed_rows(packed, lambda block: list(block[1].astype(float)), schema)
 
 
+def keyed_vectors(packed: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """The pieces' rows as ``_row_key``, ``label`` and the sparse vector ``features``."""
+    starts = np.cumsum([0, *(width - 1 for width in widths)], dtype=np.int32)
+
+    def columns_of(block: Block) -> list:
+        codes, numbers, labels = block
+        size, n_rows = int(starts[-1]) + len(numbers), len(labels)
+        last = np.tile(np.arange(starts[-1], size), (n_rows, 1))
+        slots = np.hstack([codes.T + starts[:-1] - 1, last]).astype(np.int32)
+        values = np.hstack([codes.T > 0, numbers.T]).astype(float)
+        is_set = values != 0
+        offsets = np.append(0, is_set.sum(axis=1).cumsum()).astype(np.int32)
+        parts = {
+            "type": np.zeros(n_rows, np.int8),
+            "size": np.full(n_rows, size, np.int32),
+            "indices": pa.ListArray.from_arrays(offsets, slots[is_set]),
+            "values": pa.ListArray.from_arrays(offsets, values[is_set]),
+        }
+        return [labels.astype(float), pa.StructArray.from_arrays([*parts.values()], [*parts])]
+
+    schema = StructType().add("label", "double").add("features", VectorUDT())
+    return _keyed_rows(packed, columns_of, schema)
+
+
 def _keyed_rows(
     packed: DataFrame, columns_of: Callable[[Block], list], schema: StructType
 ) -> DataFrame:

@@ -181,10 +181,14 @@ class Examples:
         chosen = self._usable().where(self.problem.is_training())
         plain = chosen.select(*map(identifier, kept))
         cached = [plain.persist()] if size.n >= MIN_PLAIN_ROWS else []
-        rows = self.encoding.transform(_place(plain, key, size.n)).select(key, "label", "features")
         # Caching text and reading it back costs more than a scan, so pieces come from the source.
         pieces = PieceCache(chosen, key, self.encoding)
-        cached += [rows.persist(), pieces]
+        if size.n >= MIN_PLAIN_ROWS and isinstance(self.encoding, Encoding):
+            encoded = _place(pieces.vectors(), key, size.n)
+        else:
+            encoded = self.encoding.transform(_place(plain, key, size.n))
+        rows = encoded.select(key, "label", "features")
+        cached += [pieces, rows.persist()]
         try:
             if size.n < MIN_PLAIN_ROWS:
                 rows.count()

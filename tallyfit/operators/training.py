@@ -105,6 +105,9 @@ def fit_model(
         return fit_from_blocks(training, kind, [settings])[0]
     estimator = _estimator(kind, settings)
     if training.size.n >= MIN_PLAIN_ROWS:
+        if isinstance(training.encoding, Encoding):
+            # The vectors come from the pieces, which another fit may be making just now.
+            training.pieces()
         # Once the vectors are cached their layout is known, and they are not shuffled again.
         training.rows.count()
     if kind == "logistic":
